@@ -56,7 +56,7 @@ def osm_street_names(pages: DataFrame) -> DataFrame:
     """Distinct ``(osm_area, street)``: named elements of usable OSM way pages."""
     osm = pages.where((F.col("platform") == "osm") & (F.col("kind") == "ways") & (F.col("http_status") == 200))
     p = parse_pages(osm).where(F.col("doc").isNotNull() & F.col("items").isNotNull())
-    names = p.select(F.col("request_key").alias("osm_area"), F.explode("items").alias("e")).select(
+    names = p.select(F.col("request_key").alias("osm_area"), F.explode_outer("items").alias("e")).select(
         "osm_area", vget("e", "$.tags.name").alias("street")
     )
     return names.where(F.col("street").isNotNull()).distinct()

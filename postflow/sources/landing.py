@@ -82,8 +82,8 @@ def page_items(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages).where(F.col("page_reason").isNull())
     exploded = parsed.select(
         *[c for c in pages.columns if c != "payload"],
-        F.posexplode("items").alias("item_no", "item"),
-    ).withColumn("item_no", F.col("item_no").cast("int"))
+        F.posexplode_outer("items").alias("item_no", "item"),
+    ).where(F.col("item_no").isNotNull()).withColumn("item_no", F.col("item_no").cast("int"))
     id_path = F.expr(
         "CASE " + " ".join(
             f"WHEN platform = '{p}' AND kind = '{k}' THEN try_variant_get(item, '{path}', 'string')"

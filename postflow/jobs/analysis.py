@@ -32,9 +32,12 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _post_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per distinct stored row; copies of a row are counted through ``copies``."""
     a = _archive(spark, tables_dir)
-    rows = a.groupBy("batch_id", "seq", "platform_id", "created_at", "text").agg(
-        F.count(F.lit(1)).alias("copies"))
-    return mentions.mentions(rows, gazetteer_rows(spark, tables_dir))
+    # Rows equal in (batch_id, seq) are copies; search each once and count its copies.
+    rows = a.groupBy("batch_id", "seq").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("platform_id").alias("platform_id"),
+        F.first("created_at").alias("created_at"), F.first("text").alias("text"))
+    m = mentions.mentions(rows.select("batch_id", "seq", "text"), gazetteer_rows(spark, tables_dir))
+    return m.join(rows.drop("text"), ["batch_id", "seq"])
 
 
 def street_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,54 +1,71 @@
 """Street mentions in post text: which gazetteer streets each stored post names.
 
 A mention is the folded street name inside the folded text with no letter or digit
-right before or after it. Such a match always covers whole word tokens, so candidates
-come from an equi-join between the posts' word n-grams (n <= 3) and each street's first
-(up to three) words; the gazetteer side is broadcast behind a size check and every
-candidate is confirmed with the exact boundary match. No post is compared with every
-street.
+right before or after it. Such a match always covers whole words, so candidates come
+from an equi-join between word windows of the text and each street's first (up to
+three) words:
+
+1. one native regex pass captures, at every word start, the window of the next three
+   words (a zero-width lookahead, so windows overlap);
+2. windows whose first word starts no street are dropped by a semi-join against the
+   streets' first words (the gazetteer is broadcast behind a size check);
+3. the 1-, 2- and 3-word keys of the remaining windows are joined to the street keys;
+4. each candidate (post, street) is confirmed on the full text with the exact
+   boundary pattern.
+
+No post is compared with every street, and exploded rows carry only the post key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import fold_spaced
 from postflow.operators.core import checked_broadcast
 
-_WORD = r"[\p{L}\p{N}]+"
+_W = r"[\p{L}\p{N}]"
+_NW = r"[^\p{L}\p{N}]"
+WINDOW = rf"(?<!{_W})(?=({_W}+(?:{_NW}+{_W}+){{0,2}}))"
 PREFIX_WORDS = 3
 
 
-def _words(c):
-    return F.regexp_extract_all(c, F.lit(_WORD), 0)
+def _norm(c):
+    """Words of a window joined by one space."""
+    return F.regexp_replace(c, _NW + "+", " ")
 
 
 def street_keys(streets: DataFrame) -> DataFrame:
     f = fold_spaced("street")
-    s = streets.select("street", "area", f.alias("fs")).withColumn("_w", _words(F.col("fs")))
+    s = streets.select("street", "area", f.alias("fs")).withColumn("_w", F.regexp_extract_all("fs", F.lit(_W + "+"), 0))
     s = s.where(F.size("_w") > 0)
     n = F.least(F.size("_w"), F.lit(PREFIX_WORDS))
     return s.select(
-        "street", "area", "fs", n.alias("n"), F.array_join(F.slice("_w", 1, n), " ").alias("key"),
-        F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.col("fs"), F.lit(r"\E(?![\p{L}\p{N}])")).alias("pattern"),
+        "street", "area", n.alias("n"), F.array_join(F.slice("_w", 1, n), " ").alias("key"),
+        F.col("_w")[0].alias("k1"),
+        F.concat(F.lit(rf"(?<!{_W})\Q"), F.col("fs"), F.lit(rf"\E(?!{_W})")).alias("pattern"),
     )
 
 
-def mentions(posts: DataFrame, streets: DataFrame) -> DataFrame:
-    """``(post_key..., street, area)`` for each post row naming a street. ``posts`` must
-    hold ``text``; all its other columns are carried as the post key."""
-    keys = [c for c in posts.columns if c != "text"]
-    p = posts.select(*keys, fold_spaced("text").alias("ft")).withColumn("_w", _words(F.col("ft")))
-    grams = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("_w"), F.lit(1))),
-        lambda i: F.transform(
-            F.sequence(F.lit(1), F.lit(PREFIX_WORDS)),
-            lambda n: F.struct(n.alias("n"), F.array_join(F.slice("_w", i, n), " ").alias("key")),
-        ),
-    ))
-    g = p.where(F.size("_w") > 0).select(*keys, "ft", F.explode_outer(F.array_distinct(grams)).alias("g"))
-    g = g.where(F.col("g").isNotNull()).select(*keys, "ft", F.col("g.n").alias("n"), F.col("g.key").alias("key"))
-    s = checked_broadcast(street_keys(streets))
-    cand = g.join(s, ["n", "key"]).select(*keys, "ft", "street", "area", "pattern").distinct()
-    return cand.where(F.expr("ft RLIKE pattern")).select(*keys, "street", "area")
+def mentions(posts: DataFrame, streets: DataFrame, keys: Sequence[str] = ("batch_id", "seq")) -> DataFrame:
+    """``(keys..., street, area)`` for each post naming a street; ``keys`` identify a
+    post row and ``posts`` holds its ``text``."""
+    keys = list(keys)
+    folded = posts.select(*keys, fold_spaced("text").alias("ft"))
+    sk = checked_broadcast(street_keys(streets))
+    first_words = F.broadcast(sk.select("k1").distinct())
+    windows = folded.select(*keys, F.explode_outer(F.regexp_extract_all("ft", F.lit(WINDOW), 1)).alias("w"))
+    windows = windows.where(F.col("w").isNotNull()).withColumn("k1", F.regexp_extract("w", "^" + _W + "+", 0))
+    windows = windows.join(first_words, "k1", "left_semi")
+    two = F.regexp_extract("w", f"^{_W}+{_NW}+{_W}+", 0)
+    grams = F.array(
+        F.struct(F.lit(1).alias("n"), F.col("k1").alias("key")),
+        F.struct(F.lit(2).alias("n"), _norm(two).alias("key")),
+        F.struct(F.lit(3).alias("n"), _norm(F.col("w")).alias("key")),
+    )
+    g = windows.select(*keys, F.explode_outer(grams).alias("g")).select(*keys, "g.n", "g.key").distinct()
+    cand = g.join(sk.drop("k1"), ["n", "key"]).select(*keys, "street", "area", "pattern").distinct()
+    confirmed = cand.join(folded, keys).where(F.expr("ft RLIKE pattern"))
+    return confirmed.select(*keys, "street", "area")

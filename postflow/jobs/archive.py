@@ -13,6 +13,7 @@ from postflow.operators import nested, quality
 from postflow.operators.core import first_by, nonempty, with_position
 from postflow.schemas import ARCHIVE
 from postflow.session import new_run_dir, read_table, use_utc
+from postflow.sql_text import DATE_SHAPES_RE2, strip_sql
 from postflow.sources.files import read_json_archive, write_json_snapshot
 from postflow.sources.snapshots import SnapshotStore
 
@@ -159,3 +160,79 @@ def json_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_json_snapshot(a, path)
     schema = a.schema if set(a.columns) == set(ARCHIVE.fieldNames()) else ARCHIVE
     return read_json_archive(spark, path, schema)
+
+
+# Reference statements (DuckDB, tables as views) stating what the jobs above return.
+
+SEEN_KEYS_SQL = """
+SELECT DISTINCT feed, platform_id FROM post_archive WHERE platform_id IS NOT NULL AND platform_id <> ''
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT feed, platform_id, count(*) AS copies, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       count(DISTINCT text) AS texts
+FROM post_archive WHERE platform_id IS NOT NULL AND platform_id <> ''
+GROUP BY feed, platform_id HAVING count(*) >= 2
+"""
+
+INGEST_COUNTS_SQL = """
+SELECT source, count(*) FILTER (WHERE batch_id = m) AS new_records, count(*) FILTER (WHERE batch_id <= m) AS total_records
+FROM post_archive, (SELECT max(batch_id) AS m FROM post_archive) GROUP BY source
+"""
+
+ARCHIVE_COMPACTION_SQL = """
+SELECT feed, platform_id, batch_id, seq, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, platform_id ORDER BY batch_id DESC, seq) AS rn
+  FROM post_archive WHERE platform_id <> '') WHERE rn = 1
+"""
+
+FLAG_DATE_SHAPES_SQL = f"""
+SELECT batch_id, seq, created_at,
+       CASE WHEN created_at IS NULL OR created_at = '' THEN false
+            ELSE regexp_matches({strip_sql('created_at')}, '{DATE_SHAPES_RE2}') END AS date_ok
+FROM post_archive
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT feed, platform_id, source, created_at, text, {strip_sql('text')} AS t,
+         length({strip_sql('text')}) AS tl FROM post_archive),
+s AS (
+  SELECT feed, count(*) AS total,
+    count(*) FILTER (WHERE text IS NULL OR t = '') AS no_text,
+    count(*) FILTER (WHERE tl BETWEEN 1 AND 19) AS short_text,
+    count(*) FILTER (WHERE created_at IS NULL OR created_at = '') AS no_date,
+    count(*) FILTER (WHERE created_at <> '' AND NOT regexp_matches({strip_sql('created_at')}, '{DATE_SHAPES_RE2}')) AS bad_date,
+    count(*) FILTER (WHERE source IS NULL OR source = '') AS no_source,
+    count(*) FILTER (WHERE platform_id IS NULL OR platform_id = '') AS no_platform_id,
+    count(platform_id) FILTER (WHERE platform_id <> '') - count(DISTINCT platform_id) FILTER (WHERE platform_id <> '') AS duplicate_ids,
+    min(tl) FILTER (WHERE tl > 0) AS text_min, max(tl) FILTER (WHERE tl > 0) AS text_max,
+    round_even(avg(tl) FILTER (WHERE tl > 0), 0) AS text_mean,
+    count(*) FILTER (WHERE t <> '' AND source <> '') AS valid_rows
+  FROM r GROUP BY feed),
+f AS (SELECT 'news' AS feed UNION SELECT 'reddit' UNION SELECT 'bluesky' UNION SELECT 'youtube'
+      UNION SELECT DISTINCT feed FROM post_archive)
+SELECT f.feed, coalesce(total, 0) AS total, coalesce(no_text, 0) AS no_text, coalesce(short_text, 0) AS short_text,
+  coalesce(no_date, 0) AS no_date, coalesce(bad_date, 0) AS bad_date, coalesce(no_source, 0) AS no_source,
+  coalesce(no_platform_id, 0) AS no_platform_id, coalesce(duplicate_ids, 0) AS duplicate_ids,
+  coalesce(text_min, 0) AS text_min, coalesce(text_max, 0) AS text_max, CAST(coalesce(text_mean, 0) AS BIGINT) AS text_mean,
+  coalesce(total, 0) - coalesce(no_text, 0) - coalesce(no_source, 0) AS valid_records, coalesce(valid_rows, 0) AS valid_rows
+FROM f LEFT JOIN s ON f.feed = s.feed
+"""
+
+QUALITY_ISSUES_SQL = f"""
+WITH q AS ({QUALITY_REPORT_SQL})
+SELECT feed, issue, n FROM (UNPIVOT q ON no_text, short_text, no_date, bad_date, no_source, no_platform_id, duplicate_ids
+  INTO NAME issue VALUE n) WHERE n > 0
+"""
+
+QUALITY_SUMMARY_SQL = f"""
+WITH q AS ({QUALITY_REPORT_SQL})
+SELECT CAST(sum(total) AS BIGINT) AS total,
+  CAST(sum(CASE WHEN total > 0 THEN valid_records ELSE 0 END) AS BIGINT) AS valid,
+  CASE WHEN sum(total) > 0 THEN 100.0 * sum(CASE WHEN total > 0 THEN valid_records ELSE 0 END) / sum(total) END AS valid_pct,
+  CAST(sum(no_text + no_source + duplicate_ids) AS BIGINT) AS problems,
+  count(*) FILTER (WHERE total > 0) AS active_feeds, count(*) AS expected_feeds,
+  coalesce(list_sort(list(feed) FILTER (WHERE total = 0)), []) AS empty_feeds
+FROM q
+"""

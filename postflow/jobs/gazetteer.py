@@ -11,6 +11,7 @@ from postflow.operators.core import with_position
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import read_csv_snapshot, read_first_available, write_csv_snapshot
 from postflow.sources.snapshots import SnapshotStore
+from postflow.sql_text import strip_sql
 
 MUNICIPALITY = "Serravale"
 CSV_HEADER = ("Nome da rua", "Freguesia")
@@ -154,3 +155,33 @@ def write_gazetteer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "gazetteer_csv") + "/gazetteer"
     write_csv_snapshot(rows, path, CSV_HEADER, sep=";", bom=True)
     return read_csv_snapshot(spark, path, GAZ_SCHEMA, sep=";")
+
+
+# Reference statements (DuckDB, tables as views) stating what the jobs above return.
+
+SELECT_MUNICIPALITY_SQL = """
+SELECT postal_code, parish FROM postcode_map WHERE municipality = 'Serravale'
+"""
+
+_CP4 = strip_sql("coalesce(cp4, '')")
+_CP3 = strip_sql("coalesce(cp3, '')")
+_CP = (f"lpad({_CP4}, CAST(greatest(length({_CP4}), 4) AS INTEGER), '0')"
+       f" || lpad({_CP3}, CAST(greatest(length({_CP3}), 3) AS INTEGER), '0')")
+
+POSTAL_KEYS_SQL = f"""
+SELECT cp4, cp3, CASE WHEN regexp_full_match({_CP}, '[0-9]+') THEN TRY_CAST({_CP} AS BIGINT) END AS postal_code
+FROM postal_register
+"""
+
+ATTACH_AREAS_SQL = f"""
+WITH r AS (SELECT art_cod, CASE WHEN regexp_full_match({_CP}, '[0-9]+') THEN TRY_CAST({_CP} AS BIGINT) END AS postal_code
+           FROM postal_register)
+SELECT r.art_cod, r.postal_code, m.municipality, m.parish FROM r JOIN postcode_map m ON r.postal_code = m.postal_code
+"""
+
+COMPOSE_STREET_NAMES_SQL = f"""
+SELECT art_cod, cp4, cp3, array_to_string(list_filter(
+  [{strip_sql('art_tipo')}, {strip_sql('pri_prep')}, {strip_sql('art_titulo')}, {strip_sql('seg_prep')}, {strip_sql('art_desig')}],
+  lambda x: x IS NOT NULL AND x <> '' AND x <> 'nan'), ' ') AS street
+FROM postal_register
+"""

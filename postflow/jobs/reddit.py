@@ -12,6 +12,7 @@ from postflow.operators.core import first_by
 from postflow.schemas import INGEST_COLUMNS
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import append_csv, read_csv_log
+from postflow.sql_text import WHITE_SPACE
 from postflow.sources.snapshots import SnapshotStore
 
 SOURCE = "reddit"
@@ -192,3 +193,80 @@ def accumulate_snapshots(spark: SparkSession, tables_dir: str, months_per_fold:
         store.commit(merged, v)
     out = store.read(schema)
     return out.select("title", "author", "url", F.col("id").alias("platform_id"), "batch_id", "seq")
+
+
+# Reference statements (DuckDB, tables as views) stating what the jobs above return.
+
+CLEAN_TEXT_SQL = f"""
+SELECT comment_id, coalesce(regexp_replace(regexp_replace(body, '<[^>]+>', '', 'g'),
+  '[^\\pL\\pN_{WHITE_SPACE[1:-1]}\\x{{1c}}-\\x{{1f}}.,!?]', '', 'g'), '') AS clean
+FROM reddit_replies
+"""
+
+FORMAT_EPOCHS_SQL = """
+SELECT batch_id, seq, created_utc,
+       strftime(epoch_ms(CAST(floor(created_utc) AS BIGINT) * 1000), '%Y-%m-%d %H:%M:%S') AS created_at
+FROM reddit_listing
+"""
+
+DEDUP_COMPOSITE_SQL = """
+SELECT title, author, url, platform_id, batch_id, seq, score FROM (
+  SELECT title, coalesce(author.name, 'Deleted') AS author, url, id AS platform_id, batch_id, seq, score,
+         row_number() OVER (PARTITION BY title, coalesce(author.name, 'Deleted'), url ORDER BY batch_id DESC, seq) AS rn
+  FROM reddit_listing) WHERE rn = 1
+"""
+
+AFTER_HIGH_WATER_SQL = """
+SELECT batch_id, seq, id, created_utc
+FROM reddit_listing, (SELECT max(high_water) AS m FROM sync_marks WHERE source = 'reddit')
+WHERE m IS NULL OR m = 0 OR created_utc > m
+"""
+
+ADVANCE_HIGH_WATER_SQL = """
+SELECT coalesce(m.source, l.source) AS source,
+       CASE WHEN m.high_water IS NULL THEN l.seen WHEN l.seen IS NULL THEN m.high_water
+            ELSE greatest(m.high_water, l.seen) END AS high_water
+FROM sync_marks m FULL JOIN (SELECT 'reddit' AS source, max(created_utc) AS seen FROM reddit_listing) l
+  ON m.source = l.source
+"""
+
+ENGAGEMENT_GROWTH_SQL = """
+WITH s AS (
+  SELECT id, batch_id, score, num_comments,
+         row_number() OVER (PARTITION BY id ORDER BY batch_id, seq) AS a,
+         row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, seq DESC) AS b
+  FROM reddit_listing)
+SELECT id, count(*) AS sightings, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+  max(score) FILTER (WHERE a = 1) AS score_first, max(score) FILTER (WHERE b = 1) AS score_last,
+  max(num_comments) FILTER (WHERE a = 1) AS comments_first, max(num_comments) FILTER (WHERE b = 1) AS comments_last,
+  max(score) FILTER (WHERE b = 1) - max(score) FILTER (WHERE a = 1) AS score_growth,
+  max(num_comments) FILTER (WHERE b = 1) - max(num_comments) FILTER (WHERE a = 1) AS comments_growth
+FROM s GROUP BY id
+"""
+
+COMMENT_COVERAGE_SQL = """
+WITH d AS (
+  SELECT id, num_comments AS declared FROM (
+    SELECT id, num_comments, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, seq DESC) AS rn
+    FROM reddit_listing) WHERE rn = 1),
+l AS (SELECT post_id, count(DISTINCT comment_id) AS landed FROM reddit_replies GROUP BY post_id)
+SELECT id, declared, coalesce(landed, 0) AS landed,
+       CASE WHEN declared <> 0 THEN coalesce(landed, 0) / declared END AS coverage
+FROM d LEFT JOIN l ON d.id = l.post_id
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT 'post' AS kind, batch_id, created_utc FROM reddit_listing
+  UNION ALL SELECT 'comment', batch_id, created_utc FROM reddit_replies),
+g AS (SELECT kind, batch_id, epoch(strptime(CAST(batch_id AS VARCHAR), '%Y%m%d%H')) - created_utc AS lag FROM r)
+SELECT kind, batch_id, count(*) AS rows, count(*) FILTER (WHERE lag > 7 * 86400) AS late, max(lag) / 3600.0 AS max_lag_hours
+FROM g GROUP BY kind, batch_id
+"""
+
+TOP_COMMENTERS_SQL = """
+SELECT row_number() OVER (ORDER BY comments DESC, author) AS rank, author, comments, posts FROM (
+  SELECT author.name AS author, count(DISTINCT comment_id) AS comments, count(DISTINCT post_id) AS posts
+  FROM reddit_replies WHERE author.name IS NOT NULL GROUP BY 1)
+ORDER BY comments DESC, author LIMIT 20
+"""

@@ -237,3 +237,10 @@ def ingest_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = platforms.to_ingest(platforms.normalize_threads(pages), platforms.newest_then_arrival(), extra=("media_type",))
     return _snapshot_if_any(store, posts, 1)
 
+
+# Reference statement (DuckDB, tables as views) stating what landing_retry_duplicates returns.
+
+LANDING_RETRY_DUPLICATES_SQL = """
+SELECT platform, kind, request_key, batch_id, count(*) AS copies, min(page_id) AS first_page_id
+FROM api_pages GROUP BY platform, kind, request_key, batch_id, payload HAVING count(*) >= 2
+"""

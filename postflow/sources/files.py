@@ -13,8 +13,8 @@ from postflow.schemas import POSTAL_REGISTER_COLUMNS
 
 BOM = "﻿"
 
-# CSV settings that keep text exactly: quoted multi-line fields, no trimming, '' kept
-# apart from null (an unquoted empty field is null, a quoted one is '').
+# CSV settings that keep text exactly: quoted multi-line fields and no trimming. Null is
+# written as an empty field and '' as a quoted empty field ("").
 CSV_EXACT = {
     "header": "true",
     "multiLine": "true",
@@ -27,6 +27,10 @@ CSV_EXACT = {
     "quoteAll": "false",
 }
 
+# Reading back: an unquoted empty field is null and "" is ''. The null token is a
+# character that never occurs in text, so '' is not mistaken for null.
+CSV_READ = {**CSV_EXACT, "emptyValue": "", "nullValue": "\u0000"}
+
 
 def _missing(e: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e)
@@ -54,7 +58,7 @@ def append_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 
 def read_csv_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV log written by :func:`append_csv` with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_EXACT).option("enforceSchema", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).option("enforceSchema", "true").csv(path)
 
 
 def write_csv_snapshot(df: DataFrame, path: str, header: Sequence[str], sep: str = ",", bom: bool = False) -> None:
@@ -69,7 +73,7 @@ def write_csv_snapshot(df: DataFrame, path: str, header: Sequence[str], sep: str
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read a CSV export, dropping a leading byte-order mark from the header."""
-    return spark.read.schema(schema).options(**CSV_EXACT).option("sep", sep).option("enforceSchema", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).option("sep", sep).option("enforceSchema", "true").csv(path)
 
 
 def write_postal_register_text(df: DataFrame, path: str) -> None:

@@ -30,7 +30,10 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_rss_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per item of every well-formed landed feed."""
+    """One row per item of every well-formed landed feed; malformed feeds are written to
+    quarantine instead of failing the read."""
+    feeds = read_table(spark, tables_dir, "rss_feeds")
+    rss.malformed_feeds(feeds).write.mode("overwrite").parquet(new_run_dir(spark, "read_rss_items") + "/quarantine")
     return _items(spark, tables_dir).select("feed_id", "batch_id", "item_no", "title", "link", "published")
 
 

@@ -84,7 +84,9 @@ def advance_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = read_table(spark, tables_dir, "sync_marks").select("source", "high_water")
     latest = _listing(spark, tables_dir).agg(F.max("created_utc").alias("_seen")).select(F.lit(SOURCE).alias("source"), "_seen")
     j = marks.join(latest, "source", "full")
-    return j.select("source", F.greatest("high_water", "_seen").cast("double").alias("high_water"))
+    out = j.select("source", F.greatest("high_water", "_seen").cast("double").alias("high_water"))
+    # The marks are state: they are stored last, after everything else of the run.
+    return SnapshotStore(spark, new_run_dir(spark, "sync_marks")).commit(out, version=1)
 
 
 def engagement_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

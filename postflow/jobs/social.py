@@ -201,7 +201,8 @@ def ingest_youtube(spark: SparkSession, tables_dir: str) -> DataFrame:
     videos = platforms.normalize_youtube_videos(pages)
     comments = platforms.gate_children(videos, platforms.normalize_youtube_comments(pages))
     first_videos = first_by(videos, ["video_id"], platforms.arrival())
-    append_csv(first_videos, run + "/video_log", VIDEO_LOG_COLUMNS)
+    stored = _archive(spark, tables_dir, "youtube").select(F.col("platform_id").alias("video_id"))
+    append_csv(first_videos.join(stored, "video_id", "left_anti"), run + "/video_log", VIDEO_LOG_COLUMNS)
     append_csv(comments, run + "/comment_log", COMMENT_LOG_COLUMNS)
     posts = platforms.assemble_youtube_posts(videos, comments)
     posts = platforms.to_ingest(posts.withColumn("request_key", F.lit(None).cast("string")), platforms.arrival())

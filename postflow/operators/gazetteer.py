@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import compose_street, fold, normalize_area, postal_key
 from postflow.operators.core import checked_broadcast
+from postflow.operators.merge import drop_missing
 from postflow.sources.landing import parse_pages, vget
 
 
@@ -48,7 +49,12 @@ def build_gazetteer(register: DataFrame, mapping: DataFrame, fixes: DataFrame, a
     areas = apply_corrections(areas, fixes)
     lines = register_keys(register).where(F.col("postal_code").isNotNull()).select("postal_code", "street")
     joined = lines.join(checked_broadcast(areas), "postal_code").select("street", "area")
-    streets = joined.where((F.col("street") != "") & F.col("area").isNotNull())
+    streets = drop_missing(joined, nonnull=["area"], nonempty_cols=["street"])
+    return add_curated_rows(streets, additions)
+
+
+def add_curated_rows(streets: DataFrame, additions: DataFrame) -> DataFrame:
+    """Add hand-listed streets, then remove exact duplicate (street, area) rows."""
     return streets.unionByName(additions.select("street", "area")).distinct()
 
 

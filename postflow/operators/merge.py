@@ -10,6 +10,30 @@ from pyspark.sql import functions as F
 from postflow.operators.core import first_by, nonempty
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Bag union aligned by column name; columns missing on one side are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def drop_missing(df: DataFrame, nonnull: Sequence[str] = (), nonblank: Sequence[str] = (),
+                 nonempty_cols: Sequence[str] = ()) -> DataFrame:
+    """Drop rows with a null in ``nonnull``, a blank (null or whitespace) value in
+    ``nonblank`` or a null or empty value in ``nonempty_cols``."""
+    from postflow.functions.text import is_blank
+
+    cond = F.lit(True)
+    for c in nonnull:
+        cond = cond & F.col(c).isNotNull()
+    for c in nonblank:
+        cond = cond & ~is_blank(c)
+    for c in nonempty_cols:
+        cond = cond & nonempty(c)
+    return df.where(cond)
+
+
 def merge_new_wins(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Upsert: one row per non-empty ``key``, greatest ``batch_id`` first, then ``order``."""
     return first_by(rows.where(nonempty(key)), [key], [-F.col("batch_id"), *order])

@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from postflow.functions import dates, text
 from postflow.operators import nested, quality
 from postflow.operators.core import first_by, nonempty, with_position
+from postflow.plans import pipelines
 from postflow.schemas import ARCHIVE
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sql_text import DATE_SHAPES_RE2, strip_sql
@@ -25,7 +26,7 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-feed quality profile of the stored archive."""
-    return quality.quality_report(_archive(spark, tables_dir))
+    return pipelines.quality_report(_archive(spark, tables_dir))
 
 
 def quality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.text import compose_street, fold, normalize_area, postal_key
 from postflow.operators import gazetteer as gz
 from postflow.operators.core import with_position
+from postflow.plans import pipelines
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import read_csv_snapshot, read_first_available, write_csv_snapshot
 from postflow.sources.snapshots import SnapshotStore
@@ -30,7 +31,7 @@ def _ordered(df: DataFrame) -> DataFrame:
 
 def gazetteer_rows(spark: SparkSession, tables_dir: str, municipality: str = MUNICIPALITY) -> DataFrame:
     """Unordered ``(street, area)`` of the seed gazetteer."""
-    return gz.build_gazetteer(
+    return pipelines.gazetteer(
         _t(spark, tables_dir, "postal_register"), _t(spark, tables_dir, "postcode_map"),
         _t(spark, tables_dir, "postcode_fixes"), _t(spark, tables_dir, "street_additions"), municipality,
     )

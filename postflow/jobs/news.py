@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postflow.functions.dates import parse_timestamp
 from postflow.functions.html import choose_text as choose
 from postflow.functions.text import is_blank, publisher_from_title as publisher
 from postflow.operators import news
-from postflow.operators.core import first_by, with_position
-from postflow.schemas import INGEST_COLUMNS, empty_comments, empty_metrics
+from postflow.operators.core import with_position
+from postflow.plans import pipelines
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources import rss
 from postflow.sources.files import write_csv_snapshot
@@ -72,32 +71,6 @@ def normalize_news(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "created_at")
 
 
-def merged_news(spark: SparkSession, tables_dir: str, items: DataFrame) -> DataFrame:
-    """Kept feed items merged by link onto the stored news archive: stored rows always
-    win, then the earliest (batch_id, feed_id, item position). Article text is
-    extracted only for the links that are new."""
-    archive = read_table(spark, tables_dir, "post_archive").where(F.col("feed") == "news")
-    stored = archive.select(
-        *[c for c in INGEST_COLUMNS if c != "created_ts"],
-        F.lit(0).alias("_origin"), F.col("batch_id").alias("_o1"), F.col("seq").alias("_o2"), F.lit(0).alias("_o3"),
-    )
-    kept = news.window_keep(items)
-    first = first_by(kept, ["link"], [F.col(c) for c in news.ITEM_ORDER])
-    fresh = first.join(archive.select(F.col("platform_id").alias("link")), "link", "left_anti")
-    fresh = news.attach_articles(fresh, _pages(spark, tables_dir))
-    new_rows = fresh.select(
-        F.lit("news").alias("source"), F.col("link").alias("platform_id"), "title",
-        F.lit(None).cast("string").alias("author"), "text", "url", F.col("published").alias("created_at"),
-        empty_metrics().alias("metrics"), empty_comments().alias("comments"), "batch_id",
-        F.col("item_no").cast("bigint").alias("seq"),
-        F.lit(1).alias("_origin"), F.col("batch_id").alias("_o1"), F.col("feed_id").alias("_o2"),
-        F.col("item_no").alias("_o3"),
-    )
-    both = stored.unionByName(new_rows)
-    won = first_by(both, ["platform_id"], [F.col("_origin"), F.col("_o1"), F.col("_o2"), F.col("_o3")])
-    return won.withColumn("created_ts", parse_timestamp("created_at")).select(*INGEST_COLUMNS)
-
-
 def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated news archive after this run's feeds, newest first, stored as a
     new snapshot with a flat CSV copy; malformed feeds and items without link are
@@ -108,7 +81,8 @@ def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad_items = items.where(is_blank("link")).select("feed_id", "batch_id", F.lit("no_link").alias("reason"), "item_no")
     rss.malformed_feeds(feeds).withColumn("item_no", F.lit(None).cast("int")).unionByName(bad_items).write.mode(
         "overwrite").parquet(run + "/quarantine")
-    merged = merged_news(spark, tables_dir, items)
+    archive = read_table(spark, tables_dir, "post_archive").where(F.col("feed") == "news")
+    merged = pipelines.news_archive(feeds, _pages(spark, tables_dir), archive)
     stored = SnapshotStore(spark, run + "/archive").commit(merged, version=1)
     flat = stored.select("source", "platform_id", "title", "author", "text", "url", "created_at", "batch_id", "seq")
     write_csv_snapshot(flat, run + "/archive_csv", flat.columns)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.dates import format_epoch, parse_timestamp
+from postflow.functions.dates import format_epoch
 from postflow.functions.text import clean_text as clean
 from postflow.operators import reddit
 from postflow.operators.core import first_by
+from postflow.plans import pipelines
 from postflow.schemas import INGEST_COLUMNS
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import append_csv, read_csv_log
@@ -152,15 +153,10 @@ def ingest_reddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_reddit")
     stored = _stored_mark(spark, tables_dir)
     m = F.lit(stored).cast("double")
-    new = reddit.after_mark(listing, m)
-    bad = new.where(F.col("id").isNull() | F.col("created_utc").isNull())
+    bad = reddit.after_mark(listing, m).where(F.col("id").isNull() | F.col("created_utc").isNull())
     bad.write.mode("overwrite").parquet(run + "/quarantine")
-    posts = reddit.normalize_reddit(new.where(F.col("id").isNotNull() & F.col("created_utc").isNotNull()),
-                                    _replies(spark, tables_dir))
-    posts = posts.withColumn("created_ts", parse_timestamp("created_at"))
-    posts.select(*INGEST_COLUMNS).write.mode("append").parquet(run + "/raw_log")
-    raw = spark.read.parquet(run + "/raw_log")
-    view = first_by(raw, ["title", "author", "url"], [-F.col("batch_id"), F.col("seq")])
+    pipelines.reddit_posts(listing, _replies(spark, tables_dir), m).write.mode("append").parquet(run + "/raw_log")
+    view = pipelines.reddit_clean_view(spark.read.parquet(run + "/raw_log"))
     seen_max = listing.agg(F.max("created_utc")).scalar()
     new_mark = F.greatest(m, F.lit(seen_max).cast("double"))
     store = SnapshotStore(spark, run + "/clean_view")

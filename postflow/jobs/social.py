@@ -8,7 +8,8 @@ from pyspark.sql.window import Window
 
 from postflow.operators import merge, nested, platforms
 from postflow.operators.core import first_by, nonempty
-from postflow.schemas import COMMENT_LOG_COLUMNS, INGEST_COLUMNS, VIDEO_LOG_COLUMNS
+from postflow.plans import pipelines
+from postflow.schemas import COMMENT_LOG_COLUMNS, VIDEO_LOG_COLUMNS
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources import landing
 from postflow.sources.files import append_csv, write_csv_snapshot
@@ -181,7 +182,7 @@ def ingest_bluesky(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bluesky archive snapshot (newest sighting wins) and the digest log of new posts."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_bluesky")
-    posts = platforms.to_ingest(platforms.normalize_bluesky(pages), platforms.newest_then_arrival())
+    posts = pipelines.bluesky_archive(pages)
     landing.quarantine(pages.where(F.col("platform") == "bluesky")).write.mode("overwrite").parquet(run + "/quarantine")
     out = _snapshot_if_any(store, posts, 1)
     seen = _archive(spark, tables_dir, "bluesky").select("platform_id")
@@ -198,14 +199,10 @@ def ingest_youtube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video and comment logs plus one assembled post per video (earliest row wins)."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_youtube")
-    videos = platforms.normalize_youtube_videos(pages)
-    comments = platforms.gate_children(videos, platforms.normalize_youtube_comments(pages))
-    first_videos = first_by(videos, ["video_id"], platforms.arrival())
+    first_videos, comments, posts = pipelines.youtube_tables(pages)
     stored = _archive(spark, tables_dir, "youtube").select(F.col("platform_id").alias("video_id"))
     append_csv(first_videos.join(stored, "video_id", "left_anti"), run + "/video_log", VIDEO_LOG_COLUMNS)
     append_csv(comments, run + "/comment_log", COMMENT_LOG_COLUMNS)
-    posts = platforms.assemble_youtube_posts(videos, comments)
-    posts = platforms.to_ingest(posts.withColumn("request_key", F.lit(None).cast("string")), platforms.arrival())
     return _snapshot_if_any(store, posts, 1)
 
 
@@ -213,7 +210,7 @@ def ingest_facebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facebook posts snapshot with embedded comments, and its flat CSV export."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_facebook")
-    posts = platforms.to_ingest(platforms.normalize_facebook(pages), platforms.newest_then_arrival())
+    posts = pipelines.snapshot_posts(pages, "facebook")
     out = _snapshot_if_any(store, posts, 1)
     flat = nested.flatten_comments(out)
     write_csv_snapshot(flat, run + "/flat_comments", flat.columns, bom=True)
@@ -225,8 +222,7 @@ def ingest_instagram(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_instagram")
     landing.quarantine(pages.where(F.col("platform") == "instagram")).write.mode("overwrite").parquet(run + "/quarantine")
-    posts = platforms.to_ingest(platforms.normalize_instagram(pages), platforms.newest_then_arrival(),
-                                extra=("media_type", "media_url"))
+    posts = pipelines.snapshot_posts(pages, "instagram")
     return _snapshot_if_any(store, posts, 1)
 
 
@@ -235,7 +231,7 @@ def ingest_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_threads")
     landing.quarantine(pages.where(F.col("platform") == "threads")).write.mode("overwrite").parquet(run + "/quarantine")
-    posts = platforms.to_ingest(platforms.normalize_threads(pages), platforms.newest_then_arrival(), extra=("media_type",))
+    posts = pipelines.snapshot_posts(pages, "threads")
     return _snapshot_if_any(store, posts, 1)
 
 

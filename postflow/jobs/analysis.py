@@ -29,26 +29,32 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicates(_archive(spark, tables_dir).select("batch_id", "seq", "text"))
 
 
-def _post_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seed gazetteer, checkpointed: the mention plans read it three times, and it is
+    small next to the register it is built from."""
+    return gazetteer_rows(spark, tables_dir).checkpoint()
+
+
+def _post_mentions(spark: SparkSession, tables_dir: str, streets: DataFrame) -> DataFrame:
     """Mentions per distinct stored row; copies of a row are counted through ``copies``."""
     a = _archive(spark, tables_dir)
     # Rows equal in (batch_id, seq) are copies; search each once and count its copies.
     rows = a.groupBy("batch_id", "seq").agg(
         F.count(F.lit(1)).alias("copies"), F.first("platform_id").alias("platform_id"),
         F.first("created_at").alias("created_at"), F.first("text").alias("text"))
-    m = mentions.mentions(rows.select("batch_id", "seq", "text"), gazetteer_rows(spark, tables_dir))
+    m = mentions.mentions(rows.select("batch_id", "seq", "text"), streets)
     return m.join(rows.drop("text"), ["batch_id", "seq"])
 
 
 def street_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored posts naming each gazetteer street (0 for streets never named)."""
-    m = _post_mentions(spark, tables_dir)
+    streets = _streets(spark, tables_dir)
+    m = _post_mentions(spark, tables_dir, streets)
     counts = m.groupBy("street", "area").agg(
         F.sum("copies").cast("bigint").alias("posts"),
         F.count_distinct(F.when(nonempty("platform_id"), F.col("platform_id"))).cast("bigint").alias("ids"),
     )
-    streets = gazetteer_rows(spark, tables_dir).select("street", "area")
-    return streets.join(counts, ["street", "area"], "left").select(
+    return streets.select("street", "area").join(counts, ["street", "area"], "left").select(
         "street", "area", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
         F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids"),
     )
@@ -56,7 +62,7 @@ def street_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parish_activity_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored posts naming any street of a parish, per parish and creation month."""
-    m = _post_mentions(spark, tables_dir)
+    m = _post_mentions(spark, tables_dir, _streets(spark, tables_dir))
     month = F.trunc(F.to_date(parse_timestamp("created_at")), "month")
     return m.select("area", month.alias("month"), "batch_id", "seq").distinct().groupBy("area", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("posts"))

@@ -51,9 +51,6 @@ def bluesky_thread_comments(pages: DataFrame) -> DataFrame:
         (F.col("platform") == "bluesky") & (F.col("kind") == "thread") & (F.col("http_status") == 200)
     ).select("page_id", "batch_id", "request_key", F.expr("try_parse_json(payload)").alias("doc"))
     threads = threads.where(F.col("doc").isNotNull())
-    latest = first_by(threads.select("request_key", "page_id", "batch_id"), ["request_key"],
-                      [-F.col("batch_id"), -F.col("page_id")])
-    chosen = threads.join(latest.select("page_id"), "page_id", "left_semi")
     replies = F.coalesce(_arr(F.col("doc"), "$.thread.replies"), F.array().cast("array<variant>"))
     with_post = F.filter(replies, lambda r: _is_object(F.try_variant_get(r, "$.post", "variant")))
     as_comments = F.transform(
@@ -64,7 +61,10 @@ def bluesky_thread_comments(pages: DataFrame) -> DataFrame:
             likes=F.try_variant_get(r, "$.post.like_count", "bigint"),
         ),
     )
-    return chosen.select(F.col("request_key").alias("uri"), as_comments.cast(COMMENTS).alias("comments"))
+    # Each page is parsed once; the latest page per uri wins inside the aggregate.
+    per_page = threads.select("request_key", "batch_id", "page_id", as_comments.cast(COMMENTS).alias("comments"))
+    latest = first_by(per_page, ["request_key"], [-F.col("batch_id"), -F.col("page_id")])
+    return latest.select(F.col("request_key").alias("uri"), "comments")
 
 
 def normalize_bluesky(pages: DataFrame) -> DataFrame:

@@ -116,6 +116,9 @@ INGESTS = {
 }
 ENABLED = ("bluesky", "news", "reddit", "youtube")
 
+# The key of each ingest's output rows; Reddit's clean view is unique on these three.
+INGEST_KEYS = {"reddit": ("title", "author", "url")}
+
 
 def run_source_ingests(spark: SparkSession, tables_dir: str, sources: Sequence[str] = ENABLED) -> DataFrame:
     """Run the enabled ingests one after another; a failing source is reported and the
@@ -126,8 +129,13 @@ def run_source_ingests(spark: SparkSession, tables_dir: str, sources: Sequence[s
     for source in sources:
         try:
             out = INGESTS[source](spark, tables_dir)
-            before = archive.where((F.col("feed") == source) & nonempty("platform_id")).select("platform_id")
-            new = out.where(nonempty("platform_id")).select("platform_id").distinct().join(before, "platform_id", "left_anti")
+            keys = INGEST_KEYS.get(source, ("platform_id",))
+            before = archive.where(F.col("feed") == source).select(*[F.col(k).alias("_" + k) for k in keys]).distinct()
+            same = None
+            for k in keys:
+                c = out[k].eqNullSafe(before["_" + k])
+                same = c if same is None else same & c
+            new = out.join(before, same, "left_anti")
             report.append((source, "ok", new.count(), out.count()))
         except Exception:
             report.append((source, "failed", None, None))

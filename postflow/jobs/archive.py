@@ -14,7 +14,7 @@ from postflow.operators.core import first_by, nonempty, with_position
 from postflow.plans import pipelines
 from postflow.schemas import ARCHIVE
 from postflow.session import new_run_dir, read_table, use_utc
-from postflow.sql_text import DATE_SHAPES_RE2, strip_sql
+from postflow.sql_text import DATE_SHAPES_RE2, fold_sql, parse_ts_sql, strip_sql
 from postflow.sources.files import read_json_archive, write_json_snapshot
 from postflow.sources.snapshots import SnapshotStore
 
@@ -237,3 +237,37 @@ SELECT CAST(sum(total) AS BIGINT) AS total,
   coalesce(list_sort(list(feed) FILTER (WHERE total = 0)), []) AS empty_feeds
 FROM q
 """
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT batch_id, seq, created_at, {parse_ts_sql('created_at')} AS created_ts FROM post_archive
+"""
+
+NEWEST_FIRST_SQL = f"""
+WITH p AS (SELECT batch_id, seq, platform_id, {parse_ts_sql('created_at')} AS created_ts FROM post_archive)
+SELECT batch_id, seq, platform_id, created_ts,
+       row_number() OVER (ORDER BY created_ts DESC NULLS LAST, platform_id ASC NULLS LAST, batch_id, seq) AS pos
+FROM p
+"""
+
+FEED_FRESHNESS_SQL = f"""
+WITH p AS (SELECT feed, batch_id, {parse_ts_sql('created_at')} AS ts FROM post_archive)
+SELECT feed, max(ts) AS latest_created, max(batch_id) AS latest_batch, count(*) FILTER (WHERE ts IS NULL) AS unparsed,
+       count(*) AS rows
+FROM p GROUP BY feed
+"""
+
+DAILY_VOLUME_SQL = f"""
+WITH p AS (SELECT feed, platform_id, CAST({parse_ts_sql('created_at')} AS DATE) AS day FROM post_archive)
+SELECT feed, day, count(*) AS rows, count(DISTINCT platform_id) FILTER (WHERE platform_id <> '') AS ids
+FROM p GROUP BY feed, day
+"""
+
+FILTER_RECENT_SQL = f"""
+SELECT feed, platform_id, created_at, batch_id, seq FROM post_archive
+WHERE CAST({parse_ts_sql('created_at')} AS DATE) BETWEEN DATE '2025-12-24' AND DATE '2025-12-31'
+"""
+
+FILTER_TOPIC_SQL = f"""
+SELECT feed, platform_id, batch_id, seq FROM post_archive
+WHERE contains({fold_sql('title')}, 'serravale') OR contains({fold_sql('text')}, 'serravale')
+"""

@@ -12,7 +12,7 @@ from postflow.plans import pipelines
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import read_csv_snapshot, read_first_available, write_csv_snapshot
 from postflow.sources.snapshots import SnapshotStore
-from postflow.sql_text import strip_sql
+from postflow.sql_text import fold_sql, strip_sql
 
 MUNICIPALITY = "Serravale"
 CSV_HEADER = ("Nome da rua", "Freguesia")
@@ -186,3 +186,71 @@ SELECT art_cod, cp4, cp3, array_to_string(list_filter(
   lambda x: x IS NOT NULL AND x <> '' AND x <> 'nan'), ' ') AS street
 FROM postal_register
 """
+
+_AREA = f"coalesce(upper(regexp_replace({strip_sql('parish')}, '^União das [fF]reguesias de ', '')), '')"
+_STREET = (f"array_to_string(list_filter([{strip_sql('art_tipo')}, {strip_sql('pri_prep')}, {strip_sql('art_titulo')}, "
+           f"{strip_sql('seg_prep')}, {strip_sql('art_desig')}], lambda x: x IS NOT NULL AND x <> '' AND x <> 'nan'), ' ')")
+
+NORMALIZE_AREAS_SQL = f"""
+SELECT postal_code, parish, {_AREA} AS area FROM postcode_map
+"""
+
+APPLY_CORRECTIONS_SQL = f"""
+SELECT postal_code, {_AREA} AS area FROM postcode_map
+WHERE postal_code IS NULL OR postal_code NOT IN (SELECT postal_code FROM postcode_fixes)
+UNION ALL SELECT postal_code, area FROM postcode_fixes
+"""
+
+_GAZETTEER = f"""
+WITH m AS (SELECT postal_code, {_AREA} AS area FROM postcode_map WHERE municipality = 'Serravale'),
+c AS (SELECT postal_code, area FROM m WHERE postal_code NOT IN (SELECT postal_code FROM postcode_fixes)
+      UNION ALL SELECT postal_code, area FROM postcode_fixes),
+r AS (SELECT CASE WHEN regexp_full_match({_CP}, '[0-9]+') THEN TRY_CAST({_CP} AS BIGINT) END AS postal_code,
+             {_STREET} AS street FROM postal_register)
+SELECT DISTINCT street, area FROM (
+  SELECT r.street, c.area FROM r JOIN c ON r.postal_code = c.postal_code WHERE r.street <> '' AND c.area IS NOT NULL
+  UNION ALL SELECT street, area FROM street_additions)
+"""
+
+BUILD_GAZETTEER_SQL = f"""
+WITH g AS ({_GAZETTEER})
+SELECT street, area, row_number() OVER (ORDER BY area NULLS LAST, street) AS pos FROM g
+"""
+
+AREA_COUNTS_SQL = f"""
+WITH g AS ({_GAZETTEER})
+SELECT area, count(*) AS streets FROM g GROUP BY area
+"""
+
+OSM_STREET_NAMES_SQL = """
+SELECT DISTINCT osm_area, street FROM (
+  SELECT request_key AS osm_area, json_extract_string(e, '$.tags.name') AS street
+  FROM (SELECT request_key, unnest(json_extract(payload, '$.elements[*]')) AS e FROM api_pages
+        WHERE platform = 'osm' AND kind = 'ways' AND http_status = 200 AND json_valid(payload)))
+WHERE street IS NOT NULL
+"""
+
+MAP_AREA_ALIASES_SQL = f"""
+WITH o AS ({OSM_STREET_NAMES_SQL})
+SELECT o.osm_area, o.street, a.area FROM o JOIN area_aliases a ON o.osm_area = a.osm_name
+"""
+
+ENRICH_GAZETTEER_SQL = f"""
+WITH g AS ({_GAZETTEER}),
+o AS ({MAP_AREA_ALIASES_SQL}),
+b AS (SELECT street, CASE WHEN area <> '' THEN area END AS area FROM g UNION ALL SELECT street, area FROM o),
+e AS (SELECT min(street) AS street, area FROM b GROUP BY {strip_sql(fold_sql('street'))}, area)
+SELECT street, area, row_number() OVER (ORDER BY area NULLS LAST, street) AS pos FROM e
+"""
+
+AREA_GROWTH_SQL = f"""
+WITH g AS ({_GAZETTEER}),
+o AS ({MAP_AREA_ALIASES_SQL}),
+b AS (SELECT street, CASE WHEN area <> '' THEN area END AS area FROM g),
+e AS (SELECT min(street) AS street, area FROM (SELECT * FROM b UNION ALL SELECT street, area FROM o)
+      GROUP BY {strip_sql(fold_sql('street'))}, area),
+nb AS (SELECT area, count(*) AS n FROM b WHERE area IS NOT NULL GROUP BY area),
+na AS (SELECT area, count(*) AS n FROM e WHERE area IS NOT NULL GROUP BY area)
+SELECT na.area, coalesce(nb.n, 0) AS before, na.n AS after, na.n - coalesce(nb.n, 0) AS added
+FROM na LEFT JOIN nb ON na.area = nb.area
+"""

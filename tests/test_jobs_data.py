@@ -20,6 +20,20 @@ REFERENCE = {
     "ingest_counts": (archive.ingest_counts, archive.INGEST_COUNTS_SQL),
     "archive_compaction": (archive.archive_compaction, archive.ARCHIVE_COMPACTION_SQL),
     "flag_date_shapes": (archive.flag_date_shapes, archive.FLAG_DATE_SHAPES_SQL),
+    "parse_timestamps": (archive.parse_timestamps, archive.PARSE_TIMESTAMPS_SQL),
+    "newest_first": (archive.newest_first, archive.NEWEST_FIRST_SQL),
+    "feed_freshness": (archive.feed_freshness, archive.FEED_FRESHNESS_SQL),
+    "daily_volume_by_source": (archive.daily_volume_by_source, archive.DAILY_VOLUME_SQL),
+    "filter_recent": (archive.filter_recent, archive.FILTER_RECENT_SQL),
+    "filter_topic": (archive.filter_topic, archive.FILTER_TOPIC_SQL),
+    "normalize_areas": (gazetteer.normalize_areas, gazetteer.NORMALIZE_AREAS_SQL),
+    "apply_corrections": (gazetteer.apply_corrections, gazetteer.APPLY_CORRECTIONS_SQL),
+    "build_gazetteer": (gazetteer.build_gazetteer, gazetteer.BUILD_GAZETTEER_SQL),
+    "area_counts": (gazetteer.area_counts, gazetteer.AREA_COUNTS_SQL),
+    "osm_street_names": (gazetteer.osm_street_names, gazetteer.OSM_STREET_NAMES_SQL),
+    "map_area_aliases": (gazetteer.map_area_aliases, gazetteer.MAP_AREA_ALIASES_SQL),
+    "enrich_gazetteer": (gazetteer.enrich_gazetteer, gazetteer.ENRICH_GAZETTEER_SQL),
+    "area_growth": (gazetteer.area_growth, gazetteer.AREA_GROWTH_SQL),
     "clean_text": (reddit.clean_text, reddit.CLEAN_TEXT_SQL),
     "format_epochs": (reddit.format_epochs, reddit.FORMAT_EPOCHS_SQL),
     "dedup_composite": (reddit.dedup_composite, reddit.DEDUP_COMPOSITE_SQL),

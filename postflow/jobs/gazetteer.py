@@ -78,7 +78,7 @@ def attach_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_gazetteer(spark: SparkSession, tables_dir: str, municipality: str = MUNICIPALITY) -> DataFrame:
     """The seed gazetteer with its position; also exported as CSV with streets per area."""
-    rows = gazetteer_rows(spark, tables_dir, municipality)
+    rows = gazetteer_rows(spark, tables_dir, municipality).checkpoint()
     run = new_run_dir(spark, "build_gazetteer")
     write_csv_snapshot(rows.select("street", "area"), run + "/gazetteer_csv", CSV_HEADER, sep=";", bom=True)
     gz.area_counts(rows).write.mode("overwrite").parquet(run + "/area_counts")
@@ -112,8 +112,8 @@ def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gazetteer enriched with OSM names; written as the next base, with growth."""
-    before = gz.blank_area_as_null(gazetteer_rows(spark, tables_dir))
-    after = gz.enrich(before, osm_pairs(spark, tables_dir))
+    before = gz.blank_area_as_null(gazetteer_rows(spark, tables_dir)).checkpoint()
+    after = gz.enrich(before, osm_pairs(spark, tables_dir)).checkpoint()
     run = new_run_dir(spark, "enrich_gazetteer")
     write_csv_snapshot(after.select("street", "area"), run + "/gazetteer_csv", CSV_HEADER, sep=";", bom=True)
     gz.area_growth(before, after).write.mode("overwrite").parquet(run + "/area_growth")

@@ -14,6 +14,7 @@ from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources import landing
 from postflow.sources.files import append_csv, write_csv_snapshot
 from postflow.sources.snapshots import SnapshotStore
+from postflow.sql_text import strip_sql
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,3 +242,71 @@ LANDING_RETRY_DUPLICATES_SQL = """
 SELECT platform, kind, request_key, batch_id, count(*) AS copies, min(page_id) AS first_page_id
 FROM api_pages GROUP BY platform, kind, request_key, batch_id, payload HAVING count(*) >= 2
 """
+
+# Items of usable pages: status 200, valid JSON without an error key, with their position.
+_ITEMS = """
+SELECT page_id, platform, kind, request_key, batch_id, item_no, item FROM (
+  SELECT page_id, platform, kind, request_key, batch_id,
+         unnest(CAST(json_extract(payload, arr) AS JSON[])) AS item,
+         generate_subscripts(CAST(json_extract(payload, arr) AS JSON[]), 1) - 1 AS item_no
+  FROM (SELECT *, CASE WHEN platform = 'youtube' THEN '$.items'
+                       WHEN platform = 'bluesky' AND kind = 'search' THEN '$.posts'
+                       WHEN platform = 'bluesky' AND kind = 'thread' THEN '$.thread.replies'
+                       WHEN platform IN ('facebook', 'instagram', 'threads') THEN '$.data'
+                       WHEN platform = 'osm' THEN '$.elements' END AS arr
+        FROM api_pages WHERE http_status = 200 AND json_valid(payload)
+          AND json_extract(payload, '$.error') IS NULL)
+  WHERE json_type(json_extract(payload, arr)) = 'ARRAY')
+"""
+
+_ARRAY_PATH = """CASE WHEN platform = 'youtube' THEN '$.items'
+  WHEN platform = 'bluesky' AND kind = 'search' THEN '$.posts'
+  WHEN platform = 'bluesky' AND kind = 'thread' THEN '$.thread.replies'
+  WHEN platform IN ('facebook', 'instagram', 'threads') THEN '$.data'
+  WHEN platform = 'osm' THEN '$.elements' ELSE '$.__none__' END"""
+
+_ID_PATH = """CASE WHEN platform = 'bluesky' AND kind = 'search' THEN '$.uri'
+  WHEN platform = 'bluesky' AND kind = 'thread' THEN '$.post.id' ELSE '$.id' END"""
+
+_ITEM_ID = strip_sql(f"coalesce(json_extract_string(item, {_ID_PATH}), '')")
+
+ONLY_UNSEEN_SQL = f"""
+WITH i AS ({_ITEMS}),
+u AS (SELECT json_extract_string(item, '$.uri') AS uri, batch_id, page_id, item_no FROM i
+      WHERE platform = 'bluesky' AND kind = 'search' AND json_type(item) = 'OBJECT' AND {_ITEM_ID} <> ''),
+s AS (SELECT platform_id FROM post_archive WHERE feed = 'bluesky' AND platform_id <> '')
+SELECT uri, batch_id, page_id, CAST(item_no AS INTEGER) AS item_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY uri ORDER BY batch_id, page_id, item_no) AS rn FROM u
+  WHERE uri NOT IN (SELECT platform_id FROM s)) WHERE rn = 1
+"""
+
+NORMALIZE_YOUTUBE_VIDEOS_SQL = f"""
+WITH i AS ({_ITEMS})
+SELECT page_id, CAST(item_no AS INTEGER) AS item_no, json_extract_string(item, '$.id') AS video_id,
+  'https://www.youtube.com/watch?v=' || json_extract_string(item, '$.id') AS video_url,
+  json_extract_string(item, '$.snippet.title') AS title, json_extract_string(item, '$.snippet.description') AS description,
+  json_extract_string(item, '$.snippet.channelTitle') AS channel,
+  json_extract_string(item, '$.snippet.publishedAt') AS published_date,
+  coalesce(TRY_CAST(json_extract_string(item, '$.statistics.viewCount') AS BIGINT), 0) AS views,
+  coalesce(TRY_CAST(json_extract_string(item, '$.statistics.likeCount') AS BIGINT), 0) AS likes,
+  coalesce(TRY_CAST(json_extract_string(item, '$.statistics.commentCount') AS BIGINT), 0) AS comments_count
+FROM i WHERE platform = 'youtube' AND kind = 'videos' AND json_type(item) = 'OBJECT' AND {_ITEM_ID} <> ''
+"""
+
+QUARANTINE_RECORDS_SQL = f"""
+WITH pages AS (
+  SELECT page_id, CAST(NULL AS INTEGER) AS item_no,
+    CASE WHEN http_status <> 200 THEN 'http_error' WHEN payload IS NULL THEN 'no_payload'
+         WHEN NOT json_valid(payload) THEN 'bad_json' WHEN json_extract(payload, '$.error') IS NOT NULL THEN 'error_body'
+         WHEN json_type(json_extract(payload, {_ARRAY_PATH})) IS DISTINCT FROM 'ARRAY' THEN 'no_items'
+    END AS reason FROM api_pages),
+i AS ({_ITEMS}),
+items AS (
+  SELECT page_id, CAST(item_no AS INTEGER) AS item_no,
+    CASE WHEN json_type(item) <> 'OBJECT' THEN 'not_object'
+         WHEN platform = 'osm' THEN NULL
+         WHEN platform = 'bluesky' AND kind = 'thread' AND json_type(json_extract(item, '$.post')) IS NULL THEN NULL
+         WHEN {_ITEM_ID} = '' THEN 'no_id'
+    END AS reason FROM i)
+SELECT * FROM pages WHERE reason IS NOT NULL UNION ALL SELECT * FROM items WHERE reason IS NOT NULL
+"""

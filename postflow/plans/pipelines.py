@@ -58,8 +58,10 @@ def bluesky_archive(pages: DataFrame) -> DataFrame:
 
 def youtube_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """YouTube ingest: (first row per video, gated comments, assembled posts)."""
-    videos = platforms.normalize_youtube_videos(pages)
-    comments = platforms.gate_children(videos, platforms.normalize_youtube_comments(pages))
+    # Both tables feed a log and the assembly; checkpointing them (to the shared
+    # checkpoint folder) parses each landed page once.
+    videos = platforms.normalize_youtube_videos(pages).checkpoint()
+    comments = platforms.gate_children(videos, platforms.normalize_youtube_comments(pages)).checkpoint()
     first_videos = first_by(videos, ["video_id"], platforms.arrival())
     posts = platforms.assemble_youtube_posts(videos, comments)
     posts = platforms.to_ingest(posts.withColumn("request_key", F.lit(None).cast("string")), platforms.arrival())

@@ -48,6 +48,9 @@ REFERENCE = {
     "attach_areas": (gazetteer.attach_areas, gazetteer.ATTACH_AREAS_SQL),
     "compose_street_names": (gazetteer.compose_street_names, gazetteer.COMPOSE_STREET_NAMES_SQL),
     "landing_retry_duplicates": (social.landing_retry_duplicates, social.LANDING_RETRY_DUPLICATES_SQL),
+    "only_unseen": (social.only_unseen, social.ONLY_UNSEEN_SQL),
+    "normalize_youtube_videos": (social.normalize_youtube_videos, social.NORMALIZE_YOUTUBE_VIDEOS_SQL),
+    "quarantine_records": (social.quarantine_records, social.QUARANTINE_RECORDS_SQL),
 }
 
 

@@ -81,7 +81,7 @@ def build_gazetteer(spark: SparkSession, tables_dir: str, municipality: str = MU
     rows = gazetteer_rows(spark, tables_dir, municipality).checkpoint()
     run = new_run_dir(spark, "build_gazetteer")
     write_csv_snapshot(rows.select("street", "area"), run + "/gazetteer_csv", CSV_HEADER, sep=";", bom=True)
-    gz.area_counts(rows).write.mode("overwrite").parquet(run + "/area_counts")
+    gz.area_counts(rows).write.mode("errorifexists").parquet(run + "/area_counts")
     return _ordered(rows)
 
 
@@ -116,7 +116,7 @@ def enrich_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = gz.enrich(before, osm_pairs(spark, tables_dir)).checkpoint()
     run = new_run_dir(spark, "enrich_gazetteer")
     write_csv_snapshot(after.select("street", "area"), run + "/gazetteer_csv", CSV_HEADER, sep=";", bom=True)
-    gz.area_growth(before, after).write.mode("overwrite").parquet(run + "/area_growth")
+    gz.area_growth(before, after).write.mode("errorifexists").parquet(run + "/area_growth")
     return _ordered(after)
 
 
@@ -137,11 +137,11 @@ def accumulate_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "accumulate_gazetteer")
     store = SnapshotStore(spark, run_dir + "/enriched")
     seed = run_dir + "/seed"
-    gazetteer_rows(spark, tables_dir).write.mode("overwrite").parquet(seed)
+    gazetteer_rows(spark, tables_dir).write.mode("errorifexists").parquet(seed)
     for b in runs:
         v = store.latest_version()
         base = read_first_available(spark, [
-            (f"{store.root}/v={v}" if v is not None else f"{store.root}/none", lambda s, p: s.read.parquet(p)),
+            (store.latest_path() or f"{store.root}/none", lambda s, p: s.read.parquet(p)),
             (seed, lambda s, p: gz.blank_area_as_null(s.read.parquet(p))),
         ])
         result = gz.enrich(base, osm_pairs(spark, tables_dir, pages.where(F.col("batch_id") == b)))

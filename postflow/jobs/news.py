@@ -32,7 +32,7 @@ def read_rss_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per item of every well-formed landed feed; malformed feeds are written to
     quarantine instead of failing the read."""
     feeds = read_table(spark, tables_dir, "rss_feeds")
-    rss.malformed_feeds(feeds).write.mode("overwrite").parquet(new_run_dir(spark, "read_rss_items") + "/quarantine")
+    rss.malformed_feeds(feeds).write.mode("errorifexists").parquet(new_run_dir(spark, "read_rss_items") + "/quarantine")
     return _items(spark, tables_dir).select("feed_id", "batch_id", "item_no", "title", "link", "published")
 
 
@@ -80,7 +80,7 @@ def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_news")
     bad_items = items.where(is_blank("link")).select("feed_id", "batch_id", F.lit("no_link").alias("reason"), "item_no")
     rss.malformed_feeds(feeds).withColumn("item_no", F.lit(None).cast("int")).unionByName(bad_items).write.mode(
-        "overwrite").parquet(run + "/quarantine")
+        "errorifexists").parquet(run + "/quarantine")
     archive = read_table(spark, tables_dir, "post_archive").where(F.col("feed") == "news")
     merged = pipelines.news_archive(feeds, _pages(spark, tables_dir), archive)
     stored = SnapshotStore(spark, run + "/archive").commit(merged, version=1)
@@ -89,7 +89,7 @@ def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored.groupBy("source").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col("batch_id") >= F.lit(feeds.agg(F.min("batch_id")).scalar())).alias("new_records"),
-    ).write.mode("overwrite").parquet(run + "/counts")
+    ).write.mode("errorifexists").parquet(run + "/counts")
     order = [F.col("created_ts").desc_nulls_last(), F.col("platform_id").asc_nulls_last()]
     return with_position(stored, order)
 

@@ -154,7 +154,7 @@ def ingest_reddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _stored_mark(spark, tables_dir)
     m = F.lit(stored).cast("double")
     bad = reddit.after_mark(listing, m).where(F.col("id").isNull() | F.col("created_utc").isNull())
-    bad.write.mode("overwrite").parquet(run + "/quarantine")
+    bad.write.mode("errorifexists").parquet(run + "/quarantine")
     pipelines.reddit_posts(listing, _replies(spark, tables_dir), m).write.mode("append").parquet(run + "/raw_log")
     view = pipelines.reddit_clean_view(spark.read.parquet(run + "/raw_log"))
     seen_max = listing.agg(F.max("created_utc")).scalar()
@@ -165,7 +165,7 @@ def ingest_reddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = marks.where(F.col("source") != SOURCE).unionByName(
         spark.range(1).select(F.lit(SOURCE).alias("source"), new_mark.alias("high_water"))
     )
-    marks.write.mode("overwrite").parquet(run + "/sync_marks")
+    marks.write.mode("errorifexists").parquet(run + "/sync_marks")
     return out
 
 

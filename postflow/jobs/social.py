@@ -184,7 +184,7 @@ def ingest_bluesky(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_bluesky")
     posts = pipelines.bluesky_archive(pages)
-    landing.quarantine(pages.where(F.col("platform") == "bluesky")).write.mode("overwrite").parquet(run + "/quarantine")
+    landing.quarantine(pages.where(F.col("platform") == "bluesky")).write.mode("errorifexists").parquet(run + "/quarantine")
     out = _snapshot_if_any(store, posts, 1)
     seen = _archive(spark, tables_dir, "bluesky").select("platform_id")
     new = out.join(seen, "platform_id", "left_anti")
@@ -222,7 +222,7 @@ def ingest_instagram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instagram media snapshot with the separately landed comments nested."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_instagram")
-    landing.quarantine(pages.where(F.col("platform") == "instagram")).write.mode("overwrite").parquet(run + "/quarantine")
+    landing.quarantine(pages.where(F.col("platform") == "instagram")).write.mode("errorifexists").parquet(run + "/quarantine")
     posts = pipelines.snapshot_posts(pages, "instagram")
     return _snapshot_if_any(store, posts, 1)
 
@@ -231,7 +231,7 @@ def ingest_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threads posts snapshot with four counters and the landed replies nested."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_threads")
-    landing.quarantine(pages.where(F.col("platform") == "threads")).write.mode("overwrite").parquet(run + "/quarantine")
+    landing.quarantine(pages.where(F.col("platform") == "threads")).write.mode("errorifexists").parquet(run + "/quarantine")
     posts = pipelines.snapshot_posts(pages, "threads")
     return _snapshot_if_any(store, posts, 1)
 

@@ -47,8 +47,9 @@ def read_json_archive(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def write_json_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a JSON dataset; nulls are written, non-ASCII text kept as is."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write a JSON dataset to a new ``path`` (a newer snapshot gets a newer path, so no
+    data is ever deleted); nulls are written, non-ASCII text kept as is."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def append_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -62,13 +63,14 @@ def read_csv_log(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def write_csv_snapshot(df: DataFrame, path: str, header: Sequence[str], sep: str = ",", bom: bool = False) -> None:
-    """Replace a CSV dataset with the given header names; with ``bom`` the first header
-    name is preceded by U+FEFF, so spreadsheet tools read the file as UTF-8."""
+    """Write a CSV dataset with the given header names to a new ``path`` (each export is a
+    new folder); with ``bom`` the first header name is preceded by U+FEFF, so spreadsheet
+    tools read the file as UTF-8."""
     names = list(header)
     if bom:
         names[0] = BOM + names[0]
     out = df.toDF(*names)
-    out.write.mode("overwrite").options(**CSV_EXACT).option("sep", sep).csv(path)
+    out.write.mode("errorifexists").options(**CSV_EXACT).option("sep", sep).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
@@ -81,7 +83,7 @@ def write_postal_register_text(df: DataFrame, path: str) -> None:
     line = F.concat_ws(";", *[F.coalesce(F.col(c), F.lit("")) for c in POSTAL_REGISTER_COLUMNS])
     (
         df.select(line.alias("value"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("encoding", "ISO-8859-1")
         .option("sep", "\u0001")
         .option("quote", "\u0000")

@@ -1,58 +1,100 @@
-"""Versioned snapshots: each write is a new version; readers take the latest committed one.
+"""Write-once storage for results that a later step or run reads back.
 
-Rewriting a Parquet path that the same plan reads fails and destroys the input, so a
-result is never written over its own base. Version ``v`` lives in ``<root>/v=<v>`` and
-is committed by appending one row to ``<root>/_commits`` after its data is complete. A
-retried version overwrites only its own folder, which makes replays safe.
+Nothing here overwrites or deletes: every write goes to a new folder, and a commit table
+(``<root>/_commits``) records which folder holds which version, appended only after the
+data is complete. Readers follow the commit table, so an attempt that died half-way is
+never read, and a retried attempt simply commits another folder.
+
+* :class:`SnapshotStore` keeps numbered versions of one table (an archive, a clean view);
+  a run reads the latest committed version as its base and commits the next one.
+* :class:`BatchOutputs` keeps one output per micro-batch of a stream; a replayed
+  micro-batch commits a new folder and readers take one committed folder per micro-batch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
+COMMITS_SCHEMA = "key bigint, path string, committed_ns bigint"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return False
-        raise
 
+def _missing(e: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e)
 
-class SnapshotStore:
+
+class _CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = f"{self.root}/_commits"
 
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_commits"
+    def _write(self, df: DataFrame, key: int) -> str:
+        path = f"{self.root}/{key}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        row = [(int(key), path, time.time_ns())]
+        self.spark.createDataFrame(row, COMMITS_SCHEMA).write.mode("append").parquet(self.commits)
+        return path
 
-    def latest_version(self) -> int | None:
-        """The greatest committed version, or None before the first commit."""
+    def _paths(self) -> dict[int, str]:
+        """The latest committed folder of every key (a small table: one row per commit)."""
         try:
-            row = self.spark.read.parquet(self.commits).agg(F.max("version").alias("v")).first()
+            log = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits)
+            rows = log.groupBy("key").agg(F.max_by("path", "committed_ns").alias("path")).collect()
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
+            if _missing(e):
+                return {}
             raise
-        return None if row is None else row["v"]
+        return {r["key"]: r["path"] for r in rows}
+
+
+class SnapshotStore(_CommitLog):
+    def latest_version(self) -> int | None:
+        """The greatest committed version, or None before the first commit."""
+        paths = self._paths()
+        return max(paths) if paths else None
+
+    def latest_path(self) -> str | None:
+        """The folder of the latest committed version, or None before the first commit."""
+        paths = self._paths()
+        return paths[max(paths)] if paths else None
 
     def read(self, schema: StructType, version: int | None = None) -> DataFrame:
         """A committed version (the latest by default); an empty frame before any."""
-        v = self.latest_version() if version is None else version
-        if v is None:
+        paths = self._paths()
+        v = (max(paths) if paths else None) if version is None else version
+        if v is None or v not in paths:
+            if version is not None and paths:
+                raise KeyError(f"version {version} is not committed under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v={v}")
+        return self.spark.read.schema(schema).parquet(paths[v])
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version``, then record the commit; returns the stored data."""
-        path = f"{self.root}/v={version}"
-        df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(int(version),)], "version bigint").write.mode("append").parquet(self.commits)
+        """Write ``df`` as ``version`` in a new folder, then record the commit; returns the
+        stored data."""
+        path = self._write(df, version)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+class BatchOutputs(_CommitLog):
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self._write(df, batch_id)
+
+    def read(self, schema: StructType | str, before: int | None = None) -> DataFrame:
+        """One committed output per micro-batch (those below ``before`` if given), with
+        the micro-batch id as ``_mb``; an empty frame when there are none."""
+        paths = {k: p for k, p in self._paths().items() if before is None or k < before}
+        if not paths:
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("_mb", F.lit(None).cast("bigint"))
+        frames = [self.spark.read.schema(schema).parquet(p).withColumn("_mb", F.lit(k).cast("bigint"))
+                  for k, p in sorted(paths.items())]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import unicodedata
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,3 +127,47 @@ def postal_key(cp4: str | Column = "cp4", cp3: str | Column = "cp3") -> Column:
     truncated) and concatenated; a long when all ASCII digits, else null."""
     k = F.concat(_zfill(col_(cp4), 4), _zfill(col_(cp3), 3))
     return F.when(k.rlike("^[0-9]+$"), k.try_cast("bigint"))
+
+
+def fold_exact(c: str | Column) -> Column:
+    """:func:`fold` computed with Python's full Unicode normalisation in an Arrow-batched
+    pandas UDF, for text in scripts whose canonical decomposition is longer than one
+    character (Hangul). The JVM form :func:`fold` is the default; use this one only where
+    such scripts matter."""
+    return _fold_exact_udf(col_(c))
+
+
+def _fold_exact_batch(s):
+    def one(x):
+        if x is None:
+            return None
+        d = unicodedata.normalize("NFD", x)
+        return "".join(ch for ch in d if unicodedata.category(ch) != "Mn").lower().strip()
+
+    return s.map(one)
+
+
+def _make_fold_exact():
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def fold_nfd(s: pd.Series) -> pd.Series:
+        return _fold_exact_batch(s)
+
+    return fold_nfd
+
+
+class _LazyUdf:
+    """Creates the pandas UDF on first use, so importing this module needs no session."""
+
+    def __init__(self, make):
+        self._make = make
+        self._udf = None
+
+    def __call__(self, *cols):
+        if self._udf is None:
+            self._udf = self._make()
+        return self._udf(*cols)
+
+
+_fold_exact_udf = _LazyUdf(_make_fold_exact)

@@ -1,3 +1,5 @@
+import unicodedata
+
 from pyspark.sql import functions as F
 
 from postflow.functions import text
@@ -58,3 +60,10 @@ def test_is_blank(spark):
     df = one_col(spark, [None, "", " \n", "x"])
     assert col_values(df, text.is_blank("x")) == [True, True, True, False]
     assert col_values(df, F.length(text.strip("x"))) == [None, 0, 0, 1]
+
+
+def test_fold_exact_matches_fold_on_latin_and_handles_hangul(spark):
+    df = one_col(spark, [" Rua São JOÃO ", "Praça", "Straße ø", None, "한국"])
+    exact = col_values(df, text.fold_exact("x"))
+    assert exact[:4] == col_values(df, text.fold("x"))[:4]
+    assert exact[4] == unicodedata.normalize("NFD", "한국") and len(exact[4]) == 6

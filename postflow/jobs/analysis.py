@@ -105,6 +105,43 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
                       parse_timestamp("created_at").alias("created_ts"), F.col("n_comments").cast("int"))
 
 
+URL = r"https?://[^\s\"<>]+"
+
+
+def _domain(url):
+    return F.lower(F.regexp_extract(url, r"^https?://([^/:?#]+)", 1))
+
+
+def linked_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and linked web domain: the distinct posts that link to it and the number
+    of links, from Reddit link posts (their url) and URLs inside stored post text. Shows
+    which outside sites (news publishers, photo hosts) the collected conversation points to."""
+    use_utc(spark)
+    listing = read_table(spark, tables_dir, "reddit_listing").select(
+        F.lit("reddit").alias("source"), F.col("id").alias("post"), _domain(F.col("url")).alias("domain"))
+    a = _archive(spark, tables_dir).where(nonempty("platform_id"))
+    in_text = a.select(
+        F.coalesce(F.col("source"), F.col("feed")).alias("source"), F.col("platform_id").alias("post"),
+        F.explode_outer(F.regexp_extract_all("text", F.lit(URL), 0)).alias("u"),
+    ).where(F.col("u").isNotNull()).select("source", "post", _domain(F.col("u")).alias("domain"))
+    links = listing.unionByName(in_text).where(F.col("domain") != "")
+    return links.groupBy("source", "domain").agg(
+        F.count_distinct("post").cast("bigint").alias("posts"), F.count(F.lit(1)).cast("bigint").alias("links"))
+
+
+LINKED_DOMAINS_SQL = """
+WITH l AS (
+  SELECT 'reddit' AS source, id AS post, lower(regexp_extract(url, '^https?://([^/:?#]+)', 1)) AS domain
+  FROM reddit_listing
+  UNION ALL
+  SELECT coalesce(source, feed) AS source, platform_id AS post,
+         lower(regexp_extract(u, '^https?://([^/:?#]+)', 1)) AS domain
+  FROM (SELECT source, feed, platform_id, unnest(regexp_extract_all(text, 'https?://[^\\s"<>]+')) AS u
+        FROM post_archive WHERE platform_id <> ''))
+SELECT source, domain, count(DISTINCT post) AS posts, count(*) AS links FROM l WHERE domain <> '' GROUP BY source, domain
+"""
+
+
 INGESTS = {
     "bluesky": social_jobs.ingest_bluesky,
     "news": news_jobs.ingest_news,

@@ -51,6 +51,7 @@ REFERENCE = {
     "only_unseen": (social.only_unseen, social.ONLY_UNSEEN_SQL),
     "normalize_youtube_videos": (social.normalize_youtube_videos, social.NORMALIZE_YOUTUBE_VIDEOS_SQL),
     "quarantine_records": (social.quarantine_records, social.QUARANTINE_RECORDS_SQL),
+    "linked_domains": (analysis.linked_domains, analysis.LINKED_DOMAINS_SQL),
 }
 
 

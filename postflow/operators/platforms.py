@@ -154,26 +154,31 @@ def gate_children(videos: DataFrame, comments: DataFrame) -> DataFrame:
         F.col("comment_id").alias("thread_id"), F.col("total_reply_count").alias("thread_replies")
     )
     g = comments.join(counts.where(F.col("comments_count") > 0), "video_id", "left_semi")
-    g = g.join(threads, g["parent_id"] == threads["thread_id"], "left")
-    return g.where(F.col("parent_id").isNull() | (F.coalesce(F.col("thread_replies"), F.lit(0)) > 0)).drop(
-        "thread_id", "thread_replies"
-    )
+    # Only replies look up their thread: top-level rows (null parent) stay out of the join,
+    # since a join would send every null key to one task.
+    top = g.where(F.col("parent_id").isNull())
+    replies = g.where(F.col("parent_id").isNotNull())
+    replies = replies.join(threads.where(F.col("thread_replies") > 0), replies["parent_id"] == threads["thread_id"], "left_semi")
+    return top.unionByName(replies)
 
 
 def assemble_youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """One post per video id (earliest video row), its comments nested: each top-level
     comment by arrival, followed by its replies by arrival; unknown videos' comments dropped."""
     v = first_by(videos, ["video_id"], arrival())
-    tops = comments.where(F.col("parent_id").isNull()).select(
-        F.col("comment_id").alias("_tid"), F.struct(*arrival()).alias("_tarr")
-    )
-    c = comments.join(tops, comments["parent_id"] == tops["_tid"], "left")
     own = F.struct(*arrival())
-    group = F.when(F.col("parent_id").isNull(), own).otherwise(F.coalesce(F.col("_tarr"), own))
+    tops = comments.where(F.col("parent_id").isNull())
+    thread_arrival = tops.select(F.col("comment_id").alias("_tid"), own.alias("_tarr"))
+    replies = comments.where(F.col("parent_id").isNotNull())
+    # Replies take their thread's arrival as group key; top-level comments (null parent)
+    # never enter the join, which would send every null key to one task.
+    replies = replies.join(thread_arrival, replies["parent_id"] == thread_arrival["_tid"], "left").select(
+        *comments.columns, F.coalesce(F.col("_tarr"), own).alias("_g"))
+    c = tops.select(*comments.columns, own.alias("_g")).unionByName(replies)
     packed = c.select(
         "video_id",
         F.struct(
-            group.alias("g"), F.col("parent_id").isNotNull().alias("r"), own.alias("o"),
+            F.col("_g").alias("g"), F.col("parent_id").isNotNull().alias("r"), own.alias("o"),
             comment(F.col("comment_id"), F.col("parent_id"), F.col("author"), F.col("comment_text"), None,
                     F.col("published_date"), F.col("likes")).alias("c"),
         ).alias("_e"),

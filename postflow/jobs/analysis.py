@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.dates import parse_timestamp
+from postflow.functions.dates import format_epoch, parse_timestamp
+from postflow.functions.text import clean_text
 from postflow.jobs import news as news_jobs
 from postflow.jobs import reddit as reddit_jobs
 from postflow.jobs import social as social_jobs
@@ -78,10 +79,17 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
     news_rows = news.attach_articles(first_items, read_table(spark, tables_dir, "article_html")).select(
         F.lit("news").alias("source"), F.col("link").alias("platform_id"), F.lit(None).cast("string").alias("author"),
         "text", F.col("published").alias("created_at"), F.lit(0).alias("n_comments"))
+    # Only the number of comments is needed, so comments are counted with a partial
+    # aggregate instead of being nested into arrays (the hot thread never becomes one row).
     listing = read_table(spark, tables_dir, "reddit_listing")
+    replies = read_table(spark, tables_dir, "reddit_replies")
     rd = first_by(listing.where(nonempty("id")), ["id"], [-F.col("batch_id"), F.col("seq")])
-    rd = reddit.normalize_reddit(rd, read_table(spark, tables_dir, "reddit_replies")).select(
-        "source", "platform_id", "author", "text", "created_at", F.size("comments").alias("n_comments"))
+    counts = replies.select("post_id", "batch_id", "seq").distinct().groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    rd = rd.join(counts, rd["id"] == counts["post_id"], "left").select(
+        F.lit("reddit").alias("source"), F.col("id").alias("platform_id"),
+        reddit.author_or_deleted().alias("author"), clean_text("selftext").alias("text"),
+        format_epoch("created_utc").alias("created_at"), F.coalesce(F.col("_n"), F.lit(0)).alias("n_comments"))
     newest = platforms.newest_then_arrival()
 
     def refreshed(df: DataFrame) -> DataFrame:
@@ -90,9 +98,12 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
             "batch_id", "page_id", "item_no")
         return first_by(df, ["source", "platform_id"], newest).select(*cols)
 
-    yt = platforms.assemble_youtube_posts(platforms.normalize_youtube_videos(pages),
-                                          platforms.normalize_youtube_comments(pages)).select(
-        "source", "platform_id", "author", "text", "created_at", F.size("comments").alias("n_comments"))
+    videos = first_by(platforms.normalize_youtube_videos(pages), ["video_id"], platforms.arrival())
+    per_video = platforms.normalize_youtube_comments(pages).groupBy("video_id").agg(F.count(F.lit(1)).alias("_n"))
+    yt = videos.join(per_video, "video_id", "left").select(
+        F.lit("youtube").alias("source"), F.col("video_id").alias("platform_id"), F.col("channel").alias("author"),
+        F.coalesce(F.col("description"), F.lit("")).alias("text"), F.col("published_date").alias("created_at"),
+        F.coalesce(F.col("_n"), F.lit(0)).alias("n_comments"))
     out = (
         news_rows.unionByName(rd)
         .unionByName(refreshed(platforms.normalize_bluesky(pages)))

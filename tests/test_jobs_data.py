@@ -149,3 +149,16 @@ def test_newest_first_positions(spark, tables):
 def test_canonical_posts_unique(spark, tables):
     keys = [(r.source, r.platform_id) for r in analysis.canonical_posts_all_platforms(spark, tables).collect()]
     assert len(keys) == len(set(keys)) and all(k[1] for k in keys)
+
+
+def test_canonical_comment_counts_match_nested_posts(spark, tables):
+    got = {(r.source, r.platform_id): r for r in analysis.canonical_posts_all_platforms(spark, tables).collect()}
+    latest = {}
+    for r in reddit.normalize_reddit(spark, tables).collect():
+        cur = latest.get(r.platform_id)
+        if cur is None or (-r.batch_id, r.seq) < (-cur.batch_id, cur.seq):
+            latest[r.platform_id] = r
+    for pid, r in latest.items():
+        assert (got[("reddit", pid)].n_comments, got[("reddit", pid)].text) == (len(r.comments), r.text)
+    for r in social.assemble_youtube_posts(spark, tables).collect():
+        assert got[("youtube", r.platform_id)].n_comments == len(r.comments)

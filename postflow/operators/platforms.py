@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from postflow.functions.dates import parse_timestamp
 from postflow.operators.core import first_by
@@ -300,11 +299,16 @@ def normalize_threads(pages: DataFrame) -> DataFrame:
 
 # Snapshot form ----------------------------------------------------------------------
 
+# Items per page stay far below this, so page_id * SEQ_STRIDE + item_no orders arrival.
+SEQ_STRIDE = 1_000_000
+
+
 def to_ingest(posts: DataFrame, winner_order: list[Column], extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per platform id (the ``winner_order`` minimum) in the ingest columns;
-    ``seq`` is the item's position among the run's items of that kind."""
-    w = Window.partitionBy("batch_id").orderBy("page_id", "item_no")
-    ranked = posts.withColumn("seq", (F.row_number().over(w) - 1).cast("bigint"))
+    """One row per platform id (the ``winner_order`` minimum) in the ingest columns.
+
+    ``seq`` orders the item's arrival within its run (page, then position in the page),
+    computed per row, so no window or extra shuffle is needed."""
+    ranked = posts.withColumn("seq", (F.col("page_id") * SEQ_STRIDE + F.col("item_no")).cast("bigint"))
     won = first_by(ranked, ["platform_id"], winner_order)
     for col in INGEST_COLUMNS:
         if col not in won.columns and col != "created_ts":

@@ -93,11 +93,17 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
     newest = platforms.newest_then_arrival()
 
     def refreshed(df: DataFrame) -> DataFrame:
+        n = F.col("n_comments") if "n_comments" in df.columns else F.size("comments")
         df = df.where(nonempty("platform_id")).select(
-            "source", "platform_id", "author", "text", "created_at", F.size("comments").alias("n_comments"),
+            "source", "platform_id", "author", "text", "created_at", n.alias("n_comments"),
             "batch_id", "page_id", "item_no")
         return first_by(df, ["source", "platform_id"], newest).select(*cols)
 
+    def counted(posts: DataFrame, platform: str, kind: str) -> DataFrame:
+        c = platforms.child_counts(pages, platform, kind)
+        j = posts.join(c, posts["platform_id"] == c["parent"], "left")
+        return j.withColumn("n_comments", F.coalesce(F.col("n_children"), F.lit(0)).cast("int"))
+
     videos = first_by(platforms.normalize_youtube_videos(pages), ["video_id"], platforms.arrival())
     per_video = platforms.normalize_youtube_comments(pages).groupBy("video_id").agg(F.count(F.lit(1)).alias("_n"))
     yt = videos.join(per_video, "video_id", "left").select(
@@ -109,8 +115,8 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
         .unionByName(refreshed(platforms.normalize_bluesky(pages)))
         .unionByName(yt.where(nonempty("platform_id")))
         .unionByName(refreshed(platforms.normalize_facebook(pages)))
-        .unionByName(refreshed(platforms.normalize_instagram(pages)))
-        .unionByName(refreshed(platforms.normalize_threads(pages)))
+        .unionByName(refreshed(counted(platforms.instagram_media(pages), "instagram", "comments")))
+        .unionByName(refreshed(counted(platforms.threads_posts(pages), "threads", "replies")))
     )
     return out.select("source", "platform_id", "author", "text", "created_at",
                       parse_timestamp("created_at").alias("created_ts"), F.col("n_comments").cast("int"))

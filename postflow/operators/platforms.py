@@ -249,10 +249,17 @@ def _child_comments(pages: DataFrame, platform: str, kind: str, url_path: str |
     )
 
 
-def normalize_instagram(pages: DataFrame) -> DataFrame:
-    """One canonical row per usable Instagram media item with its landed comments."""
+def child_counts(pages: DataFrame, platform: str, kind: str) -> DataFrame:
+    """``(parent, n_children)``: distinct usable child ids per parent id, counted with a
+    partial aggregate (no arrays are built)."""
+    items = usable_items(pages, platform, kind).select(F.col("request_key").alias("parent"), F.col("item_id"))
+    return items.groupBy("parent").agg(F.count_distinct("item_id").alias("n_children"))
+
+
+def instagram_media(pages: DataFrame) -> DataFrame:
+    """Canonical columns of usable Instagram media items, without their comments."""
     items = usable_items(pages, "instagram", "media")
-    media = items.select(
+    return items.select(
         *_page_keys(),
         F.lit("instagram").alias("source"),
         F.col("item_id").alias("platform_id"),
@@ -264,18 +271,12 @@ def normalize_instagram(pages: DataFrame) -> DataFrame:
         vget("item", "$.timestamp").alias("created_at"),
         metrics(likes=vget("item", "$.like_count", "bigint"), comments=vget("item", "$.comments_count", "bigint")).alias("metrics"),
     )
-    c = _child_comments(pages, "instagram", "comments", None)
-    return (
-        media.join(c, media["platform_id"] == c["parent"], "left")
-        .withColumn("comments", F.coalesce(F.col("comments"), empty_comments()))
-        .drop("parent")
-    )
 
 
-def normalize_threads(pages: DataFrame) -> DataFrame:
-    """One canonical row per usable Threads post with four counters and its replies."""
+def threads_posts(pages: DataFrame) -> DataFrame:
+    """Canonical columns of usable Threads posts, without their replies."""
     items = usable_items(pages, "threads", "posts")
-    posts = items.select(
+    return items.select(
         *_page_keys(),
         F.lit("threads").alias("source"),
         F.col("item_id").alias("platform_id"),
@@ -289,6 +290,22 @@ def normalize_threads(pages: DataFrame) -> DataFrame:
             reposts=vget("item", "$.repost_count", "bigint"), quotes=vget("item", "$.quote_count", "bigint"),
         ).alias("metrics"),
     )
+
+
+def normalize_instagram(pages: DataFrame) -> DataFrame:
+    """One canonical row per usable Instagram media item with its landed comments."""
+    media = instagram_media(pages)
+    c = _child_comments(pages, "instagram", "comments", None)
+    return (
+        media.join(c, media["platform_id"] == c["parent"], "left")
+        .withColumn("comments", F.coalesce(F.col("comments"), empty_comments()))
+        .drop("parent")
+    )
+
+
+def normalize_threads(pages: DataFrame) -> DataFrame:
+    """One canonical row per usable Threads post with four counters and its replies."""
+    posts = threads_posts(pages)
     c = _child_comments(pages, "threads", "replies", "$.permalink")
     return (
         posts.join(c, posts["platform_id"] == c["parent"], "left")

@@ -162,3 +162,10 @@ def test_canonical_comment_counts_match_nested_posts(spark, tables):
         assert (got[("reddit", pid)].n_comments, got[("reddit", pid)].text) == (len(r.comments), r.text)
     for r in social.assemble_youtube_posts(spark, tables).collect():
         assert got[("youtube", r.platform_id)].n_comments == len(r.comments)
+
+
+def test_canonical_child_counts_match_nested_posts(spark, tables):
+    got = {(r.source, r.platform_id): r.n_comments for r in analysis.canonical_posts_all_platforms(spark, tables).collect()}
+    for source, job in (("instagram", social.ingest_instagram), ("threads", social.ingest_threads)):
+        for r in job(spark, tables).collect():
+            assert got[(source, r.platform_id)] == len(r.comments)

@@ -49,6 +49,16 @@ def daily_volume_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.daily_volume(_archive(spark, tables_dir))
 
 
+def posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts per feed and UTC hour of day of their parsed creation time, with
+    distinct ids: the daily rhythm of each platform. Unparseable dates are left out."""
+    a = _archive(spark, tables_dir).withColumn("_ts", dates.parse_timestamp("created_at")).where(F.col("_ts").isNotNull())
+    return a.groupBy("feed", F.hour("_ts").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct(F.when(nonempty("platform_id"), F.col("platform_id"))).cast("bigint").alias("ids"),
+    )
+
+
 def duplicate_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids stored more than once per feed, with copies, run span and distinct texts."""
     return quality.duplicate_ids(_archive(spark, tables_dir))
@@ -271,3 +281,10 @@ FILTER_TOPIC_SQL = f"""
 SELECT feed, platform_id, batch_id, seq FROM post_archive
 WHERE contains({fold_sql('title')}, 'serravale') OR contains({fold_sql('text')}, 'serravale')
 """
+
+POSTING_HOURS_SQL = f"""
+WITH p AS (SELECT feed, platform_id, {parse_ts_sql('created_at')} AS ts FROM post_archive)
+SELECT feed, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS rows,
+       count(DISTINCT platform_id) FILTER (WHERE platform_id <> '') AS ids
+FROM p WHERE ts IS NOT NULL GROUP BY feed, hour(ts)
+"""

@@ -38,6 +38,7 @@ def gazetteer_rows(spark: SparkSession, tables_dir: str, municipality: str = MUN
 
 
 def osm_pairs(spark: SparkSession, tables_dir: str, pages: DataFrame | None = None) -> DataFrame:
+    """OSM street names of the landed way pages (or of ``pages``) with their parish."""
     p = _t(spark, tables_dir, "api_pages") if pages is None else pages
     return gz.map_area_aliases(gz.osm_street_names(p), _t(spark, tables_dir, "area_aliases"))
 
@@ -105,11 +106,6 @@ def map_area_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return osm_pairs(spark, tables_dir)
 
 
-def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = gz.blank_area_as_null(gazetteer_rows(spark, tables_dir))
-    return gz.enrich(base, osm_pairs(spark, tables_dir))
-
-
 def enrich_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gazetteer enriched with OSM names; written as the next base, with growth."""
     before = gz.blank_area_as_null(gazetteer_rows(spark, tables_dir)).checkpoint()

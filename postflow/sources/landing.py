@@ -90,18 +90,10 @@ def page_items(pages: DataFrame) -> DataFrame:
             for (p, k), path in ID_PATHS.items()
         ) + " ELSE try_variant_get(item, '$.id', 'string') END"
     )
-    exempt = (F.col("platform") == "osm") | (
-        (F.col("platform") == "bluesky") & (F.col("kind") == "thread") & vget("item", "$.post", "variant").isNull()
-    )
     return (
         exploded.withColumn("is_object", F.coalesce(F.expr("schema_of_variant(item)").startswith("OBJECT"), F.lit(False)))
         .withColumn("item_id", id_path)
-        .withColumn(
-            "item_reason",
-            F.when(~F.col("is_object"), F.lit("not_object")).when(
-                ~exempt & is_blank("item_id"), F.lit("no_id")
-            ),
-        )
+        .withColumn("item_reason", _item_reason(F.col("item")))
     )
 
 
@@ -120,14 +112,32 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(pages: DataFrame) -> DataFrame:
-    """Every rejected page (``item_no`` null) or item, with the first reason that applies."""
-    bad_pages = (
-        parse_pages(pages)
-        .where(F.col("page_reason").isNotNull())
-        .select("page_id", F.lit(None).cast("int").alias("item_no"), F.col("page_reason").alias("reason"))
+def _item_reason(item: Column) -> Column:
+    """Why an array element is unusable (``not_object`` or ``no_id``), null when usable."""
+    is_object = F.coalesce(F.schema_of_variant(item).startswith("OBJECT"), F.lit(False))
+    bluesky = F.col("platform") == "bluesky"
+    item_id = (
+        F.when(bluesky & (F.col("kind") == "search"), F.try_variant_get(item, "$.uri", "string"))
+        .when(bluesky & (F.col("kind") == "thread"), F.try_variant_get(item, "$.post.id", "string"))
+        .otherwise(F.try_variant_get(item, "$.id", "string"))
     )
-    bad_items = page_items(pages).where(F.col("item_reason").isNotNull()).select(
-        "page_id", "item_no", F.col("item_reason").alias("reason")
+    exempt = (F.col("platform") == "osm") | (
+        bluesky & (F.col("kind") == "thread") & F.try_variant_get(item, "$.post", "variant").isNull()
+    )
+    return F.when(~is_object, F.lit("not_object")).when(~exempt & is_blank(item_id), F.lit("no_id"))
+
+
+def quarantine(pages: DataFrame) -> DataFrame:
+    """Every rejected page (``item_no`` null) or item, with the first reason that applies.
+
+    One pass: each page is parsed once and yields either its own reason or the reasons
+    of its unusable items."""
+    p = parse_pages(pages)
+    item_rows = F.filter(
+        F.transform("items", lambda x, i: F.struct(i.alias("item_no"), _item_reason(x).alias("reason"))),
+        lambda r: r["reason"].isNotNull(),
     )
-    return bad_pages.unionByName(bad_items)
+    page_row = F.array(F.struct(F.lit(None).cast("int").alias("item_no"), F.col("page_reason").alias("reason")))
+    rows = F.when(F.col("page_reason").isNotNull(), page_row).otherwise(item_rows)
+    out = p.select("page_id", F.explode_outer(rows).alias("r")).where(F.col("r").isNotNull())
+    return out.select("page_id", F.col("r.item_no").cast("int").alias("item_no"), F.col("r.reason").alias("reason"))

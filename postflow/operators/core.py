@@ -54,6 +54,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
+    # ``offsets`` holds one row per shuffle partition, a bound fixed by configuration.
     return (
         sorted_.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint"))

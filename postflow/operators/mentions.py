@@ -55,7 +55,7 @@ def mentions(posts: DataFrame, streets: DataFrame, keys: Sequence[str] = ("batch
     keys = list(keys)
     folded = posts.select(*keys, fold_spaced("text").alias("ft"))
     sk = checked_broadcast(street_keys(streets))
-    first_words = F.broadcast(sk.select("k1").distinct())
+    first_words = checked_broadcast(sk.select("k1").distinct())
     windows = folded.select(*keys, F.explode_outer(F.regexp_extract_all("ft", F.lit(WINDOW), 1)).alias("w"))
     windows = windows.where(F.col("w").isNotNull()).withColumn("k1", F.regexp_extract("w", "^" + _W + "+", 0))
     windows = windows.join(first_words, "k1", "left_semi")

@@ -170,3 +170,30 @@ def test_canonical_child_counts_match_nested_posts(spark, tables):
     for source, job in (("instagram", social.ingest_instagram), ("threads", social.ingest_threads)):
         for r in job(spark, tables).collect():
             assert got[(source, r.platform_id)] == len(r.comments)
+
+
+def test_approximations_within_stated_error(spark, tables):
+    from pyspark.sql import functions as F
+
+    from postflow.functions.text import strip
+
+    est = {r.month: r.authors_est for r in reddit.approx_distinct_authors(spark, tables).collect()}
+    r = spark.read.parquet(os.path.join(tables, "reddit_replies.parquet")).where("author.name is not null")
+    month = F.trunc(F.to_date(F.timestamp_seconds(F.floor("created_utc").cast("bigint"))), "month")
+    exact = {x.month: x.n for x in r.groupBy(month.alias("month")).agg(F.count_distinct("author.name").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - v) <= 0.05 * v for k, v in exact.items())
+    q = {x.feed: x for x in archive.approx_text_length_quantiles(spark, tables).collect()}
+    rows = spark.read.parquet(os.path.join(tables, "post_archive.parquet")).select(
+        "feed", F.length(strip("text")).alias("l")).where("l > 0").collect()
+    by = {}
+    for x in rows:
+        by.setdefault(x.feed, []).append(x.l)
+    for feed, lengths in by.items():
+        lengths.sort()
+        n = len(lengths)
+        assert q[feed].n == n
+        for frac, value in ((0.5, q[feed].p50), (0.9, q[feed].p90), (0.99, q[feed].p99)):
+            lo = lengths.index(value) + 1
+            hi = n - lengths[::-1].index(value)
+            assert lo - 0.01 * n - 1 <= frac * n <= hi + 0.01 * n + 1

@@ -288,3 +288,19 @@ SELECT feed, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS rows,
        count(DISTINCT platform_id) FILTER (WHERE platform_id <> '') AS ids
 FROM p WHERE ts IS NOT NULL GROUP BY feed, hour(ts)
 """
+
+COMMENT_DIGEST_SQL = """
+SELECT batch_id, seq, created_at, author, text, metrics['likes'] AS likes, metrics['replies'] AS replies,
+  array_to_string(list_transform(comments, lambda c: '[@' || coalesce(c.author, 'None') || ': '
+    || coalesce(c.text, 'None') || ' (Likes: ' || coalesce(CAST(c.likes AS VARCHAR), 'None') || ')]'), ' | ') AS comments
+FROM post_archive WHERE feed = 'bluesky'
+"""
+
+FLATTEN_COMMENTS_SQL = """
+SELECT coalesce(platform_id, '') AS post_id, coalesce(created_at, '') AS post_date, coalesce(text, '') AS post_text,
+       coalesce(c.comment_id, '') AS comment_id, coalesce(c.text, '') AS comment_text
+FROM (SELECT platform_id, created_at, text,
+             unnest(CASE WHEN len(comments) = 0 THEN [NULL] ELSE comments END) AS c
+      FROM post_archive WHERE feed = 'facebook')
+"""
+

@@ -304,3 +304,16 @@ FROM (SELECT platform_id, created_at, text,
       FROM post_archive WHERE feed = 'facebook')
 """
 
+TOP_ENGAGED_POSTS_SQL = """
+WITH l AS (
+  SELECT feed, platform_id, metrics, comments,
+         row_number() OVER (PARTITION BY feed, platform_id ORDER BY batch_id DESC, seq DESC) AS rn
+  FROM post_archive WHERE platform_id <> ''),
+e AS (SELECT feed, platform_id,
+             CAST(coalesce(list_sum(map_values(metrics)), 0) + len(comments) AS BIGINT) AS engagement
+      FROM l WHERE rn = 1)
+SELECT feed, rank, platform_id, engagement FROM (
+  SELECT feed, row_number() OVER (PARTITION BY feed ORDER BY engagement DESC, platform_id) AS rank,
+         platform_id, engagement FROM e) WHERE rank <= 10
+"""
+

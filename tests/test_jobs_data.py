@@ -26,6 +26,7 @@ REFERENCE = {
     "daily_volume_by_source": (archive.daily_volume_by_source, archive.DAILY_VOLUME_SQL),
     "posting_hours": (archive.posting_hours, archive.POSTING_HOURS_SQL),
     "comment_digest": (archive.comment_digest, archive.COMMENT_DIGEST_SQL),
+    "top_engaged_posts": (archive.top_engaged_posts, archive.TOP_ENGAGED_POSTS_SQL),
     "flatten_comments": (archive.flatten_comments, archive.FLATTEN_COMMENTS_SQL),
     "filter_recent": (archive.filter_recent, archive.FILTER_RECENT_SQL),
     "filter_topic": (archive.filter_topic, archive.FILTER_TOPIC_SQL),

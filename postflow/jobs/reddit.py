@@ -268,3 +268,18 @@ SELECT row_number() OVER (ORDER BY comments DESC, author) AS rank, author, comme
   FROM reddit_replies WHERE author.name IS NOT NULL GROUP BY 1)
 ORDER BY comments DESC, author LIMIT 20
 """
+
+REPLY_TREE_DEPTH_SQL = """
+WITH RECURSIVE n AS (
+  SELECT comment_id, parent_id, post_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY batch_id, seq) AS rn FROM reddit_replies)
+  WHERE rn = 1),
+d(comment_id, depth) AS (
+  SELECT comment_id, 1 FROM n WHERE parent_id = post_id
+  UNION ALL
+  SELECT c.comment_id, d.depth + 1 FROM n c JOIN d ON c.parent_id = d.comment_id
+    JOIN n p ON p.comment_id = d.comment_id AND p.post_id = c.post_id AND c.parent_id <> c.post_id)
+SELECT n.comment_id, n.post_id, CAST(d.depth AS INTEGER) AS depth, d.depth IS NULL AS orphan
+FROM n LEFT JOIN d ON n.comment_id = d.comment_id
+"""
+

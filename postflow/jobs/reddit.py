@@ -283,3 +283,22 @@ SELECT n.comment_id, n.post_id, CAST(d.depth AS INTEGER) AS depth, d.depth IS NU
 FROM n LEFT JOIN d ON n.comment_id = d.comment_id
 """
 
+THREAD_SHAPE_SQL = """
+WITH RECURSIVE n AS (
+  SELECT comment_id, parent_id, post_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY batch_id, seq) AS rn FROM reddit_replies)
+  WHERE rn = 1),
+d(comment_id, depth, top) AS (
+  SELECT comment_id, 1, comment_id FROM n WHERE parent_id = post_id
+  UNION ALL
+  SELECT c.comment_id, d.depth + 1, d.top FROM n c JOIN d ON c.parent_id = d.comment_id
+    JOIN n p ON p.comment_id = d.comment_id AND p.post_id = c.post_id AND c.parent_id <> c.post_id),
+x AS (SELECT n.comment_id, n.post_id, d.depth, d.top FROM n LEFT JOIN d ON n.comment_id = d.comment_id),
+br AS (SELECT post_id, max(c) AS lb FROM (
+         SELECT post_id, top, count(*) AS c FROM x WHERE top IS NOT NULL GROUP BY post_id, top) GROUP BY post_id)
+SELECT x.post_id, count(*) AS comments, count(*) FILTER (WHERE depth = 1) AS top_level,
+       count(*) FILTER (WHERE depth IS NULL) AS orphans, CAST(max(depth) AS INTEGER) AS max_depth,
+       coalesce(max(br.lb), 0) AS largest_branch
+FROM x LEFT JOIN br ON x.post_id = br.post_id GROUP BY x.post_id
+"""
+

@@ -48,6 +48,7 @@ REFERENCE = {
     "late_arrivals": (reddit.late_arrivals, reddit.LATE_ARRIVALS_SQL),
     "top_commenters": (reddit.top_commenters, reddit.TOP_COMMENTERS_SQL),
     "reply_tree_depth": (reddit.reply_tree_depth, reddit.REPLY_TREE_DEPTH_SQL),
+    "thread_shape": (reddit.thread_shape, reddit.THREAD_SHAPE_SQL),
     "select_municipality": (gazetteer.select_municipality, gazetteer.SELECT_MUNICIPALITY_SQL),
     "postal_keys": (gazetteer.postal_keys, gazetteer.POSTAL_KEYS_SQL),
     "attach_areas": (gazetteer.attach_areas, gazetteer.ATTACH_AREAS_SQL),

@@ -292,3 +292,11 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
         .join(found, "node", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
     )
+
+
+def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each group of near copies, the one with the least
+    ``doc_id``; all columns stay. Documents without words are nobody's copies and stay."""
+    groups = near_copies(documents, width, percent)
+    extra = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
+    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)

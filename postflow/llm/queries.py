@@ -1,19 +1,92 @@
 """Runnable jobs ``(spark, tables_dir) -> DataFrame`` that apply each operator to its whole
-table and return one digest row per document, page, vector or chat turn."""
+table and return one digest row per document, page, vector or chat turn.
+
+Vocabulary files are read from the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postflow.llm import jaccard, quality
+from postflow.llm import boilerplate, byte_codec, chat, jaccard, nearest, packing, personal_data, quality, token_count, url_rules
+from postflow.llm.batches import stored
 from postflow.session import read_table
 
+#: Tokens that the context of the smallest model holds.
+TOKEN_LIMIT = 512
+
+#: Hosts and paths whose pages are wanted or not.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def vocabulary(name: str) -> bytes:
+    """The content of a vocabulary file; tasks get it from here and open no file."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the smallest context."""
+    counts = token_count.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json").decode())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that their source repeats."""
+    return boilerplate.drop_boilerplate(read_table(spark, tables_dir, "documents"), "source")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages the URL rules allow, with the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return nearest.nearest(read_table(spark, tables_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.tokenized_pieces(read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json").decode())
+    return packing.pack(stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "packing"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts, a digest of the basic spans, and all spans."""
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("base_spans", F.sha2("base_spans", 256)).withColumnRenamed("base_spans", "base_sha256")
+
+
+def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversations with legal roles, rendered turn by turn."""
+    return chat.format_chats(read_table(spark, tables_dir, "conversations"))
+
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies each document belongs to."""
     return jaccard.near_copies(read_table(spark, tables_dir, "documents"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, and digests of its ids and of the bytes they decode to."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    encoded = byte_codec.encode(read_table(spark, tables_dir, "documents"), ranks)
+    return byte_codec.decode(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality.judge(read_table(spark, tables_dir, "documents")).selectExpr(

@@ -50,7 +50,9 @@ def vget(v: Column | str, path: str, typ: str = "string") -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed payload), ``items`` (its item array) and
-    ``page_reason`` (why the page is unusable, null when usable)."""
+    ``page_reason`` (why the page is unusable, null when usable). Of a key that an object
+    repeats, the last value counts, as in most JSON readers."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.expr("try_parse_json(payload)")
     return (
         pages.withColumn("doc", doc)

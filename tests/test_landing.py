@@ -39,3 +39,10 @@ def test_facebook_posts_and_quoted_counters(spark):
     v = platforms.normalize_youtube_videos(pages).first()
     assert (v.views, v.likes, v.comments_count) == (71, 3, 0)
     assert v.video_url == "https://www.youtube.com/watch?v=v1"
+
+
+def test_a_repeated_key_does_not_reject_the_page(spark):
+    page = (1, "facebook", "posts", "a", 1, 200, '{"data": [{"id": "1", "message": "a", "message": "b"}]}')
+    pages = spark.createDataFrame([page], SCHEMA)
+    assert landing.quarantine(pages).count() == 0
+    assert [r.text for r in platforms.normalize_facebook(pages).collect()] == ["b"]

@@ -8,6 +8,8 @@ and between similar representatives are expanded back to the member rows at the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +26,20 @@ def shingles(toks: Column, n: int = 3) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(toks, i, n), " ")))
 
 
-def near_duplicates(rows: DataFrame, threshold: float = 0.8, bands: int = 10, rows_per_band: int = 5,
-                    min_tokens: int = 8) -> DataFrame:
-    """Pairs ``(a, b)`` of rows (ids ``batch_id, seq``, ``a < b``) whose shingle-set Jaccard
-    similarity is at least ``threshold``, with that exact similarity.
+def shingle_sets(rows: DataFrame, keys: Sequence[str], min_tokens: int = 8) -> DataFrame:
+    """``keys`` with the shingle set ``sh`` of each text that has at least ``min_tokens``
+    words, and ``set_key``, a digest that equal sets share. Checkpointed, since the steps
+    below read it several times."""
+    docs = rows.select(*keys, tokens(F.col("text")).alias("_t")).where(F.size("_t") >= min_tokens)
+    docs = docs.select(*keys, shingles(F.col("_t")).alias("sh"))
+    return docs.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256)).checkpoint()
+
+
+def similar_sets(docs: DataFrame, threshold: float = 0.8, bands: int = 10, rows_per_band: int = 5) -> DataFrame:
+    """Pairs ``(ka, kb, jaccard)`` of different sets that are similar enough.
 
     With 10 bands of 5 hashes a pair at Jaccard 0.8 shares a band with probability 0.98.
     """
-    docs = rows.select("batch_id", "seq", tokens(F.col("text")).alias("_t")).where(F.size("_t") >= min_tokens)
-    docs = docs.select("batch_id", "seq", shingles(F.col("_t")).alias("sh"))
-    docs = docs.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256))
-    # Four branches below read the shingle sets; store them once (in the shared
-    # checkpoint folder) instead of re-tokenising every text per branch.
-    docs = docs.checkpoint()
-    members = docs.select("set_key", "batch_id", "seq")
     reps = docs.groupBy("set_key").agg(F.first("sh").alias("sh"))
     k = bands * rows_per_band
     # One row per (set, shingle); the k MinHash values are plain min() aggregates over
@@ -63,9 +65,17 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.8, bands: int = 10, ro
     sb = reps.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
     jac = inter / (F.size("sa") + F.size("sb") - inter)
-    similar = cand.join(sa, "ka").join(sb, "kb").select("ka", "kb", jac.cast("double").alias("jaccard")).where(
+    return cand.join(sa, "ka").join(sb, "kb").select("ka", "kb", jac.cast("double").alias("jaccard")).where(
         F.col("jaccard") >= threshold
     )
+
+
+def near_duplicates(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs ``(a, b)`` of rows (ids ``batch_id, seq``, ``a < b``) whose shingle-set Jaccard
+    similarity is at least ``threshold``, with that exact similarity."""
+    docs = shingle_sets(rows, ["batch_id", "seq"])
+    members = docs.select("set_key", "batch_id", "seq")
+    similar = similar_sets(docs, threshold)
     ma = members.select(F.col("set_key").alias("ka"), F.struct("batch_id", "seq").alias("x"))
     mb = members.select(F.col("set_key").alias("kb"), F.struct("batch_id", "seq").alias("y"))
     across = similar.join(ma, "ka").join(mb, "kb").select("x", "y", "jaccard")
@@ -78,3 +88,13 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.8, bands: int = 10, ro
         lo["batch_id"].alias("a_batch_id"), lo["seq"].alias("a_seq"), hi["batch_id"].alias("b_batch_id"),
         hi["seq"].alias("b_seq"), "jaccard",
     ).where((F.col("a_batch_id") != F.col("b_batch_id")) | (F.col("a_seq") != F.col("b_seq"))).distinct()
+
+
+def near_copy_links(docs: DataFrame, key: str, threshold: float = 0.8) -> DataFrame:
+    """Links ``(a, b)`` that connect all near copies among ``docs`` (from
+    :func:`shingle_sets`): each row with the least ``key`` of its equal sets, and these with
+    each other where their sets are similar. Grows with the rows, not with their pairs."""
+    first = docs.groupBy("set_key").agg(F.min(key).alias("first"))
+    equal = docs.join(first, "set_key").select(F.col("first").alias("a"), F.col(key).alias("b"))
+    a, b = (first.select(F.col("set_key").alias(k), F.col("first").alias(v)) for k, v in (("ka", "a"), ("kb", "b")))
+    return equal.union(similar_sets(docs, threshold).join(a, "ka").join(b, "kb").select("a", "b"))

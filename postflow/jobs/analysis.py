@@ -3,6 +3,7 @@ runner of the enabled ingests."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from postflow.jobs import news as news_jobs
 from postflow.jobs import reddit as reddit_jobs
 from postflow.jobs import social as social_jobs
 from postflow.jobs.gazetteer import gazetteer_rows
-from postflow.operators import mentions, news, platforms, reddit, similarity
+from postflow.operators import graph, mentions, news, platforms, reddit, similarity
 from postflow.operators.core import first_by, nonempty
 from postflow.session import read_table, use_utc
 from postflow.sources import rss
 
+log = logging.getLogger(__name__)
+
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -131,34 +134,95 @@ def _domain(url):
 
 def linked_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and linked web domain: the distinct posts that link to it and the number
-    of links, from Reddit link posts (their url) and URLs inside stored post text. Shows
-    which outside sites (news publishers, photo hosts) the collected conversation points to."""
+    of different links in them, from Reddit link posts (their url) and URLs inside stored
+    post text. A post seen in several runs counts its link once. Shows which outside sites
+    (news publishers, photo hosts) the collected conversation points to."""
     use_utc(spark)
     listing = read_table(spark, tables_dir, "reddit_listing").select(
-        F.lit("reddit").alias("source"), F.col("id").alias("post"), _domain(F.col("url")).alias("domain"))
+        F.lit("reddit").alias("source"), F.col("id").alias("post"), F.col("url").alias("u"))
     a = _archive(spark, tables_dir).where(nonempty("platform_id"))
     in_text = a.select(
         F.coalesce(F.col("source"), F.col("feed")).alias("source"), F.col("platform_id").alias("post"),
         F.explode_outer(F.regexp_extract_all("text", F.lit(URL), 0)).alias("u"),
-    ).where(F.col("u").isNotNull()).select("source", "post", _domain(F.col("u")).alias("domain"))
-    links = listing.unionByName(in_text).where(F.col("domain") != "")
+    ).where(F.col("u").isNotNull())
+    links = listing.unionByName(in_text).distinct().withColumn("domain", _domain(F.col("u"))).where(F.col("domain") != "")
     return links.groupBy("source", "domain").agg(
         F.count_distinct("post").cast("bigint").alias("posts"), F.count(F.lit(1)).cast("bigint").alias("links"))
 
 
 LINKED_DOMAINS_SQL = """
 WITH l AS (
-  SELECT 'reddit' AS source, id AS post, lower(regexp_extract(url, '^https?://([^/:?#]+)', 1)) AS domain
-  FROM reddit_listing
-  UNION ALL
-  SELECT coalesce(source, feed) AS source, platform_id AS post,
-         lower(regexp_extract(u, '^https?://([^/:?#]+)', 1)) AS domain
-  FROM (SELECT source, feed, platform_id, unnest(regexp_extract_all(text, 'https?://[^\\s"<>]+')) AS u
-        FROM post_archive WHERE platform_id <> ''))
-SELECT source, domain, count(DISTINCT post) AS posts, count(*) AS links FROM l WHERE domain <> '' GROUP BY source, domain
+  SELECT 'reddit' AS source, id AS post, url AS u FROM reddit_listing
+  UNION
+  SELECT coalesce(source, feed), platform_id, unnest(regexp_extract_all(text, 'https?://[^\\s"<>]+'))
+  FROM post_archive WHERE platform_id <> ''),
+d AS (SELECT *, lower(regexp_extract(u, '^https?://([^/:?#]+)', 1)) AS domain FROM l)
+SELECT source, domain, count(DISTINCT post) AS posts, count(*) AS links FROM d WHERE domain <> '' GROUP BY source, domain
 """
 
 
+# Cross-platform archive ------------------------------------------------------------------
+
+def _canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables_dir, "canonical_archive")
+
+
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of near copies of each cross-platform post with at least 8 words: posts
+    connected by near copies, named by their least ``post_no``, with the cluster's size."""
+    posts = _canonical(spark, tables_dir)
+    docs = similarity.shingle_sets(posts.select("post_no", "text"), ["post_no"])
+    found = graph.components(similarity.near_copy_links(docs, "post_no"))
+    named = docs.select("post_no").join(found, F.col("post_no") == F.col("node"), "left").select(
+        "post_no", F.coalesce("component", "post_no").alias("cluster"))
+    named = named.join(posts.select("post_no", "source"), "post_no")
+    sizes = named.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return named.join(sizes, "cluster").select("post_no", "source", "cluster", "size")
+
+
+def _links(posts: DataFrame) -> DataFrame:
+    """``(post_no, link)``: each post's own URL and the URLs in its text, without fragment and
+    closing punctuation."""
+    found = F.concat(F.array("url"), F.coalesce(F.regexp_extract_all("text", F.lit(r"(?U)https?://[^\s\"<>]*"), 0), F.array()))
+    links = posts.select("post_no", F.explode_outer(found).alias("link")).where(F.col("link").isNotNull())
+    bare = F.regexp_replace(F.regexp_replace("link", r"(?s)#.*", ""), r"[.,!?)/]+\z", "")
+    return links.select("post_no", bare.alias("link")).where(F.col("link") != "").distinct()
+
+
+def cross_platform_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories that two platforms or more picked up: posts connected by shared links or near
+    copies, with a mark at each platform's first post."""
+    posts = _canonical(spark, tables_dir)
+    links = _links(posts)
+    # Posts of one link are tied to its first post, so a link that many posts share costs one
+    # tie a post.
+    first = links.groupBy("link").agg(F.min("post_no").alias("a"))
+    shared = links.join(first, "link").select("a", F.col("post_no").alias("b"))
+    docs = similarity.shingle_sets(posts.select("post_no", "text"), ["post_no"])
+    found = graph.components(shared.union(similarity.near_copy_links(docs, "post_no")))
+    told = posts.select("post_no", "batch_id", "source").join(found, F.col("post_no") == F.col("node"), "left").select(
+        "post_no", "batch_id", "source", F.coalesce("component", "post_no").alias("story"))
+    firsts = told.groupBy("story", "source").agg(F.min(F.struct("batch_id", "post_no")).alias("first"))
+    wide = firsts.groupBy("story").agg(F.count(F.lit(1)).alias("sources")).where(F.col("sources") > 1).select("story")
+    return told.join(firsts.join(wide, "story", "left_semi"), ["story", "source"]).select(
+        "post_no", "source", "story", (F.col("post_no") == F.col("first.post_no")).alias("first_of_source"))
+
+
+def parish_mentions_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that name a street of each parish, per platform and week (its Monday), and their
+    share of the platform's posts of that week that name any street."""
+    posts = _canonical(spark, tables_dir)
+    named = mentions.mentions(posts.select("post_no", "text"), _streets(spark, tables_dir), ["post_no"])
+    week = F.trunc(F.to_date(parse_timestamp("created_at")), "week").alias("week")
+    named = named.select("post_no", "area").distinct().join(posts.select("post_no", "source", week), "post_no").checkpoint()
+    total = named.groupBy("source", "week").agg(F.count_distinct("post_no").alias("all_posts"))
+    counts = named.groupBy("area", "source", "week").agg(F.count(F.lit(1)).alias("posts"))
+    same = (counts["source"] == total["source"]) & counts["week"].eqNullSafe(total["week"])
+    return counts.join(total, same).select(
+        "area", counts["source"], counts["week"], "posts", (F.col("posts") / F.col("all_posts")).alias("share"))
+
+
 INGESTS = {
     "bluesky": social_jobs.ingest_bluesky,
     "news": news_jobs.ingest_news,
@@ -192,5 +256,6 @@ def run_source_ingests(spark: SparkSession, tables_dir: str, sources: Sequence[s
             new = out.join(before, same, "left_anti")
             report.append((source, "ok", new.count(), out.count()))
         except Exception:
+            log.exception("the %s ingest failed", source)
             report.append((source, "failed", None, None))
     return spark.createDataFrame(report, "source string, status string, new_records bigint, total_records bigint")

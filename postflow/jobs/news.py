@@ -86,9 +86,11 @@ def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = SnapshotStore(spark, run + "/archive").commit(merged, version=1)
     flat = stored.select("source", "platform_id", "title", "author", "text", "url", "created_at", "batch_id", "seq")
     write_csv_snapshot(flat, run + "/archive_csv", flat.columns)
-    stored.groupBy("source").agg(
+    known = archive.select("platform_id").distinct().withColumn("known", F.lit(True))
+    counted = stored.select("source", "platform_id").join(known, "platform_id", "left")
+    counted.groupBy("source").agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.count_if(F.col("batch_id") >= F.lit(feeds.agg(F.min("batch_id")).scalar())).alias("new_records"),
+        F.count_if(F.col("known").isNull() & F.col("platform_id").isNotNull()).alias("new_records"),
     ).write.mode("errorifexists").parquet(run + "/counts")
     order = [F.col("created_ts").desc_nulls_last(), F.col("platform_id").asc_nulls_last()]
     return with_position(stored, order)
@@ -96,6 +98,22 @@ def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_news(spark: SparkSession, tables_dir: str, start: str = "2025-01-01", as_of: str | None = None) -> DataFrame:
     """Feed items labelled with their calendar-month backfill period."""
+    use_utc(spark)
     feeds = read_table(spark, tables_dir, "rss_feeds")
     end = F.lit(dt.date.fromisoformat(as_of)) if as_of else feeds.agg(F.max(F.to_date("fetched_at"))).scalar()
     return news.month_periods(_items(spark, tables_dir), dt.date.fromisoformat(start), end)
+
+
+def article_fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed links without a usable page yet: never fetched, or fetched in vain, with the
+    number of attempts, the latest status, and the feeds that hold the link."""
+    links = _items(spark, tables_dir).where(~is_blank("link")).groupBy("link").agg(
+        F.count_distinct("feed_id").alias("feeds"), F.min("batch_id").alias("first_batch"))
+    usable = F.coalesce((F.col("http_status") == 200) & ~is_blank("html"), F.lit(False))
+    fetched = _pages(spark, tables_dir).groupBy("link").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(usable).alias("done"),
+        F.max(F.struct("fetched_at", "http_status")).alias("latest"))
+    return links.join(fetched, "link", "left").where(~F.coalesce("done", F.lit(False))).select(
+        "link", F.when(F.col("attempts").isNull(), "not_fetched").otherwise("failed").alias("reason"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"), F.col("latest.http_status").alias("last_status"),
+        "feeds", "first_batch")

@@ -171,6 +171,11 @@ def _store(spark: SparkSession, job: str) -> tuple[str, SnapshotStore]:
     return run, SnapshotStore(spark, run + "/snapshot")
 
 
+def _quarantine(pages: DataFrame, platform: str, run: str) -> None:
+    """Write what one platform landed but can't be used, with reasons."""
+    landing.quarantine(pages.where(F.col("platform") == platform)).write.mode("errorifexists").parquet(run + "/quarantine")
+
+
 def _snapshot_if_any(store: SnapshotStore, df: DataFrame, version: int) -> DataFrame:
     """Write ``df`` as a new version unless it is empty; an empty run keeps the previous
     snapshot."""
@@ -184,7 +189,7 @@ def ingest_bluesky(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_bluesky")
     posts = pipelines.bluesky_archive(pages)
-    landing.quarantine(pages.where(F.col("platform") == "bluesky")).write.mode("errorifexists").parquet(run + "/quarantine")
+    _quarantine(pages, "bluesky", run)
     out = _snapshot_if_any(store, posts, 1)
     seen = _archive(spark, tables_dir, "bluesky").select("platform_id")
     new = out.join(seen, "platform_id", "left_anti")
@@ -200,6 +205,7 @@ def ingest_youtube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video and comment logs plus one assembled post per video (earliest row wins)."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_youtube")
+    _quarantine(pages, "youtube", run)
     first_videos, comments, posts = pipelines.youtube_tables(pages)
     stored = _archive(spark, tables_dir, "youtube").select(F.col("platform_id").alias("video_id"))
     append_csv(first_videos.join(stored, "video_id", "left_anti"), run + "/video_log", VIDEO_LOG_COLUMNS)
@@ -211,6 +217,7 @@ def ingest_facebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facebook posts snapshot with embedded comments, and its flat CSV export."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_facebook")
+    _quarantine(pages, "facebook", run)
     posts = pipelines.snapshot_posts(pages, "facebook")
     out = _snapshot_if_any(store, posts, 1)
     flat = nested.flatten_comments(out)
@@ -222,7 +229,7 @@ def ingest_instagram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instagram media snapshot with the separately landed comments nested."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_instagram")
-    landing.quarantine(pages.where(F.col("platform") == "instagram")).write.mode("errorifexists").parquet(run + "/quarantine")
+    _quarantine(pages, "instagram", run)
     posts = pipelines.snapshot_posts(pages, "instagram")
     return _snapshot_if_any(store, posts, 1)
 
@@ -231,7 +238,7 @@ def ingest_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threads posts snapshot with four counters and the landed replies nested."""
     pages = _pages(spark, tables_dir)
     run, store = _store(spark, "ingest_threads")
-    landing.quarantine(pages.where(F.col("platform") == "threads")).write.mode("errorifexists").parquet(run + "/quarantine")
+    _quarantine(pages, "threads", run)
     posts = pipelines.snapshot_posts(pages, "threads")
     return _snapshot_if_any(store, posts, 1)
 

@@ -238,15 +238,18 @@ ENABLED = ("bluesky", "news", "reddit", "youtube")
 INGEST_KEYS = {"reddit": ("title", "author", "url")}
 
 
-def run_source_ingests(spark: SparkSession, tables_dir: str, sources: Sequence[str] = ENABLED) -> DataFrame:
+def run_source_ingests(
+    spark: SparkSession, tables_dir: str, sources: Sequence[str] = ENABLED, state_dir: str | None = None
+) -> DataFrame:
     """Run the enabled ingests one after another; a failing source is reported and the
     others still run. Counts are new keys (absent from that source's stored archive
-    before the run) and the rows of the archive the ingest wrote."""
+    before the run) and the rows of the archive the ingest wrote. With a ``state_dir`` every
+    ingest continues from the run before."""
     archive = _archive(spark, tables_dir)
     report = []
     for source in sources:
         try:
-            out = INGESTS[source](spark, tables_dir)
+            out = INGESTS[source](spark, tables_dir, state_dir)
             keys = INGEST_KEYS.get(source, ("platform_id",))
             before = archive.where(F.col("feed") == source).select(*[F.col(k).alias("_" + k) for k in keys]).distinct()
             same = None

@@ -11,10 +11,11 @@ from postflow.operators.core import with_position
 from postflow.plans import pipelines
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import read_csv_snapshot, read_first_available, write_csv_snapshot
-from postflow.sources.snapshots import SnapshotStore
+from postflow.sources.snapshots import IngestState, SnapshotStore
 from postflow.sql_text import fold_sql, strip_sql
 
 MUNICIPALITY = "Serravale"
+GAZ_SCHEMA = "street string, area string"
 CSV_HEADER = ("Nome da rua", "Freguesia")
 
 
@@ -106,13 +107,17 @@ def map_area_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return osm_pairs(spark, tables_dir)
 
 
-def enrich_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gazetteer enriched with OSM names; written as the next base, with growth."""
-    before = gz.blank_area_as_null(gazetteer_rows(spark, tables_dir)).checkpoint()
-    after = gz.enrich(before, osm_pairs(spark, tables_dir)).checkpoint()
-    run = new_run_dir(spark, "enrich_gazetteer")
-    write_csv_snapshot(after.select("street", "area"), run + "/gazetteer_csv", CSV_HEADER, sep=";", bom=True)
-    gz.area_growth(before, after).write.mode("errorifexists").parquet(run + "/area_growth")
+def enrich_gazetteer(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The gazetteer enriched with OSM names; written as the next base, with growth. With a
+    ``state_dir`` the enriched gazetteer of the run before is this run's base."""
+    state = IngestState(spark, "enrich_gazetteer", state_dir)
+    if state.archive.latest_version():
+        before = state.archive.read(GAZ_SCHEMA)
+    else:
+        before = gz.blank_area_as_null(gazetteer_rows(spark, tables_dir)).checkpoint()
+    after = state.archive.commit_next(gz.enrich(before, osm_pairs(spark, tables_dir)).select("street", "area"))
+    write_csv_snapshot(after, state.run + "/gazetteer_csv", CSV_HEADER, sep=";", bom=True)
+    gz.area_growth(before, after).write.mode("errorifexists").parquet(state.run + "/area_growth")
     return _ordered(after)
 
 
@@ -122,9 +127,6 @@ def area_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gz.area_growth(before, gz.enrich(before, osm_pairs(spark, tables_dir)))
 
 
-GAZ_SCHEMA = "street string, area string"
-
-
 def accumulate_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich run by run: each run of OSM pages (by batch_id, ascending) is merged into the
     latest stored result, which becomes the next base; the seed is the built gazetteer."""

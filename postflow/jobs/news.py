@@ -16,7 +16,7 @@ from postflow.plans import pipelines
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources import rss
 from postflow.sources.files import write_csv_snapshot
-from postflow.sources.snapshots import SnapshotStore
+from postflow.sources.snapshots import IngestState
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,19 +71,25 @@ def normalize_news(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "created_at")
 
 
-def ingest_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_news(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The deduplicated news archive after this run's feeds, newest first, stored as a
     new snapshot with a flat CSV copy; malformed feeds and items without link are
-    quarantined."""
+    quarantined. With a ``state_dir`` the archive of the run before takes the place of the
+    stored one."""
     feeds = read_table(spark, tables_dir, "rss_feeds")
     items = _items(spark, tables_dir)
-    run = new_run_dir(spark, "ingest_news")
+    state = IngestState(spark, "ingest_news", state_dir)
+    run = state.run
     bad_items = items.where(is_blank("link")).select("feed_id", "batch_id", F.lit("no_link").alias("reason"), "item_no")
     rss.malformed_feeds(feeds).withColumn("item_no", F.lit(None).cast("int")).unionByName(bad_items).write.mode(
         "errorifexists").parquet(run + "/quarantine")
     archive = read_table(spark, tables_dir, "post_archive").where(F.col("feed") == "news")
-    merged = pipelines.news_archive(feeds, _pages(spark, tables_dir), archive)
-    stored = SnapshotStore(spark, run + "/archive").commit(merged, version=1)
+    pages = _pages(spark, tables_dir)
+    merged = pipelines.news_archive(feeds, pages, archive)
+    if state.archive.latest_version():
+        archive = state.archive.read(merged.schema)
+        merged = pipelines.news_archive(feeds, pages, archive)
+    stored = state.archive.commit_next(merged)
     flat = stored.select("source", "platform_id", "title", "author", "text", "url", "created_at", "batch_id", "seq")
     write_csv_snapshot(flat, run + "/archive_csv", flat.columns)
     known = archive.select("platform_id").distinct().withColumn("known", F.lit(True))

@@ -14,7 +14,7 @@ from postflow.schemas import INGEST_COLUMNS
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import append_csv, read_csv_log
 from postflow.sql_text import WHITE_SPACE
-from postflow.sources.snapshots import SnapshotStore
+from postflow.sources.snapshots import IngestState, SnapshotStore
 
 SOURCE = "reddit"
 
@@ -146,26 +146,30 @@ def csv_log_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_log(spark, path, CSV_LOG_SCHEMA)
 
 
-def ingest_reddit(spark: SparkSession, tables_dir: str) -> DataFrame:
+MARKS_SCHEMA = "source string, high_water double"
+
+
+def ingest_reddit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """New posts after the stored mark appended to the raw log, the clean view written,
-    then the advanced mark stored (data first, so a crash never skips posts)."""
+    then the advanced mark stored (data first, so a crash never skips posts). With a
+    ``state_dir`` the log and the mark of the run before are continued."""
     listing = _listing(spark, tables_dir)
-    run = new_run_dir(spark, "ingest_reddit")
-    stored = _stored_mark(spark, tables_dir)
-    m = F.lit(stored).cast("double")
+    state = IngestState(spark, "ingest_reddit", state_dir)
+    mark_store = SnapshotStore(spark, state.kept + "/sync_marks")
+    marks = read_table(spark, tables_dir, "sync_marks").select("source", "high_water")
+    if mark_store.latest_version():
+        marks = mark_store.read(MARKS_SCHEMA)
+    m = F.lit(marks.where(F.col("source") == SOURCE).agg(F.max("high_water")).scalar()).cast("double")
     bad = reddit.after_mark(listing, m).where(F.col("id").isNull() | F.col("created_utc").isNull())
-    bad.write.mode("errorifexists").parquet(run + "/quarantine")
-    pipelines.reddit_posts(listing, _replies(spark, tables_dir), m).write.mode("append").parquet(run + "/raw_log")
-    view = pipelines.reddit_clean_view(spark.read.parquet(run + "/raw_log"))
+    bad.write.mode("errorifexists").parquet(state.run + "/quarantine")
+    raw_log = state.kept + "/raw_log"
+    pipelines.reddit_posts(listing, _replies(spark, tables_dir), m).write.mode("append").parquet(raw_log)
+    view = pipelines.reddit_clean_view(spark.read.parquet(raw_log))
     seen_max = listing.agg(F.max("created_utc")).scalar()
     new_mark = F.greatest(m, F.lit(seen_max).cast("double"))
-    store = SnapshotStore(spark, run + "/clean_view")
-    out = store.commit(view.select(*INGEST_COLUMNS).withColumn("new_mark", new_mark), version=1)
-    marks = read_table(spark, tables_dir, "sync_marks").select("source", "high_water")
-    marks = marks.where(F.col("source") != SOURCE).unionByName(
-        spark.range(1).select(F.lit(SOURCE).alias("source"), new_mark.alias("high_water"))
-    )
-    marks.write.mode("errorifexists").parquet(run + "/sync_marks")
+    out = state.archive.commit_next(view.select(*INGEST_COLUMNS).withColumn("new_mark", new_mark))
+    moved = spark.range(1).select(F.lit(SOURCE).alias("source"), new_mark.alias("high_water"))
+    mark_store.commit_next(marks.where(F.col("source") != SOURCE).unionByName(moved))
     return out
 
 

@@ -10,10 +10,10 @@ from postflow.operators import merge, nested, platforms
 from postflow.operators.core import first_by, nonempty
 from postflow.plans import pipelines
 from postflow.schemas import COMMENT_LOG_COLUMNS, VIDEO_LOG_COLUMNS
-from postflow.session import new_run_dir, read_table, use_utc
+from postflow.session import read_table, stored, use_utc
 from postflow.sources import landing
 from postflow.sources.files import append_csv, write_csv_snapshot
-from postflow.sources.snapshots import SnapshotStore
+from postflow.sources.snapshots import IngestState
 from postflow.sql_text import strip_sql
 
 
@@ -166,81 +166,79 @@ def admit_up_to(spark: SparkSession, tables_dir: str, cap: int = 800) -> DataFra
 
 # Ingests ----------------------------------------------------------------------------
 
-def _store(spark: SparkSession, job: str) -> tuple[str, SnapshotStore]:
-    run = new_run_dir(spark, job)
-    return run, SnapshotStore(spark, run + "/snapshot")
-
-
 def _quarantine(pages: DataFrame, platform: str, run: str) -> None:
     """Write what one platform landed but can't be used, with reasons."""
     landing.quarantine(pages.where(F.col("platform") == platform)).write.mode("errorifexists").parquet(run + "/quarantine")
 
 
-def _snapshot_if_any(store: SnapshotStore, df: DataFrame, version: int) -> DataFrame:
-    """Write ``df`` as a new version unless it is empty; an empty run keeps the previous
-    snapshot."""
-    if df.isEmpty():
-        return store.read(df.schema)
-    return store.commit(df, version)
-
-
-def ingest_bluesky(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bluesky archive snapshot (newest sighting wins) and the digest log of new posts."""
+def ingest_bluesky(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bluesky archive snapshot (newest sighting wins) and the digest log of new posts. With a
+    ``state_dir`` both continue from the run before."""
     pages = _pages(spark, tables_dir)
-    run, store = _store(spark, "ingest_bluesky")
+    state = IngestState(spark, "ingest_bluesky", state_dir)
+    _quarantine(pages, "bluesky", state.run)
     posts = pipelines.bluesky_archive(pages)
-    _quarantine(pages, "bluesky", run)
-    out = _snapshot_if_any(store, posts, 1)
-    seen = _archive(spark, tables_dir, "bluesky").select("platform_id")
+    before = state.archive.read(posts.schema)
+    if state.archive.latest_version():
+        posts = first_by(before.unionByName(posts), ["platform_id"], [-F.col("batch_id"), F.col("seq")])
+    out = state.archive.commit_next(posts)
+    seen = _archive(spark, tables_dir, "bluesky").select("platform_id").union(before.select("platform_id"))
     new = out.join(seen, "platform_id", "left_anti")
     digest = new.select(
         "created_at", "author", "text", F.col("metrics")["likes"].alias("likes"),
         F.col("metrics")["replies"].alias("replies"), nested.render_comments("comments").alias("comments"),
     )
-    append_csv(digest, run + "/digest_log", digest.columns)
+    append_csv(digest, state.kept + "/digest_log", digest.columns)
     return out
 
 
-def ingest_youtube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Video and comment logs plus one assembled post per video (earliest row wins)."""
+def ingest_youtube(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Video and comment logs plus one assembled post per video (earliest row wins). With a
+    ``state_dir`` the archive lasts, and the logs take only videos and comments that they
+    don't hold yet."""
     pages = _pages(spark, tables_dir)
-    run, store = _store(spark, "ingest_youtube")
-    _quarantine(pages, "youtube", run)
+    state = IngestState(spark, "ingest_youtube", state_dir)
+    _quarantine(pages, "youtube", state.run)
     first_videos, comments, posts = pipelines.youtube_tables(pages)
-    stored = _archive(spark, tables_dir, "youtube").select(F.col("platform_id").alias("video_id"))
-    append_csv(first_videos.join(stored, "video_id", "left_anti"), run + "/video_log", VIDEO_LOG_COLUMNS)
-    append_csv(comments, run + "/comment_log", COMMENT_LOG_COLUMNS)
-    return _snapshot_if_any(store, posts, 1)
+    known = _archive(spark, tables_dir, "youtube").select(F.col("platform_id").alias("video_id"))
+    for log, rows, columns, key, seen in (
+        ("video_log", first_videos, VIDEO_LOG_COLUMNS, "video_id", known),
+        ("comment_log", comments, COMMENT_LOG_COLUMNS, "comment_id", None),
+    ):
+        logged = state.logged(log, ", ".join(f"{c} string" for c in columns)).select(key)
+        fresh = rows.join(logged.union(seen) if seen else logged, key, "left_anti")
+        # Stored first: the log can't be appended to while it is read.
+        append_csv(stored(fresh.select(*columns), "ingest_youtube"), f"{state.kept}/{log}", columns)
+    if state.archive.latest_version():
+        posts = first_by(state.archive.read(posts.schema).unionByName(posts), ["platform_id"], [F.col("batch_id"), F.col("seq")])
+    return state.archive.commit_next(posts)
+
+
+def _ingest_snapshot(spark: SparkSession, tables_dir: str, platform: str, state_dir: str | None) -> tuple[DataFrame, IngestState]:
+    """Replace a platform's snapshot by what landed; a run without usable posts keeps the one
+    before."""
+    pages = _pages(spark, tables_dir)
+    state = IngestState(spark, f"ingest_{platform}", state_dir)
+    _quarantine(pages, platform, state.run)
+    return state.archive.commit_next(pipelines.snapshot_posts(pages, platform)), state
 
 
-def ingest_facebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_facebook(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Facebook posts snapshot with embedded comments, and its flat CSV export."""
-    pages = _pages(spark, tables_dir)
-    run, store = _store(spark, "ingest_facebook")
-    _quarantine(pages, "facebook", run)
-    posts = pipelines.snapshot_posts(pages, "facebook")
-    out = _snapshot_if_any(store, posts, 1)
+    out, state = _ingest_snapshot(spark, tables_dir, "facebook", state_dir)
     flat = nested.flatten_comments(out)
-    write_csv_snapshot(flat, run + "/flat_comments", flat.columns, bom=True)
+    write_csv_snapshot(flat, state.run + "/flat_comments", flat.columns, bom=True)
     return out
 
 
-def ingest_instagram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_instagram(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Instagram media snapshot with the separately landed comments nested."""
-    pages = _pages(spark, tables_dir)
-    run, store = _store(spark, "ingest_instagram")
-    _quarantine(pages, "instagram", run)
-    posts = pipelines.snapshot_posts(pages, "instagram")
-    return _snapshot_if_any(store, posts, 1)
+    return _ingest_snapshot(spark, tables_dir, "instagram", state_dir)[0]
 
 
-def ingest_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_threads(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Threads posts snapshot with four counters and the landed replies nested."""
-    pages = _pages(spark, tables_dir)
-    run, store = _store(spark, "ingest_threads")
-    _quarantine(pages, "threads", run)
-    posts = pipelines.snapshot_posts(pages, "threads")
-    return _snapshot_if_any(store, posts, 1)
+    return _ingest_snapshot(spark, tables_dir, "threads", state_dir)[0]
 
 
 # Reference statement (DuckDB, tables as views) stating what landing_retry_duplicates returns.

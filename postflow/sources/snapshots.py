@@ -7,6 +7,7 @@ never read, and a retried attempt simply commits another folder.
 
 * :class:`SnapshotStore` keeps numbered versions of one table (an archive, a clean view);
   a run reads the latest committed version as its base and commits the next one.
+* :class:`IngestState` names the folders of an ingest job and lets its data last between runs.
 * :class:`BatchOutputs` keeps one output per micro-batch of a stream; a replayed
   micro-batch commits a new folder and readers take one committed folder per micro-batch.
 """
@@ -21,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postflow.session import new_run_dir
+from postflow.sources.files import read_csv_log
+
 COMMITS_SCHEMA = "key bigint, path string, committed_ns bigint"
 
 
@@ -34,11 +38,18 @@ class _CommitLog:
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/_commits"
 
-    def _write(self, df: DataFrame, key: int) -> str:
+    def _save(self, df: DataFrame, key: int) -> str:
         path = f"{self.root}/{key}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def _record(self, key: int, path: str) -> None:
         row = [(int(key), path, time.time_ns())]
         self.spark.createDataFrame(row, COMMITS_SCHEMA).write.mode("append").parquet(self.commits)
+
+    def _write(self, df: DataFrame, key: int) -> str:
+        path = self._save(df, key)
+        self._record(key, path)
         return path
 
     def _paths(self) -> dict[int, str]:
@@ -80,6 +91,41 @@ class SnapshotStore(_CommitLog):
         path = self._write(df, version)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def commit_next(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once as the version after the latest and return the stored data. An
+        empty ``df`` is not committed: the latest version stays and is returned."""
+        path = self._save(df, key := (self.latest_version() or 0) + 1)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        if written.isEmpty():
+            return self.read(df.schema)
+        self._record(key, path)
+        return written
+
+
+class IngestState:
+    """Where one ingest job keeps its data.
+
+    ``run`` is a new folder for what belongs to this run alone, such as quarantined records.
+    ``kept`` holds the archive, logs and marks. With a ``state_dir`` these last: each run reads
+    what earlier runs with the same folder stored and adds to it. Without one, ``kept`` is the
+    run's own folder and the run starts from nothing.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, state_dir: str | None = None):
+        self.spark = spark
+        self.run = new_run_dir(spark, job)
+        self.kept = f"{state_dir.rstrip('/')}/{job}" if state_dir else self.run
+        self.archive = SnapshotStore(spark, self.kept + "/snapshot")
+
+    def logged(self, name: str, schema: str) -> DataFrame:
+        """The rows of a CSV log in ``kept``; none before its first run."""
+        try:
+            return read_csv_log(self.spark, f"{self.kept}/{name}", schema)
+        except AnalysisException as e:
+            if _missing(e):
+                return self.spark.createDataFrame([], schema)
+            raise
+
 
 class BatchOutputs(_CommitLog):
     def write(self, df: DataFrame, batch_id: int) -> None:

@@ -118,13 +118,14 @@ def compose_street(parts: tuple[str, ...] = STREET_PARTS) -> Column:
 
 
 def _zfill(c: Column, width: int) -> Column:
-    s = F.coalesce(strip(c), F.lit(""))
+    s = strip(c)
     return F.lpad(s, F.greatest(F.length(s), F.lit(width)), "0")
 
 
 def postal_key(cp4: str | Column = "cp4", cp3: str | Column = "cp3") -> Column:
     """Seven-digit postcode: stripped parts zero-padded to 4 and 3 characters (never
-    truncated) and concatenated; a long when all ASCII digits, else null."""
+    truncated) and concatenated; a long when all ASCII digits, else null. A null part gives
+    null, a blank one counts as zeros."""
     k = F.concat(_zfill(col_(cp4), 4), _zfill(col_(cp3), 3))
     return F.when(k.rlike("^[0-9]+$"), k.try_cast("bigint"))
 

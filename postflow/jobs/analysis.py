@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.dates import format_epoch, parse_timestamp
@@ -125,6 +126,45 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
                       parse_timestamp("created_at").alias("created_ts"), F.col("n_comments").cast("int"))
 
 
+def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long posts wait for their first and their median comment, per platform and month of
+    the post: posts, those with a comment, and the medians of both waits in seconds. Comments
+    without a time or earlier than their post don't count."""
+    use_utc(spark)
+    pages = read_table(spark, tables_dir, "api_pages")
+    newest = platforms.newest_then_arrival()
+
+    def seconds(created: str) -> Column:
+        return parse_timestamp(created).cast("double")
+
+    listing = first_by(read_table(spark, tables_dir, "reddit_listing").where(nonempty("id")), ["id"], [-F.col("batch_id"), F.col("seq")])
+    replies = first_by(read_table(spark, tables_dir, "reddit_replies").select("batch_id", "seq", "post_id", "created_utc"), ["batch_id", "seq"], [F.col("post_id")])
+    videos = first_by(platforms.normalize_youtube_videos(pages), ["video_id"], platforms.arrival())
+    answers = platforms.normalize_youtube_comments(pages)
+    posts = [
+        listing.select(F.lit("reddit").alias("source"), F.col("id").alias("post"), F.col("created_utc").alias("at")),
+        videos.where(nonempty("video_id")).select(F.lit("youtube").alias("source"), F.col("video_id").alias("post"), seconds("published_date").alias("at")),
+    ]
+    comments = [
+        replies.select(F.lit("reddit").alias("source"), F.col("post_id").alias("post"), F.col("created_utc").alias("said")),
+        answers.select(F.lit("youtube").alias("source"), F.col("video_id").alias("post"), seconds("published_date").alias("said")),
+    ]
+    for normalize in (platforms.normalize_facebook, platforms.normalize_instagram, platforms.normalize_threads):
+        kept = first_by(normalize(pages).where(nonempty("platform_id")), ["platform_id"], newest)
+        kept = kept.select("source", F.col("platform_id").alias("post"), "created_at", "comments").checkpoint()
+        posts.append(kept.select("source", "post", seconds("created_at").alias("at")))
+        each = kept.select("source", "post", F.explode_outer("comments").alias("c")).where(F.col("c").isNotNull())
+        comments.append(each.select("source", "post", seconds("c.created_at").alias("said")))
+    asked = reduce(DataFrame.unionByName, posts).where(F.col("at").isNotNull())
+    waits = asked.join(reduce(DataFrame.unionByName, comments).where(F.col("said").isNotNull()), ["source", "post"])
+    waits = waits.where(F.col("said") >= F.col("at")).groupBy("source", "post").agg(
+        F.min(F.col("said") - F.col("at")).alias("first"), F.percentile(F.col("said") - F.col("at"), 0.5).alias("median"))
+    month = F.trunc(F.to_date(F.timestamp_seconds("at")), "month")
+    return asked.join(waits, ["source", "post"], "left").groupBy("source", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count("first").alias("answered"),
+        F.percentile("first", 0.5).alias("first_seconds"), F.percentile("median", 0.5).alias("median_seconds"))
+
+
 URL = r"https?://[^\s\"<>]+"
 
 

@@ -162,8 +162,8 @@ SELECT_MUNICIPALITY_SQL = """
 SELECT postal_code, parish FROM postcode_map WHERE municipality = 'Serravale'
 """
 
-_CP4 = strip_sql("coalesce(cp4, '')")
-_CP3 = strip_sql("coalesce(cp3, '')")
+_CP4 = strip_sql("cp4")
+_CP3 = strip_sql("cp3")
 _CP = (f"lpad({_CP4}, CAST(greatest(length({_CP4}), 4) AS INTEGER), '0')"
        f" || lpad({_CP3}, CAST(greatest(length({_CP3}), 3) AS INTEGER), '0')")
 

@@ -310,7 +310,7 @@ items AS (
   SELECT page_id, CAST(item_no AS INTEGER) AS item_no,
     CASE WHEN json_type(item) <> 'OBJECT' THEN 'not_object'
          WHEN platform = 'osm' THEN NULL
-         WHEN platform = 'bluesky' AND kind = 'thread' AND json_type(json_extract(item, '$.post')) IS NULL THEN NULL
+         WHEN platform = 'bluesky' AND kind = 'thread' THEN NULL
          WHEN {_ITEM_ID} = '' THEN 'no_id'
     END AS reason FROM i)
 SELECT * FROM pages WHERE reason IS NOT NULL UNION ALL SELECT * FROM items WHERE reason IS NOT NULL

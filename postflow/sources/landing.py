@@ -118,14 +118,9 @@ def _item_reason(item: Column) -> Column:
     """Why an array element is unusable (``not_object`` or ``no_id``), null when usable."""
     is_object = F.coalesce(F.schema_of_variant(item).startswith("OBJECT"), F.lit(False))
     bluesky = F.col("platform") == "bluesky"
-    item_id = (
-        F.when(bluesky & (F.col("kind") == "search"), F.try_variant_get(item, "$.uri", "string"))
-        .when(bluesky & (F.col("kind") == "thread"), F.try_variant_get(item, "$.post.id", "string"))
-        .otherwise(F.try_variant_get(item, "$.id", "string"))
-    )
-    exempt = (F.col("platform") == "osm") | (
-        bluesky & (F.col("kind") == "thread") & F.try_variant_get(item, "$.post", "variant").isNull()
-    )
+    item_id = F.when(bluesky, F.try_variant_get(item, "$.uri", "string")).otherwise(F.try_variant_get(item, "$.id", "string"))
+    # Map elements and replies in a Bluesky thread are used without an id.
+    exempt = (F.col("platform") == "osm") | (bluesky & (F.col("kind") == "thread"))
     return F.when(~is_object, F.lit("not_object")).when(~exempt & is_blank(item_id), F.lit("no_id"))
 
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from postflow.jobs import reddit, social
+from postflow.jobs import analysis, reddit, social
 from postflow.schemas import ARCHIVE
 from postflow.sources.files import read_csv_log
 
@@ -86,3 +86,16 @@ def test_the_reddit_mark_never_falls(spark, land, tmp_path):
     assert run((1, "a", 100.0), (1, "z", 40.0)) == ({"a"}, {100.0})
     assert run((2, "late", 90.0)) == ({"a"}, {100.0})
     assert run((3, "b", 110.0), (3, "late", 90.0)) == ({"a", "b"}, {110.0})
+
+
+def test_waits_for_replies(spark, land):
+    """The medians over two answered posts; early and undated comments don't count."""
+    def post(i, at, *said):
+        return {"id": i, "created_time": at, "comments": {"data": [{"id": f"{i}{k}", "created_time": s} for k, s in enumerate(said)]}}
+
+    day = "2025-01-01T00:00:"
+    body = {"data": [post("a", day + "00Z", day + "10Z", day + "20Z", day + "50Z", "no", "2024-12-31"), post("b", day + "00Z", day + "30Z"),
+                     post("c", "2025-01-31"), post("d", None, day + "30Z"), post("e", "2025-02-01")]}
+    rows = analysis.reply_latency(spark, land([facebook(1, body)])).collect()
+    assert {(r.source, str(r.month), *tuple(r)[2:]) for r in rows} == {
+        ("facebook", "2025-01-01", 3, 2, 20.0, 25.0), ("facebook", "2025-02-01", 1, 0, None, None)}

@@ -53,7 +53,7 @@ def test_postal_key(spark):
         [("1000", "7"), (" 100", "12 "), ("12345", "1"), ("1000", " "), ("10A0", "1"), (None, None)],
         "cp4 string, cp3 string",
     )
-    assert col_values(df, text.postal_key()) == [1000007, 100012, 12345001, 1000000, None, 0]
+    assert col_values(df, text.postal_key()) == [1000007, 100012, 12345001, 1000000, None, None]
 
 
 def test_is_blank(spark):

@@ -10,6 +10,7 @@ piece of a length takes the k-th place that the patterns have for that length.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
@@ -20,21 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from postflow.llm.batches import slices, stored
-from postflow.llm.text_parts import SPACE, parts
+from postflow.llm import words
+from postflow.llm.batches import slices, utf8
 from postflow.llm.token_count import byte_letters
+from postflow.session import stored
 
 #: Pieces of one length that one task numbers.
 RANKED = 100_000
 #: Words whose ids a task remembers; when full, it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 #: Words of Latin letters, digits and signs, for which lower case and splitting are plain.
 _plain = re.compile("[!-~\u00a1-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf-\u012f]*")
 _latin = "a-z\u00df-\u00f6\u00f8-\u012f"
 _word_parts = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_latin}]+|[0-9]|[^{_latin}0-9]+")
-_odd_space = re.compile("[\x1c-\x1f]")
-_words = re.compile(f"[^{SPACE}]+")
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds:
@@ -47,13 +52,13 @@ class WordIds:
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.letters = byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.known_parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
         if (ids := self.known_parts.get(part)) is None:
-            spelled = "".join(map(self.letters.__getitem__, part.encode()))
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+            spelled = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+            ids = _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
             if len(self.known_parts) >= REMEMBERED:
                 self.known_parts.clear()
             self.known_parts[part] = ids
@@ -61,24 +66,35 @@ class WordIds:
 
     def _word(self, word: str) -> bytes:
         if _plain.fullmatch(word) and "<|" not in word:
+            if word.isalpha():
+                return self._part(word.lower())
             return b"".join(map(self._part, _word_parts.findall(word.lower())))
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        encoded = []
-        for part in parts(text):
-            words = _words.findall(part) if _odd_space.search(part) else part.split()
-            found = list(map(self.known.get, words))
-            if None in found:
-                new = {w: self._word(w) for w in {w for w, ids in zip(words, found) if ids is None}}
-                found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                if len(new) <= REMEMBERED:
-                    self.known.update(new)
-            encoded.append(b"".join(found))
-        return b"".join(encoded)
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets of each text's ids. Each distinct
+        word is looked up once, then its ids are copied to all its places. As the vocabulary
+        has no capitals, words are told apart in small letters; only special tokens have case."""
+        if b"<|" not in data.tobytes():
+            data = words.LOWER[data]
+        r = words.runs(words.IN_WORD[data], offsets)
+        if not len(r.start):
+            return np.empty(0, "<u4"), np.zeros(len(offsets), np.int64)
+        _, first, which = np.unique(words.run_hashes(data, r), return_index=True, return_inverse=True)
+        if len(self.known) + len(first) > REMEMBERED:
+            self.known.clear()
+        raw, found = data.tobytes(), []
+        for start, end in zip(r.start[first].tolist(), r.end[first].tolist()):
+            word = raw[start:end]
+            if (ids := self.known.get(word)) is None:
+                ids = self.known[word] = self._word(word.decode())
+            found.append(ids)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        count = sizes[which]
+        ends = np.cumsum(count)
+        source = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - count), count) + np.arange(ends[-1])
+        before = np.r_[0, ends][np.searchsorted(r.start, offsets)]
+        return np.frombuffer(b"".join(found), "<u4")[source], before
 
 
 def tokenized_pieces(documents: DataFrame, vocabulary: str, end_id: int = 1, max_length: int = 2048) -> DataFrame:
@@ -93,13 +109,13 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, end_id: int = 1, max
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordIds(sent.value)
-        end = np.array([end_id], "<u4").tobytes()
+        end = _packed([end_id])
         for piece in slices(rows):
-            cut = []
-            for doc, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()):
-                ids = coder.encode(text or "") + end
-                total = len(ids) // 4
-                cut += [(doc, a, min(max_length, total - a), ids[4 * a : 4 * (a + max_length)], total) for a in range(0, total, max_length)]
+            ids, offsets = coder.encode(*utf8(piece.column("text")))
+            raw, cut = ids.tobytes(), []
+            for doc, a, b in zip(piece.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()):
+                own, total = raw[4 * a : 4 * b] + end, b - a + 1
+                cut += [(doc, at, min(max_length, total - at), own[4 * at : 4 * (at + max_length)], total) for at in range(0, total, max_length)]
             doc, start, length, ids, total = zip(*cut)
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(x, pa.int64()) for x in (doc, start, length)), pa.array(ids, pa.binary()), pa.array(total, pa.int64())],

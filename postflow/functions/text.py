@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import functools
+import json
 import unicodedata
 
-import pandas as pd
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,15 +40,15 @@ def clean_text(c: str | Column) -> Column:
 
 
 @functools.cache
-def _decomposition_table() -> tuple[str, str]:
+def _decomposition_table() -> tuple[str, str, dict[str, str]]:
     """``translate`` arguments that replace each code point by its canonical
-    decomposition (NFD) without combining marks (category Mn).
+    decomposition (NFD) without combining marks (category Mn), and those decompositions
+    that are longer than one character, save for Hangul syllables.
 
-    Derived from :mod:`unicodedata`; code points whose mark-free decomposition is
-    longer than one character (Hangul syllables) are left unchanged. Code points whose
-    decomposition is made of marks only are deleted (listed after the replacements).
+    Derived from :mod:`unicodedata`. Code points whose decomposition is made of marks only
+    are deleted (listed after the replacements).
     """
-    src, dst, dropped = [], [], []
+    src, dst, dropped, longer = [], [], [], {}
     for cp in range(0x110000):
         ch = chr(cp)
         d = unicodedata.normalize("NFD", ch)
@@ -61,13 +60,36 @@ def _decomposition_table() -> tuple[str, str]:
             dst.append(base)
         elif not base:
             dropped.append(ch)
-    return "".join(src) + "".join(dropped), "".join(dst)
+        elif not "\uac00" <= ch <= "\ud7a3":
+            longer[ch] = base
+    return "".join(src) + "".join(dropped), "".join(dst), longer
+
+
+def _character(code_point: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
+
+
+def _decompose_longer(c: Column) -> Column:
+    """Replace characters whose decomposition has several characters. Hangul syllables follow
+    Unicode's arithmetic: 588 to a leading consonant, 28 to a vowel. Texts without any such
+    character are passed through."""
+    longer = _decomposition_table()[2]
+    table = F.from_json(F.lit(json.dumps(longer)), "map<string,string>")
+
+    def decomposed(ch: Column) -> Column:
+        n = F.ascii(ch) - 0xAC00
+        tail = F.when(n % 28 > 0, _character(0x11A7 + n % 28)).otherwise("")
+        syllable = F.concat(_character(F.floor(n / 588) + 0x1100), _character(F.floor(n % 588 / 28) + 0x1161), tail)
+        return F.when(n.between(0, 11171), syllable).otherwise(F.coalesce(table[ch], ch))
+
+    characters = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
+    return F.when(c.rlike(f"[\uac00-\ud7a3{''.join(longer)}]"), F.array_join(F.transform(characters, decomposed), "")).otherwise(c)
 
 
 def strip_marks(c: str | Column) -> Column:
     """Canonical decomposition followed by removal of combining marks (category Mn)."""
-    matching, replace = _decomposition_table()
-    return F.regexp_replace(F.translate(col_(c), matching, replace), r"\p{Mn}", "")
+    matching, replace, _ = _decomposition_table()
+    return F.regexp_replace(_decompose_longer(F.translate(col_(c), matching, replace)), r"\p{Mn}", "")
 
 
 def fold(c: str | Column) -> Column:
@@ -128,47 +150,3 @@ def postal_key(cp4: str | Column = "cp4", cp3: str | Column = "cp3") -> Column:
     null, a blank one counts as zeros."""
     k = F.concat(_zfill(col_(cp4), 4), _zfill(col_(cp3), 3))
     return F.when(k.rlike("^[0-9]+$"), k.try_cast("bigint"))
-
-
-def fold_exact(c: str | Column) -> Column:
-    """:func:`fold` computed with Python's full Unicode normalisation in an Arrow-batched
-    pandas UDF, for text in scripts whose canonical decomposition is longer than one
-    character (Hangul). The JVM form :func:`fold` is the default; use this one only where
-    such scripts matter."""
-    return _fold_exact_udf(col_(c))
-
-
-def _fold_exact_batch(s):
-    def one(x):
-        if x is None:
-            return None
-        d = unicodedata.normalize("NFD", x)
-        return "".join(ch for ch in d if unicodedata.category(ch) != "Mn").lower().strip()
-
-    return s.map(one)
-
-
-def _make_fold_exact():
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("string")
-    def fold_nfd(s: pd.Series) -> pd.Series:
-        return _fold_exact_batch(s)
-
-    return fold_nfd
-
-
-class _LazyUdf:
-    """Creates the pandas UDF on first use, so importing this module needs no session."""
-
-    def __init__(self, make):
-        self._make = make
-        self._udf = None
-
-    def __call__(self, *cols):
-        if self._udf is None:
-            self._udf = self._make()
-        return self._udf(*cols)
-
-
-_fold_exact_udf = _LazyUdf(_make_fold_exact)

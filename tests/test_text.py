@@ -62,8 +62,9 @@ def test_is_blank(spark):
     assert col_values(df, F.length(text.strip("x"))) == [None, 0, 0, 1]
 
 
-def test_fold_exact_matches_fold_on_latin_and_handles_hangul(spark):
-    df = one_col(spark, [" Rua São JOÃO ", "Praça", "Straße ø", None, "한국"])
-    exact = col_values(df, text.fold_exact("x"))
-    assert exact[:4] == col_values(df, text.fold("x"))[:4]
-    assert exact[4] == unicodedata.normalize("NFD", "한국") and len(exact[4]) == 6
+def test_marks_go_as_in_full_decomposition(spark):
+    """Every code point with a canonical decomposition, and texts that mix scripts."""
+    each = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000 and unicodedata.normalize("NFD", chr(c)) != chr(c)]
+    values = ["".join(each[i : i + 50]) for i in range(0, len(each), 50)] + ["한국 São 가각 \U0001f600 x", "", None]
+    expected = [v and "".join(c for c in unicodedata.normalize("NFD", v) if unicodedata.category(c) != "Mn") for v in values]
+    assert col_values(one_col(spark, values), text.strip_marks("x")) == expected

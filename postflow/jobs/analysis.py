@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,9 @@ from postflow.jobs import news as news_jobs
 from postflow.jobs import reddit as reddit_jobs
 from postflow.jobs import social as social_jobs
 from postflow.jobs.gazetteer import gazetteer_rows
-from postflow.operators import graph, mentions, news, platforms, reddit, similarity
+from postflow.operators import graph, mentions, merge, news, platforms, reddit, similarity
 from postflow.operators.core import first_by, nonempty
-from postflow.session import read_table, use_utc
+from postflow.session import read_table, stored, use_utc
 from postflow.sources import rss
 
 log = logging.getLogger(__name__)
@@ -35,9 +34,9 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _streets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seed gazetteer, checkpointed: the mention plans read it three times, and it is
-    small next to the register it is built from."""
-    return gazetteer_rows(spark, tables_dir).checkpoint()
+    """The seed gazetteer, stored: the mention plans read it three times, and with its real
+    size known the planner chooses how to join it."""
+    return stored(gazetteer_rows(spark, tables_dir), "streets")
 
 
 def _post_mentions(spark: SparkSession, tables_dir: str, streets: DataFrame) -> DataFrame:
@@ -155,8 +154,8 @@ def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
         posts.append(kept.select("source", "post", seconds("created_at").alias("at")))
         each = kept.select("source", "post", F.explode_outer("comments").alias("c")).where(F.col("c").isNotNull())
         comments.append(each.select("source", "post", seconds("c.created_at").alias("said")))
-    asked = reduce(DataFrame.unionByName, posts).where(F.col("at").isNotNull())
-    waits = asked.join(reduce(DataFrame.unionByName, comments).where(F.col("said").isNotNull()), ["source", "post"])
+    asked = merge.union_batches(*posts).where(F.col("at").isNotNull())
+    waits = asked.join(merge.union_batches(*comments).where(F.col("said").isNotNull()), ["source", "post"])
     waits = waits.where(F.col("said") >= F.col("at")).groupBy("source", "post").agg(
         F.min(F.col("said") - F.col("at")).alias("first"), F.percentile(F.col("said") - F.col("at"), 0.5).alias("median"))
     month = F.trunc(F.to_date(F.timestamp_seconds("at")), "month")

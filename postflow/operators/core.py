@@ -1,4 +1,4 @@
-"""Generic building blocks: keyed winners, global positions and checked broadcasts."""
+"""Generic building blocks: keyed winners and global positions."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql.window import Window
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` struct is smallest.
 
-    Planned as a hash aggregate with ``min_by``, so each map task pre-reduces its rows to
-    one per key before the shuffle; a hot key costs one row per task, not all its rows.
+    An aggregate with ``min_by``: each map task reduces its rows to one per key before the
+    shuffle, so a hot key costs one row per task, not all its rows.
     """
     others = [c for c in df.columns if c not in keys]
     won = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_w"))
@@ -25,14 +25,6 @@ def nonempty(c: str | Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows; otherwise leave the
-    join strategy to the planner (adaptive execution picks sort-merge or broadcast from
-    runtime sizes)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``, without moving
     all rows to one task.

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import compose_street, fold, normalize_area, postal_key
-from postflow.operators.core import checked_broadcast
 from postflow.operators.merge import drop_missing
 from postflow.sources.landing import parse_pages, vget
 
@@ -20,7 +19,7 @@ def select_municipality(mapping: DataFrame, name: str) -> DataFrame:
 def apply_corrections(areas: DataFrame, fixes: DataFrame) -> DataFrame:
     """Drop every row of a corrected postcode, then add all corrections (also new keys).
     The corrections list is a curated lookup, broadcast behind a size check."""
-    fx = checked_broadcast(fixes.select("postal_code", "area"))
+    fx = fixes.select("postal_code", "area")
     kept = areas.join(fx.select("postal_code"), "postal_code", "left_anti")
     return kept.select("postal_code", "area").unionByName(fx)
 
@@ -48,7 +47,7 @@ def build_gazetteer(register: DataFrame, mapping: DataFrame, fixes: DataFrame, a
     areas = select_municipality(mapping, municipality).select("postal_code", normalize_area("parish").alias("area"))
     areas = apply_corrections(areas, fixes)
     lines = register_keys(register).where(F.col("postal_code").isNotNull()).select("postal_code", "street")
-    joined = lines.join(checked_broadcast(areas), "postal_code").select("street", "area")
+    joined = lines.join(areas, "postal_code").select("street", "area")
     streets = drop_missing(joined, nonnull=["area"], nonempty_cols=["street"])
     return add_curated_rows(streets, additions)
 
@@ -71,7 +70,7 @@ def osm_street_names(pages: DataFrame) -> DataFrame:
 def map_area_aliases(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """OSM names mapped to parishes through the alias list (exact, many to one); areas
     without an alias never appear. The alias list is a curated lookup."""
-    a = checked_broadcast(aliases.select(F.col("osm_name").alias("osm_area"), "area"))
+    a = aliases.select(F.col("osm_name").alias("osm_area"), "area")
     return names.join(a, "osm_area").select("osm_area", "street", "area")
 
 

@@ -8,7 +8,7 @@ three) words:
 1. one native regex pass captures, at every word start, the window of the next three
    words (a zero-width lookahead, so windows overlap);
 2. windows whose first word starts no street are dropped by a semi-join against the
-   streets' first words (the gazetteer is broadcast behind a size check);
+   streets' first words (a small table, which the planner broadcasts);
 3. the 1-, 2- and 3-word keys of the remaining windows are joined to the street keys;
 4. each candidate (post, street) is confirmed on the full text with the exact
    boundary pattern.
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import fold_spaced
-from postflow.operators.core import checked_broadcast
 
 _W = r"[\p{L}\p{N}]"
 _NW = r"[^\p{L}\p{N}]"
@@ -54,8 +53,8 @@ def mentions(posts: DataFrame, streets: DataFrame, keys: Sequence[str] = ("batch
     post row and ``posts`` holds its ``text``."""
     keys = list(keys)
     folded = posts.select(*keys, fold_spaced("text").alias("ft"))
-    sk = checked_broadcast(street_keys(streets))
-    first_words = checked_broadcast(sk.select("k1").distinct())
+    sk = street_keys(streets)
+    first_words = sk.select("k1").distinct()
     windows = folded.select(*keys, F.explode_outer(F.regexp_extract_all("ft", F.lit(WINDOW), 1)).alias("w"))
     windows = windows.where(F.col("w").isNotNull()).withColumn("k1", F.regexp_extract("w", "^" + _W + "+", 0))
     windows = windows.join(first_words, "k1", "left_semi")

@@ -8,26 +8,6 @@ from pyspark.sql import functions as F
 from postflow.schemas import COMMENTS
 
 
-def nest_comments(posts: DataFrame, comments: DataFrame, key: str, order: list[str], fields: list[str],
-                  out: str = "comments") -> DataFrame:
-    """Attach ``comments`` (rows carrying ``key``) to ``posts`` as one array per post,
-    sorted by ``order``; a post without comments gets ``[]``, orphans are dropped.
-
-    The arrays are built with a partial aggregate per key, then joined to the posts;
-    sorting the collected structs by their leading order fields fixes arrival order.
-    """
-    packed = comments.select(
-        F.col(key).alias("_k"),
-        F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(f) for f in fields]).alias("_c"),
-    )
-    grouped = packed.groupBy("_k").agg(F.array_sort(F.collect_list("_c")).alias("_arr"))
-    strip_order = F.transform("_arr", lambda c: F.struct(*[c[f].alias(f) for f in fields]))
-    grouped = grouped.select("_k", strip_order.alias("_arr"))
-    joined = posts.join(grouped, posts[key] == grouped["_k"], "left")
-    empty = F.array().cast(grouped.schema["_arr"].dataType)
-    return joined.withColumn(out, F.coalesce(F.col("_arr"), empty)).drop("_k", "_arr")
-
-
 def flatten_comments(posts: DataFrame) -> DataFrame:
     """One row per comment, plus one for each post without comments; nulls become ''."""
     e = posts.select("platform_id", "created_at", "text", F.explode_outer("comments").alias("c"))

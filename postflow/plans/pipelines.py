@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.dates import parse_timestamp
 from postflow.operators import gazetteer as gz
-from postflow.operators import news, platforms, quality, reddit
+from postflow.operators import merge, news, platforms, quality, reddit
 from postflow.operators.core import first_by
 from postflow.schemas import INGEST_COLUMNS, empty_comments, empty_metrics
 from postflow.sources import rss
@@ -48,7 +48,7 @@ def reddit_posts(listing: DataFrame, replies: DataFrame, mark: Column) -> DataFr
 
 def reddit_clean_view(raw_log: DataFrame) -> DataFrame:
     """One row per (title, author, url) of the raw log, newest run then lowest seq."""
-    return first_by(raw_log, ["title", "author", "url"], [-F.col("batch_id"), F.col("seq")])
+    return merge.dedup_composite(raw_log, ["title", "author", "url"])
 
 
 def bluesky_archive(pages: DataFrame) -> DataFrame:
@@ -87,12 +87,6 @@ def gazetteer(register: DataFrame, mapping: DataFrame, fixes: DataFrame, additio
     return gz.build_gazetteer(register, mapping, fixes, additions, municipality)
 
 
-def enriched_gazetteer(base: DataFrame, pages: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Base gazetteer (area '' as null) plus OSM names, merged by folded name."""
-    pairs = gz.map_area_aliases(gz.osm_street_names(pages), aliases)
-    return gz.enrich(gz.blank_area_as_null(base), pairs)
-
-
 def quality_report(posts: DataFrame) -> DataFrame:
     """Per-feed quality profile of stored posts."""
     return quality.quality_report(posts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, LongType, MapType, StringType, StructField, StructType, TimestampType,
+    ArrayType, LongType, MapType, StringType, StructField, StructType,
 )
 
 COMMENT = StructType([
@@ -46,8 +46,6 @@ VIDEO_LOG_COLUMNS = ("video_id", "video_url", "title", "description", "channel",
 COMMENT_LOG_COLUMNS = ("video_id", "comment_id", "parent_id", "author", "comment_text", "likes",
                        "published_date")
 
-TIMESTAMP = TimestampType()
-
 
 def comment(comment_id=None, parent_id=None, author=None, text=None, url=None, created_at=None,
             likes=None) -> Column:
@@ -73,11 +71,3 @@ def metrics(**pairs: Column) -> Column:
     """A counters map; a null counter is left out of the map."""
     entries = F.array(*[F.struct(F.lit(k).alias("key"), v.cast("bigint").alias("value")) for k, v in pairs.items()])
     return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull())).cast(METRICS)
-
-
-def metrics_keep_nulls(**pairs: Column) -> Column:
-    """A counters map in which a null counter stays as a null value."""
-    args = []
-    for k, v in pairs.items():
-        args += [F.lit(k), v.cast("bigint")]
-    return F.create_map(*args).cast(METRICS)

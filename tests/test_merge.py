@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from postflow.jobs import reddit as reddit_jobs
 from postflow.operators import gazetteer, merge, nested, reddit
 from postflow.schemas import COMMENTS
 
@@ -49,14 +50,7 @@ def test_after_mark(spark):
     assert len(reddit.after_mark(df, F.lit(0.0)).collect()) == 3
 
 
-def test_nest_flatten_render(spark):
-    posts = spark.createDataFrame([("p1",), ("p2",)], "platform_id string")
-    comments = spark.createDataFrame(
-        [("p1", "c2", 1, 2), ("p1", "c1", 1, 1), ("orphan", "c9", 1, 1)], "platform_id string, comment_id string, b long, s long"
-    )
-    n = nested.nest_comments(posts, comments, "platform_id", ["b", "s"], ["comment_id"])
-    got = {r.platform_id: [c.comment_id for c in r.comments] for r in n.collect()}
-    assert got == {"p1": ["c1", "c2"], "p2": []}
+def test_flatten_render(spark):
     archive = spark.createDataFrame(
         [("p", "d", "t", [("c", None, "u", "oi", None, None, 2)]), ("q", None, None, [])],
         f"platform_id string, created_at string, text string, comments {COMMENTS.simpleString()}",
@@ -65,3 +59,18 @@ def test_nest_flatten_render(spark):
     assert flat == [("p", "d", "t", "c", "oi"), ("q", "", "", "", "")]
     rendered = [r[0] for r in archive.select(nested.render_comments("comments")).collect()]
     assert rendered == ["[@u: oi (Likes: 2)]", ""]
+
+
+def test_comments_nest_in_arrival_order(spark, tmp_path):
+    """Repeated rows count once, posts without comments get an empty list, orphans go."""
+    entry = "post_id string, comment_id string, batch_id long, seq long, parent_id string, author struct<name:string>, body string, score long"
+    said = [("p1", "c2", 1, 2), ("p1", "c3", 2, 0), ("p1", "c1", 1, 1), ("p1", "c1", 1, 1), ("gone", "c9", 1, 3)]
+    spark.createDataFrame([(*c, None, None, None, 0) for c in said], entry).write.parquet(f"{tmp_path}/reddit_replies.parquet")
+    spark.createDataFrame([("p1",), ("p2",), ("p1",)], "id string").write.parquet(f"{tmp_path}/reddit_listing.parquet")
+    got = {r.post_id: [c.comment_id for c in r.comments] for r in reddit_jobs.nest_comments(spark, str(tmp_path)).collect()}
+    assert got == {"p1": ["c1", "c2", "c3"], "p2": []}
+
+
+def test_union_fills_missing_columns(spark):
+    a, b = spark.createDataFrame([(1, "x")], "k int, s string"), spark.createDataFrame([("y", 2)], "s string, n int")
+    assert sorted(map(tuple, merge.union_batches(a, b, a).collect()), key=str) == [(1, "x", None), (1, "x", None), (None, "y", 2)]

@@ -138,9 +138,6 @@ class BatchOutputs(_CommitLog):
         if not paths:
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("_mb", F.lit(None).cast("bigint"))
-        frames = [self.spark.read.schema(schema).parquet(p).withColumn("_mb", F.lit(k).cast("bigint"))
-                  for k, p in sorted(paths.items())]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        # One scan over all folders; a file's folder names its micro-batch.
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)-[0-9a-f]{32}/[^/]*$", 1)
+        return self.spark.read.schema(schema).parquet(*paths.values()).withColumn("_mb", number.cast("bigint"))

@@ -4,9 +4,10 @@ Documents are the rows and n-grams the columns of a sparse 0/1 matrix A; the ent
 A times its transpose are the overlaps of all pairs of documents. The product is taken in
 blocks of columns, and bounds that follow from the set sizes keep it small:
 
-* Two sets that overlap enough share at least one of the first few n-grams of each, in any
-  fixed order of the n-grams. Only these columns enter the product. Frequent n-grams come
-  last in the order, so that shared passages rarely matter.
+* Two sets that overlap enough share a certain number of the first few n-grams of each, in any
+  fixed order of the n-grams. Only these columns enter the product, and only documents that
+  share that many of them with others of their size stay in it. Frequent n-grams come last in the
+  order, so that shared passages rarely matter.
 * Sets whose sizes differ too much, or whose overlap summed over 256 classes of n-grams
   can't reach the bound, are dropped before their n-grams are compared.
 
@@ -21,17 +22,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm import words
-from postflow.llm.batches import slices, stored, utf8
-from postflow.llm.graph import components
+from postflow.llm.batches import slices, utf8
+from postflow.llm.bloom import bits_of, block_of, bloom_filter, may_hold
+from postflow.operators.graph import components
+from postflow.session import stored
 
 #: Most n-grams whose frequency orders the columns; it bounds what every task is sent.
 ORDERED_GRAMS = 1 << 20
 #: N-gram entries that a task gathers before it counts or sends them.
 GATHERED = 1 << 22
+#: Hundredths of its set that a document must share among its leading n-grams. A larger part
+#: means more leading n-grams, and fewer documents left.
+SHARED_PERCENT = 10
 #: Documents of one n-gram that are compared in one go.
 TILE = 2000
 CLASSES = 256
@@ -86,8 +92,11 @@ def _common_grams(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _leading(text: np.ndarray, grams: np.ndarray, n: np.ndarray, common, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the n-grams of each set that a similar set must share one of, and how
-    often each of these occurs in the corpus if it is a common one (else 0)."""
+    """Positions of the leading n-grams of each set, and how often each of these occurs in the
+    corpus if it is a common one (else 0).
+
+    A similar set has at least ``percent`` hundredths of the set in common with it. Of the
+    n-grams in common, as many as are added to the rest of the set here must lead in both."""
     names, counts = common
     often = np.zeros(len(grams), np.int64)
     if len(names):
@@ -104,7 +113,7 @@ def _leading(text: np.ndarray, grams: np.ndarray, n: np.ndarray, common, percent
     owner = text[late]
     late_of = np.bincount(owner, minlength=len(n))
     place[late] = np.arange(len(late)) - (np.cumsum(late_of) - late_of)[owner] + rare_of[owner]
-    needed = n - (percent * n + 99) // 100 + 1
+    needed = n - (percent * n + 99) // 100 + np.maximum(1, SHARED_PERCENT * n // 100)
     chosen = np.flatnonzero(place < needed[text])
     return chosen, often[chosen]
 
@@ -121,6 +130,8 @@ def _columns(width: int, percent: int, common, blocks: int):
                 return
             gram, doc, n, block = (np.concatenate(x) for x in zip(*parts))
             parts.clear()
+            if not len(gram):
+                return
             order = np.argsort(block, kind="stable")
             cuts = np.flatnonzero(np.r_[True, np.diff(block[order]) != 0])
             pieces = [[x[order][a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(order)])] for x in (gram, doc, n)]
@@ -150,21 +161,31 @@ def _columns(width: int, percent: int, common, blocks: int):
     return run
 
 
-def _shared(block: pa.Table) -> pa.Table:
-    """The entries of one block of columns whose n-gram leads in two documents or more."""
-    gram, doc, n = (np.frombuffer(b"".join(block.column(c).to_pylist()), t) for c, t in (("gram", np.uint64), ("doc", np.int64), ("n", np.int64)))
-    order = np.argsort(gram)
-    gram = gram[order]
-    same = gram[1:] == gram[:-1]
-    keep = np.r_[same, False] | np.r_[False, same] | (n[order] < 0)
-    return pa.table({"gram": gram[keep].view(np.int64), "doc_id": doc[order][keep], "n": np.abs(n[order][keep])})
+def _shared(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        """The entries of one block of columns whose n-gram leads in two documents or more of
+        compatible size. By size, the next smaller or larger document tells."""
+        gram, doc, n = (np.frombuffer(b"".join(block.column(c).to_pylist()), t) for c, t in (("gram", np.uint64), ("doc", np.int64), ("n", np.int64)))
+        spread, n = n < 0, np.abs(n)
+        order = np.lexsort((n, gram))
+        gram, size = gram[order], n[order]
+        near = (gram[1:] == gram[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        keep = np.r_[near, False] | np.r_[False, near] | spread[order]
+        return pa.table({"gram": gram[keep].view(np.int64), "doc_id": doc[order][keep], "n": size[keep]})
+
+    return run
 
 
-def _sets(width: int):
+def _sets(width: int, wanted):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's n-grams as sorted 64-bit numbers, and how many fall in each class
-        (all 255 if one count is larger, which keeps the bound on overlaps valid)."""
-        for piece in slices(rows):
+        """Each wanted document's n-grams as sorted 64-bit numbers, and how many fall in each
+        class (all 255 if one count is larger, which keeps the bound on overlaps valid)."""
+        for batch in rows:
+            held = may_hold(wanted.value, *(batch.column(c).to_numpy() for c in ("block", "bits")))
+            yield from packed(batch.filter(pa.array(held)))
+
+    def packed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for piece in slices([batch]):
             text, grams = words.shingle_sets(*utf8(piece.column("text")), width)
             n = np.bincount(text, minlength=len(piece))
             cuts = np.r_[0, np.cumsum(n)]
@@ -247,19 +268,24 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     )
 
     common = spark.sparkContext.broadcast(_common_grams(profile))
-    entries = int(members.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
+    entries = int(members.agg(F.sum("n")).first()[0] or 0) * (100 - percent + SHARED_PERCENT) // 100
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries >> 20)
+    # The other set may be smaller by the same bound, and so have fewer n-grams to share.
+    enough = F.greatest(F.lit(1), F.floor(F.floor(F.col("n") * percent / 100) * SHARED_PERCENT / 100))
     shared = (
         documents.mapInArrow(_columns(width, percent, common, blocks), "block long, gram binary, doc binary, n binary")
         .groupBy("block")
-        .applyInArrow(_shared, "gram long, doc_id long, n long")
+        .applyInArrow(_shared(percent), "gram long, doc_id long, n long")
+        .withColumn("leading", F.count(F.lit(1)).over(Window.partitionBy("doc_id")))
+        .where(F.col("leading") >= enough)
         .join(copies, "doc_id", "left")
         .select("gram", F.coalesce("first", "doc_id").alias("doc_id"), "n", _size_class(F.col("n"), percent).alias("size_class"))
         .distinct()
     )
     shared = stored(shared, "near_copies")
-    wanted = stored(shared.select("doc_id").distinct(), "near_copies")
-    sets = stored(documents.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, grams binary, classes binary"), "near_copies")
+    wanted = spark.sparkContext.broadcast(bloom_filter(shared.select("doc_id").distinct(), "doc_id", 1 << 18))
+    keyed = documents.select("*", block_of(F.col("doc_id"), len(wanted.value)).alias("block"), bits_of(F.col("doc_id")).alias("bits"))
+    sets = stored(keyed.mapInArrow(_sets(width, wanted), "doc_id long, grams binary, classes binary"), "near_copies")
 
     hubs = shared.groupBy("gram", "size_class").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     stars = shared.join(hubs, ["gram", "size_class"]).where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import boilerplate, jaccard, packing, personal_data, quality
-from postflow.llm.batches import stored
 from postflow.llm.queries import vocabulary
-from postflow.session import read_table
+from postflow.session import read_table, stored
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from postflow.session import work_root
 
 #: Bytes of text that one numpy step handles at once; a longer text is handled alone.
 SLICE_BYTES = 2 << 20
@@ -39,11 +35,3 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or not len(texts):
         return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as a table in the shared work folder and read it back: later steps
-    start from files that outlive any executor, and the planner knows their real size."""
-    path = f"{work_root(df.sparkSession)}/postflow/{job}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

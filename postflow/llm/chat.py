@@ -33,13 +33,13 @@ ROLES = {
     "system": SYSTEM, "developer": SYSTEM,
     "user": USER, "human": USER, "prompter": USER,
     "assistant": ASSISTANT, "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT,
-}
+}
 #: Empty messages needed between the latest message and one of another role.
 BETWEEN = {
     (START, SYSTEM): (), (START, USER): (), (START, ASSISTANT): (USER,),
     (SYSTEM, USER): (), (SYSTEM, ASSISTANT): (USER,),
     (USER, ASSISTANT): (), (ASSISTANT, USER): (),
-}
+}
 
 
 class Costs(NamedTuple):

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.batches import stored
+from postflow.session import stored
 
 #: Vectors to which the tree's splits are fitted, at most.
 SAMPLE = 20_000
@@ -108,6 +108,10 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, dimensions: int =
     plane = np.random.default_rng(seed).standard_normal((width, dimensions))
     reach = chi_square_quantile(certainty, dimensions) ** 0.5
 
+    def limits(bounds: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The projected distance at which each query's test holds, with room for rounding."""
+        return reach * bounds + 1e-9 * (1 + np.abs(points).max(axis=-1))
+
     total = vectors.count()
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()["embedding"].combine_chunks()
     usable = sample.filter(pa.array(_usable(sample, width))).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -127,8 +131,8 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, dimensions: int =
     sizes = {r.leaf: 1 + r["count"] // BLOCK for r in placed.groupBy("leaf").count().collect()}
     if not sizes:
         return spark.createDataFrame([], empty)
-    parts = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
-    spread = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("leaf")]))
+    parts = spark.createDataFrame(list(sizes.items()), "leaf long, parts long")
+    spread = placed.join(parts, "leaf").select("leaf", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), "vec_id", "vector")
 
     def packed(rows: pa.Table) -> pa.Table:
         """One block of vectors in a row, with its projected box. Its queries get a first bound on
@@ -174,7 +178,7 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, dimensions: int =
                 points = np.frombuffer(row["queries"], np.float64).reshape(-1, width) @ plane
                 if not len(points):
                     continue
-                limit = np.frombuffer(row["bounds"], np.float64) * reach
+                limit = limits(np.frombuffer(row["bounds"], np.float64), points)
                 gap = np.maximum(np.maximum(low[None] - points[:, None], points[:, None] - high[None]), 0)
                 near = (np.sqrt((gap**2).sum(axis=2)) <= limit[:, None]).any(axis=0)
                 targets = [(leaf, part) for leaf in leaf_ids[near].tolist() for part in range(sizes[leaf])]
@@ -194,11 +198,12 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, dimensions: int =
                 points = data @ plane
                 found = []
                 for query_id, query, bound in zip(query_ids, queries, bounds):
-                    away = np.sqrt(((points - query @ plane) ** 2).sum(axis=1))
+                    point = query @ plane
+                    away = np.sqrt(((points - point) ** 2).sum(axis=1))
                     order = np.argsort(away)
                     order = order[ids[order] != query_id]
                     best, scores, at = np.empty(0, np.int64), np.empty(0), 0
-                    while at < len(order) and away[order[at]] <= reach * bound:
+                    while at < len(order) and away[order[at]] <= limits(bound, point):
                         step = order[at : at + 256]
                         at += 256
                         best = np.r_[best, ids[step]]

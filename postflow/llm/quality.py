@@ -62,6 +62,8 @@ def repeated_words(t: Texts, width: int = REPEAT_WINDOW) -> np.ndarray:
     the text, the first occurrence included."""
     hashes = words.run_hashes(t.data, t.words)
     first, windows = words.windows(hashes, t.words.text, width)
+    if not len(first):
+        return np.zeros(len(t.n_words), np.int64)
     key = words.mix(windows + t.words.text[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     order = np.argsort(key)
     same = key[order][1:] == key[order][:-1]

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import boilerplate, byte_codec, chat, jaccard, nearest, packing, personal_data, quality, token_count, url_rules
-from postflow.llm.batches import stored
-from postflow.session import read_table
+from postflow.session import read_table, stored
 
 #: Tokens that the context of the smallest model holds.
 TOKEN_LIMIT = 512

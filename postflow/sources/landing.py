@@ -81,10 +81,10 @@ def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of each usable page's item array, with ``item_no`` (0-based),
     ``item`` (variant), ``is_object``, ``item_id`` and ``item_reason`` (``not_object`` or
     ``no_id``, null when usable)."""
-    parsed = parse_pages(pages).where(F.col("page_reason").isNull())
-    exploded = parsed.select(
+    # The test lies inside the exploded array: as a filter it would parse each page again.
+    exploded = parse_pages(pages).select(
         *[c for c in pages.columns if c != "payload"],
-        F.posexplode_outer("items").alias("item_no", "item"),
+        F.posexplode_outer(F.when(F.col("page_reason").isNull(), F.col("items"))).alias("item_no", "item"),
     ).where(F.col("item_no").isNotNull()).withColumn("item_no", F.col("item_no").cast("int"))
     id_path = F.expr(
         "CASE " + " ".join(

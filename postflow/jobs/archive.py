@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postflow.functions import dates, text
-from postflow.operators import nested, quality
+from postflow.operators import merge, nested, quality
 from postflow.operators.core import first_by, nonempty, with_position
 from postflow.plans import pipelines
 from postflow.schemas import ARCHIVE
-from postflow.session import new_run_dir, read_table, use_utc
+from postflow.session import new_run_dir, read_table, stored, use_utc
 from postflow.sql_text import DATE_SHAPES_RE2, fold_sql, parse_ts_sql, strip_sql
 from postflow.sources.files import read_json_archive, write_json_snapshot
 from postflow.sources.snapshots import SnapshotStore
@@ -164,6 +164,34 @@ def comment_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def import_relational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stored archive into linked tables of posts, comments and metrics, and return
+    their records in one frame, told apart by ``record``. Of a post stored more than once the
+    newest row counts, with its comments and metrics; rows without an id are quarantined."""
+    archive = _archive(spark, tables_dir)
+    run = new_run_dir(spark, "relational")
+    archive.where(~nonempty("platform_id")).write.parquet(run + "/quarantine")
+    key = ["feed", "platform_id"]
+    columns = [*key, "title", "author", "text", "url", "created_at", "metrics", "comments", "batch_id", "seq"]
+    newest = stored(
+        first_by(archive.where(nonempty("platform_id")).select(*columns), key, [-F.col("batch_id"), -F.col("seq")]), "relational")
+    comments = newest.select(*key, F.posexplode_outer("comments").alias("item", "c")).where(F.col("item").isNotNull())
+    metrics = newest.select(*key, F.explode_outer("metrics").alias("item", "value")).where(F.col("item").isNotNull())
+    tables = {
+        "post": newest.select(*key, F.lit("").alias("item"), "title", "author", "text", "url", dates.parse_timestamp("created_at").alias("created_ts")),
+        "comment": comments.select(
+            *key, F.col("item").cast("string").alias("item"), "c.author", "c.text", "c.url", "c.comment_id", "c.parent_id",
+            dates.parse_timestamp("c.created_at").alias("created_ts"), F.col("c.likes").alias("value")),
+        "metric": metrics,
+    }
+    records = []
+    for record, rows in tables.items():
+        rows.write.parquet(f"{run}/{record}s")
+        records.append(spark.read.schema(rows.schema).parquet(f"{run}/{record}s").withColumn("record", F.lit(record)))
+    return merge.union_batches(*records).select(
+        "record", *key, "item", "title", "author", "text", "url", "comment_id", "parent_id", "created_ts", "value")
+
+
 def json_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the archive as JSON (nulls and non-ASCII kept) and read it back typed."""
     a = _archive(spark, tables_dir)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one numpy step handles at once; a longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -25,6 +25,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int
             total += int(size)
         if first < len(sizes):
             yield batch.slice(first)
+    # Python workers live on between tasks; what Arrow has freed goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

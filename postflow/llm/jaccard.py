@@ -50,12 +50,12 @@ def _profile(width: int):
         gathered: list[np.ndarray] = []
 
         def frequent() -> pa.RecordBatch:
-            grams = np.sort(np.concatenate(gathered)) if gathered else np.empty(0, np.uint64)
+            grams = np.concatenate([np.empty(0, np.uint64), *gathered])
             gathered.clear()
-            first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
-            count = np.diff(np.r_[first, len(grams)])
-            many = count >= 4
-            return batch(pa.nulls(int(many.sum()), pa.int64()), count[many], grams[first[many]], np.zeros(many.sum(), np.uint64))
+            grams.sort()
+            many = np.unique(grams[3:][grams[3:] == grams[:-3]])
+            count = np.searchsorted(grams, many, "right") - np.searchsorted(grams, many)
+            return batch(pa.nulls(len(many), pa.int64()), count, many, np.zeros(len(many), np.uint64))
 
         def batch(doc, n, a, b) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([doc, pa.array(n, pa.int64()), pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["doc_id", "n", "a", "b"])
@@ -133,9 +133,10 @@ def _columns(width: int, percent: int, common, blocks: int):
             if not len(gram):
                 return
             order = np.argsort(block, kind="stable")
-            cuts = np.flatnonzero(np.r_[True, np.diff(block[order]) != 0])
-            pieces = [[x[order][a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(order)])] for x in (gram, doc, n)]
-            yield pa.RecordBatch.from_arrays([pa.array(block[order][cuts], pa.int64()), *(pa.array(x, pa.binary()) for x in pieces)], ["block", "gram", "doc", "n"])
+            gram, doc, n, block = (x[order] for x in (gram, doc, n, block))
+            cuts = np.flatnonzero(np.r_[True, np.diff(block) != 0])
+            pieces = [[x[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(order)])] for x in (gram, doc, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(block[cuts], pa.int64()), *(pa.array(x, pa.binary()) for x in pieces)], ["block", "gram", "doc", "n"])
 
         for piece in slices(rows):
             text, grams = words.shingle_sets(*utf8(piece.column("text")), width)
@@ -154,7 +155,7 @@ def _columns(width: int, percent: int, common, blocks: int):
             block = (words.mix(grams[chosen] + salt) % np.uint64(blocks)).astype(np.int64)
             size = n[text[chosen]] * np.where(spread > 1, -1, 1)
             parts.append((grams[chosen], docs, size, block))
-            if sum(len(p[0]) for p in parts) > GATHERED // 4:
+            if sum(len(p[0]) for p in parts) > GATHERED // 8:
                 yield from packed()
         yield from packed()
 

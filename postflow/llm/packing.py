@@ -110,7 +110,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, end_id: int = 1, max
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordIds(sent.value)
         end = _packed([end_id])
-        for piece in slices(rows):
+        for piece in slices(rows, max_bytes=2 << 20):  # larger slices repeat more words
             ids, offsets = coder.encode(*utf8(piece.column("text")))
             raw, cut = ids.tobytes(), []
             for doc, a, b in zip(piece.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()):

@@ -180,7 +180,7 @@ def _shared(percent: int):
 def _sets(width: int, wanted):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each wanted document's n-grams as sorted 64-bit numbers, and how many fall in each
-        class (all 255 if one count is larger, which keeps the bound on overlaps valid)."""
+        class (all 255 if one count is larger; such sets are bounded by their sizes alone)."""
         for batch in rows:
             held = may_hold(wanted.value, *(batch.column(c).to_numpy() for c in ("block", "bits")))
             yield from packed(batch.filter(pa.array(held)))
@@ -236,6 +236,7 @@ def _across(percent: int):
                 others = others[(component[others] != component[x]) & (100 * np.minimum(sizes, n[x]) >= percent * np.maximum(sizes, n[x]))]
                 if len(others):
                     most = np.minimum(classes[others], classes[x]).sum(axis=1, dtype=np.int64)
+                    most = np.where(most == 255 * CLASSES, np.minimum(n[others], n[x]), most)
                     others = others[100 * most >= percent * (n[others] + n[x] - most)]
                     found.append(np.stack([np.full(len(others), doc[x]), doc[others]], axis=1))
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)

@@ -128,6 +128,14 @@ def test_near_copies_match_all_pairs(spark, copies, width, percent, tile, monkey
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected_groups(copies, width, percent)
 
 
+def test_near_copies_with_more_shingles_than_class_counts_hold(spark, monkeypatch):
+    """One set holds the other, and they lie in different size classes."""
+    monkeypatch.setattr(jaccard, "CLASSES", 1)
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (338, 363)]
+    rows = jaccard.near_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {0: (335, 0), 1: (360, 0)}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = jaccard.drop_near_copies(documents(spark, [PROSE, None, PROSE, "", PROSE.upper()])).collect()
     assert sorted((r.doc_id, r.text) for r in rows) == [(0, PROSE), (1, None), (3, "")]

@@ -45,8 +45,8 @@ CLASSES = 256
 
 def _profile(width: int):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document its set size and a 128-bit sum of its set; besides, with a null
-        document, n-grams that many documents of this task share, with their number."""
+        """For each document its set size and a 128-bit sum of its set; besides, marked as
+        ``gram``, n-grams that many documents of this task share, with their number."""
         gathered: list[np.ndarray] = []
 
         def frequent() -> pa.RecordBatch:
@@ -55,17 +55,19 @@ def _profile(width: int):
             grams.sort()
             many = np.unique(grams[3:][grams[3:] == grams[:-3]])
             count = np.searchsorted(grams, many, "right") - np.searchsorted(grams, many)
-            return batch(pa.nulls(len(many), pa.int64()), count, many, np.zeros(len(many), np.uint64))
+            return batch(True, pa.nulls(len(many), pa.int64()), count, many, np.zeros(len(many), np.uint64))
 
-        def batch(doc, n, a, b) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([doc, pa.array(n, pa.int64()), pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["doc_id", "n", "a", "b"])
+        def batch(gram, doc, n, a, b) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), gram)), doc, pa.array(n, pa.int64()), pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["gram", "doc_id", "n", "a", "b"]
+            )
 
         for piece in slices(rows):
             text, grams = words.shingle_sets(*utf8(piece.column("text")), width)
             n = np.bincount(text, minlength=len(piece))
             sums = [np.r_[np.uint64(0), np.cumsum(words.mix(grams ^ np.uint64(seed)))] for seed in (1, 2)]
             ends = np.cumsum(n)
-            yield batch(piece.column("doc_id"), n, *(s[ends] - s[ends - n] for s in sums))
+            yield batch(False, piece.column("doc_id"), n, *(s[ends] - s[ends - n] for s in sums))
             gathered.append(grams)
             if sum(map(len, gathered)) > GATHERED:
                 yield frequent()
@@ -77,7 +79,7 @@ def _profile(width: int):
 def _common_grams(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, sorted, and their counts: all above the lowest power of two
     that at most ``ORDERED_GRAMS`` reach. They only decide the order of the columns."""
-    counts = profile.where("doc_id IS NULL").groupBy("a").agg(F.sum("n").alias("n"))
+    counts = profile.where("gram").groupBy("a").agg(F.sum("n").alias("n"))
     levels = counts.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()
     total, least = 0, None
     for level, count in levels:
@@ -257,14 +259,15 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     words than ``width`` has its whole word sequence as its one shingle; null, empty and blank
     texts have no shingles and no links. Returns ``doc_id, n_shingles, component_id`` for each
     row of ``documents``: the set's size and the least ``doc_id`` that links lead to, itself
-    included. An id that occurs with several texts has the links of all of them. Other columns
-    are ignored.
+    included. An id that occurs with several texts has the links of all of them. Rows with a
+    null id have no links and a null component. Other columns are ignored.
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    profile = stored(documents.mapInArrow(_profile(width), "doc_id long, n long, a long, b long"), "near_copies")
-    members = profile.where("doc_id IS NOT NULL")
-    first = members.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    profile = stored(documents.mapInArrow(_profile(width), "gram boolean, doc_id long, n long, a long, b long"), "near_copies")
+    members = profile.where("NOT gram")
+    documents = documents.where("doc_id IS NOT NULL")
+    first = members.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copies = stored(
         members.join(first.where("copies > 1"), ["n", "a", "b"]).where("doc_id <> first").select("doc_id", "first"), "near_copies"
     )

@@ -146,6 +146,13 @@ def test_near_copies_of_nothing(spark):
     assert {r.component_id for r in jaccard.near_copies(documents(spark, [None, "", " "])).collect()} == {0, 1, 2}
 
 
+def test_rows_without_an_id_keep_their_set_size(spark):
+    docs = spark.createDataFrame([(None, PROSE), (1, PROSE), (2, PROSE), (None, None)], "doc_id long, text string")
+    n = len(PROSE.split()) - 3
+    rows = jaccard.near_copies(docs).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([(None, n, None), (1, n, 1), (2, n, 1), (None, 0, None)], key=str)
+
+
 def test_boilerplate_goes_only_where_its_site_repeats_it(spark):
     menu = "Home | News | Contact"
     rows = [("s", f"{menu}\nstory {i}\n\n{menu} ") for i in range(10)] + [("t", f"{menu}\nother"), (None, menu), ("s", None), ("t", menu)]

@@ -197,8 +197,8 @@ def format_chats(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
     Turns go by ``turn`` (null last), then role and text. Rows that repeat a turn with the same
     role and text count once. Roles are read without regard to case and outer space; an
-    unknown or null role takes the one that fits best. A null text is empty. Other columns are
-    ignored.
+    unknown or null role takes the one that fits best. A null text is empty. Turns with a null
+    ``conv_id`` make up one conversation. Other columns are ignored.
     """
     turns = turns.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.lower(F.trim("role")).alias("role_name"), F.col("text").cast("string")
@@ -206,14 +206,16 @@ def format_chats(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     order = [F.asc_nulls_last(c) for c in ("conv_id", "turn", "role_name", "text")]
     placed = with_position(turns, order).withColumn("block", F.floor(F.col("pos") / BLOCK))
     ways = placed.select("conv_id", "pos", "role_name", "block").groupBy("block").applyInArrow(_edge_ways(costs), "conv_id long, block long, ways array<double>")
-    long_ones = ways.groupBy("conv_id").count().where("count > 1").select("conv_id")
+    long_ones = ways.groupBy("conv_id").count().where("count > 1").select(F.col("conv_id").alias("long_id"))
     states = (
-        ways.join(long_ones, "conv_id", "left_semi")
+        ways.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi")
         .groupBy("conv_id")
         .applyInArrow(_edge_states, "conv_id long, block long, before int, after int, ends boolean")
+        .withColumnsRenamed({"conv_id": "long_id", "block": "long_block"})
     )
     return (
-        placed.join(states, ["conv_id", "block"], "left")
+        placed.join(states, F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("block") == F.col("long_block")), "left")
+        .drop("long_id", "long_block")
         .groupBy("block")
         .applyInArrow(_rendered(costs), "conv_id long, position long, turn long, role string, action string, inserted_before int, rendered string")
     )

@@ -326,8 +326,16 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each group of near copies, the one with the least
-    ``doc_id``; all columns stay. Documents without words are nobody's copies and stay."""
-    groups = near_copies(documents, width, percent)
-    extra = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of each group of near copies, the one with the least
+    ``doc_id`` (null last); all columns stay. Rows without words are nobody's copies and stay.
+    Rows that share an id, or have none, are judged one by one."""
+    if documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        groups = near_copies(documents, width, percent)
+        extra = stored(groups.where("doc_id <> component_id").select("doc_id"), "near_copies")
+        return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    # Ids don't tell these rows apart, so each gets a number, which is stored to stay the same.
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "near_copies")
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(least["_row"].alias("_row"))
+    return rows.join(stored(kept.select("_row"), "near_copies"), "_row", "left_semi").select(*documents.columns)

@@ -141,6 +141,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id, r.text) for r in rows) == [(0, PROSE), (1, None), (3, "")]
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    other, third = (" ".join(f"{k}{i}" for i in range(20)) for k in "ab")
+    rows = [(7, PROSE.upper()), (3, PROSE), (3, PROSE), (7, other), (None, PROSE), (None, third), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = jaccard.drop_near_copies(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, PROSE), (7, other), (None, third), (None, None), (None, None)], key=str)
+
+
 def test_near_copies_of_nothing(spark):
     assert jaccard.near_copies(documents(spark, [])).count() == 0
     assert {r.component_id for r in jaccard.near_copies(documents(spark, [None, "", " "])).collect()} == {0, 1, 2}

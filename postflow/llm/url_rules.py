@@ -50,13 +50,17 @@ def possible_hits(urls: DataFrame, table: np.ndarray) -> DataFrame:
     ).mapInArrow(run, "url string, rule string")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", listed_urls: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to the ``page_id`` of every page.
 
     ``rules`` has ``host``, ``path`` (beginning with a slash) and ``verdict``. The longest fitting
     rule wins; of rules listed twice, ``block`` wins. Pages that no rule fits get a null rule and
     the verdict ``otherwise``; so do null and relative URLs, whose host and path are empty. Each
     distinct URL is looked up once, however many pages have it. Other columns are ignored.
+
+    ``listed_urls`` has ``url`` (canonical: host and path, without scheme) and ``verdict``. Where
+    no rule fits, the page's own URL decides if it is listed, and stands as its ``rule``. An
+    empty path counts as a slash; of URLs listed twice, ``block`` wins.
     """
     rules = rules.select(F.concat("host", "path").alias("rule"), "host", "path", "verdict").where("rule IS NOT NULL")
     listed = rules.groupBy("rule").agg(F.max("verdict").alias("verdict"))
@@ -74,6 +78,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         .groupBy("url")
         .agg(F.max(F.struct(F.char_length("rule").alias("size"), F.char_length(F.substring_index("rule", "/", 1)).alias("host_size"), "rule", "verdict")).alias("best"))
     )
+    if listed_urls is not None:
+        slashed = F.when(F.instr("url", "/") > 0, F.col("url")).otherwise(F.concat("url", F.lit("/")))
+        exact = listed_urls.where("url IS NOT NULL").groupBy(slashed.alias("rule")).agg(F.max("verdict").alias("verdict"))
+        own = F.concat(host, F.when(path == "", "/").otherwise(path))
+        named = pages.select("url").where("url IS NOT NULL").distinct().where(host != "").select("url", F.array(own).alias("rules"))
+        named = possible_hits(named, bloom_filter(exact, "rule")).join(exact, "rule").select("url", F.struct("rule", "verdict").alias("named"))
+        best = best.select("url", F.struct("best.rule", "best.verdict").alias("best")).join(named, "url", "full")
+        best = best.select("url", F.coalesce("best", "named").alias("best"))
     return pages.join(best, "url", "left").select(
         "page_id", host.alias("host"), path.alias("path"), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
     )

@@ -6,13 +6,14 @@ Vocabulary files are read from the folder that the environment variable TOKENIZE
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import boilerplate, byte_codec, chat, jaccard, nearest, packing, personal_data, quality, token_count, url_rules
+from postflow.llm import boilerplate, byte_codec, chat, jaccard, lexical, nearest, packing, personal_data, quality, token_count, url_rules, vector_codes, winnowing
 from postflow.session import read_table, stored
 
 #: Tokens that the context of the smallest model holds.
@@ -91,3 +92,33 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(read_table(spark, tables_dir, "documents")).selectExpr(
         "doc_id", *quality.STATS, "n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed", "kept", "rejected_by"
     )
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of each embedding, the error of all embeddings with its label, and a
+    digest of the codebooks."""
+    codes, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    codes = stored(codes, "vector_codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of ten words or more of which benchmark items."""
+    found = winnowing.benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        winnowing.words_in("spans").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )

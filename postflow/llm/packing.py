@@ -28,8 +28,8 @@ from postflow.session import stored
 
 #: Pieces of one length that one task numbers.
 RANKED = 100_000
-#: Words whose ids a task remembers; when full, it starts afresh.
-REMEMBERED = 1 << 19
+#: Words and parts of words whose ids a task remembers; when full, it starts afresh.
+REMEMBERED = 1 << 18
 
 #: Words of Latin letters, digits and signs, for which lower case and splitting are plain.
 _plain = re.compile("[!-~\u00a1-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf-\u012f]*")
@@ -52,16 +52,12 @@ class WordIds:
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.letters = byte_letters()
-        self.known: dict[bytes, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}  # a part alone is a word with the same ids
 
     def _part(self, part: str) -> bytes:
-        if (ids := self.known_parts.get(part)) is None:
-            spelled = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
-            if len(self.known_parts) >= REMEMBERED:
-                self.known_parts.clear()
-            self.known_parts[part] = ids
+        if (ids := self.known.get(key := part.encode())) is None:
+            spelled = part if part.isascii() else "".join(map(self.letters.__getitem__, key))
+            ids = self.known[key] = _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -110,7 +106,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, end_id: int = 1, max
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordIds(sent.value)
         end = _packed([end_id])
-        for piece in slices(rows, max_bytes=2 << 20):  # larger slices repeat more words
+        for piece in slices(rows):
             ids, offsets = coder.encode(*utf8(piece.column("text")))
             raw, cut = ids.tobytes(), []
             for doc, a, b in zip(piece.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist()):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from postflow.llm.batches import slices
 
 #: Kinds of spans, in the order in which spans with one start are listed.
-KINDS = ("email", "ip", "card", "phone", "login", "secret")
+KINDS = ("email", "ip", "card", "phone", "login", "secret", "phone_number")
 #: Kinds with a fixed definition; the others find further data.
 BASE_KINDS = KINDS[:4]
 
@@ -65,6 +65,17 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _shorter_phone(text: str, start: int, end: int) -> int:
+    """Where a phone number ends that other numbers follow: after the first group of digits
+    with which it has 10 to 15 of them (0 if there is none)."""
+    count = 0
+    for group in _digits.finditer(text, start, end):
+        count += len(group[0])
+        if count >= 10:
+            return group.end() if count <= 15 else 0
+    return 0
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans as (start, index into ``KINDS``, end), sorted; positions are code points.
 
@@ -84,7 +95,7 @@ def find_spans(text: str) -> list[Span]:
             if at >= done[1]:
                 if m := _ip.match(text, at):
                     done[1] = m.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+                    if all(len(part) <= 3 and int(part or 0) <= 255 for part in (group.lstrip("0") for group in m.groups())):
                         spans.append((at, 1, m.end()))
                 else:
                     done[1] = _digits.match(text, at).end()
@@ -100,8 +111,11 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "+":
             if at >= done[3] and (m := _phone.match(text, at)):
                 done[3] = m.end()
-                if 10 <= sum(map(str.isdigit, m[0])) <= 15:
+                n_digits = sum(map(str.isdigit, m[0]))
+                if 10 <= n_digits <= 15:
                     spans.append((at, 3, m.end()))
+                elif n_digits > 15 and (end := _shorter_phone(text, at, m.end())):
+                    spans.append((at, 6, end))
         elif anchor == "://":
             if at >= done[4] and (m := _login.match(text, at)):
                 spans.append((at + 3, 4, m.end() - 1))
@@ -135,7 +149,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_email, n_ip, n_card, n_phone, base_spans, spans)`` for every document.
 
     Counts and ``base_spans`` cover the kinds in ``BASE_KINDS``, ``spans`` all kinds, both
-    written as ``kind:start:end``. Null and empty texts have none. Other columns are ignored.
+    written as ``kind:start:end``. Null and empty texts have none; texts and numbers of any
+    length are read whole. Repeated rows stay repeated. Other columns are ignored.
     """
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Rule-based quality filter that applies its rules as a cascade.
 
-Every document is measured once. Then each rule judges only the documents that all rules
-before it let pass. The order doesn't change the verdict, only its cost: the rules' cost and
+Each rule judges only the documents that all rules before it let pass, and a statistic that
+several rules or the report need is computed once. The order doesn't change the verdict, only its cost: the rules' cost and
 the share they reject are estimated on a small sample, and the rules that reject most per
 second go first.
 """
@@ -28,12 +28,20 @@ STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 class Texts(NamedTuple):
-    """A run of texts as UTF-8 bytes with offsets, and their word runs and counts."""
+    """A run of texts as UTF-8 bytes with offsets, their word runs and counts, and statistics
+    that rules or reports have asked for."""
 
     data: np.ndarray
     offsets: np.ndarray
     words: words.Runs
     n_words: np.ndarray
+    known: dict[str, np.ndarray]
+
+    def once(self, measure: Callable[[Texts], np.ndarray]) -> np.ndarray:
+        """A statistic of each text, computed when first asked for."""
+        if measure.__name__ not in self.known:
+            self.known[measure.__name__] = measure(self)
+        return self.known[measure.__name__]
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many true bytes each text has."""
@@ -49,12 +57,14 @@ class Texts(NamedTuple):
         keep = np.zeros(len(self.n_words), bool)
         keep[rows] = True
         sizes = np.diff(self.offsets)
-        return measured(self.data[np.repeat(keep, sizes)], np.r_[0, np.cumsum(sizes[keep])])
+        taken = measured(self.data[np.repeat(keep, sizes)], np.r_[0, np.cumsum(sizes[keep])])
+        taken.known.update((name, values[keep]) for name, values in self.known.items())
+        return taken
 
 
 def measured(data: np.ndarray, offsets: np.ndarray) -> Texts:
     r = words.runs(words.IN_WORD[data], offsets)
-    return Texts(data, offsets, r, np.bincount(r.text, minlength=len(offsets) - 1))
+    return Texts(data, offsets, r, np.bincount(r.text, minlength=len(offsets) - 1), {})
 
 
 def repeated_words(t: Texts, width: int = REPEAT_WINDOW) -> np.ndarray:
@@ -96,8 +106,8 @@ def base_stats(t: Texts) -> dict[str, np.ndarray]:
         "n_words": t.n_words,
         "word_chars": t.per_text(words.STARTS_CODE_POINT[t.data] & ~spaces),
         "n_symbols": t.per_text(SYMBOLS[t.data]),
-        "n_dup_lines": duplicate_lines(t),
-        "n_repeat_words": repeated_words(t),
+        "n_dup_lines": t.once(duplicate_lines),
+        "n_repeat_words": t.once(repeated_words),
     }
 
 
@@ -129,8 +139,8 @@ def _word_length(t: Texts) -> np.ndarray:
 #: Default rules. Their bounds lie far from ordinary prose in any language with spaces.
 RULES = (
     Rule("few_words", lambda t: t.n_words < 20),
-    Rule("repeated_text", lambda t: 100 * repeated_words(t) > 30 * t.n_words),
-    Rule("repeated_lines", lambda t: 100 * duplicate_lines(t) > 50 * np.maximum(t.per_text(t.data == 10), 1)),
+    Rule("repeated_text", lambda t: 100 * t.once(repeated_words) > 30 * t.n_words),
+    Rule("repeated_lines", lambda t: 100 * t.once(duplicate_lines) > 50 * np.maximum(t.per_text(t.data == 10), 1)),
     Rule("symbol_words", lambda t: _symbol_words(t) > 0.1),
     Rule("stuttering", lambda t: _same_as_previous(t) > 0.2),
     Rule("word_length", lambda t: _word_length(t) > 40),
@@ -170,22 +180,21 @@ def cascade(t: Texts, rules: Sequence[Rule]) -> np.ndarray:
 def judge(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Measure and judge every document.
 
-    Returns ``doc_id``, the statistics in ``STATS``, ``kept`` and ``rejected_by`` (name of
-    the rule that turned the document down, null if kept). A null or empty text has no words
-    and is rejected. Other columns of ``documents`` are ignored.
+    Returns ``doc_id``, the statistics in ``STATS`` and ``kept``. Rules use the statistics where
+    they can, so none is computed twice. A null or empty text has no words and is rejected.
+    Texts of any length are measured whole, and repeated rows stay repeated. Other columns of
+    ``documents`` are ignored.
     """
     ordered = rule_order(documents, rules)
-    names = pa.array([r.name for r in ordered], pa.string())
 
     def measure(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batches.slices(rows):
             t = measured(*batches.utf8(piece.column("text")))
-            by = cascade(t, ordered)
             stats = [pa.array(v, pa.int64()) for v in base_stats(t).values()]
-            reason = names.take(pa.array(by, mask=by < 0))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *stats, pa.array(by < 0), reason], ["doc_id", *STATS, "kept", "rejected_by"])
+            kept = pa.array(cascade(t, ordered) < 0)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *stats, kept], ["doc_id", *STATS, "kept"])
 
-    schema = f"doc_id long, {', '.join(f'{s} long' for s in STATS)}, kept boolean, rejected_by string"
+    schema = f"doc_id long, {', '.join(f'{s} long' for s in STATS)}, kept boolean"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(measure, schema)
 
 

@@ -90,7 +90,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality.judge(read_table(spark, tables_dir, "documents")).selectExpr(
-        "doc_id", *quality.STATS, "n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed", "kept", "rejected_by"
+        "doc_id", *quality.STATS, "n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed", "kept"
     )
 
 

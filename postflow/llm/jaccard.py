@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from postflow.llm import words
 from postflow.llm.batches import slices, utf8
 from postflow.llm.bloom import bits_of, block_of, bloom_filter, may_hold
+from postflow.llm.names import unused
 from postflow.operators.graph import components
 from postflow.session import stored
 
@@ -288,9 +289,11 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
         .distinct()
     )
     shared = stored(shared, "near_copies")
+    common.destroy()
     wanted = spark.sparkContext.broadcast(bloom_filter(shared.select("doc_id").distinct(), "doc_id", 1 << 18))
     keyed = documents.select("*", block_of(F.col("doc_id"), len(wanted.value)).alias("block"), bits_of(F.col("doc_id")).alias("bits"))
     sets = stored(keyed.mapInArrow(_sets(width, wanted), "doc_id long, grams binary, classes binary"), "near_copies")
+    wanted.destroy()
 
     hubs = shared.groupBy("gram", "size_class").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     stars = shared.join(hubs, ["gram", "size_class"]).where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -334,8 +337,9 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
         extra = stored(groups.where("doc_id <> component_id").select("doc_id"), "near_copies")
         return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
     # Ids don't tell these rows apart, so each gets a number, which is stored to stay the same.
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "near_copies")
-    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "_row")
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(least["_row"].alias("_row"))
-    return rows.join(stored(kept.select("_row"), "near_copies"), "_row", "left_semi").select(*documents.columns)
+    row = unused("_row", documents.columns)
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "near_copies")
+    groups = near_copies(rows.select(F.col(row).alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", row)
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(least[row].alias(row))
+    return rows.join(stored(kept.select(row), "near_copies"), row, "left_semi").select(*documents.columns)

@@ -1,5 +1,6 @@
 """Words, quality statistics, near copies and boilerplate, against plain Python."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -169,3 +170,26 @@ def test_boilerplate_goes_only_where_its_site_repeats_it(spark):
     assert out[0].asDict().keys() == {"doc_id", "site", "text", "line"}
     texts = {r.doc_id: r.text for r in out}
     assert texts == {i: f"story {i}\n" for i in range(10)} | {10: f"{menu}\nother", 11: menu, 12: None, 13: menu}
+
+
+def test_boilerplate_equals_plain_counting(spark):
+    """Windows line ends, repeated rows and columns named like the operator's own."""
+    rng = random.Random(9)
+    lines = ["menu\r", " menu", "a\t", "", "\r", " \t", "b", "c", "\u00a0c"]
+    rows = [(rng.choice("st"), "\n".join(rng.choices(lines, k=rng.randint(1, 6))) + f"\nown {i}") for i in range(60)]
+    rows += [rows[0]] * 3 + [("s", ""), ("s", None)]
+    docs = spark.createDataFrame([(i, *r, 1, 2) for i, r in enumerate(rows)], "doc_id long, site string, text string, _boilerplate int, _site int")
+    pages = Counter(site for site, _ in rows)
+    holding = Counter((site, line) for site, text in rows for line in {x.strip() for x in (text or "").split("\n")} - {""})
+    dropped = {x for x, n in holding.items() if n >= 5 and n > 0.3 * pages[x[0]]}
+    expected = {i: text and "\n".join(x for x in text.split("\n") if (site, x.strip()) not in dropped) for i, (site, text) in enumerate(rows)}
+    out = boilerplate.drop_boilerplate(docs, "site", ratio=0.3).collect()
+    assert dropped and {r.doc_id: r.text for r in out} == expected and {(r._boilerplate, r._site) for r in out} == {(1, 2)}
+    assert boilerplate.drop_boilerplate(docs.limit(0), "site").collect() == []
+
+
+def test_helper_columns_spare_the_table(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text, "x"), (1, text, "y"), (2, text + " end", "z")], "doc_id long, text string, _row string")
+    kept = jaccard.drop_near_copies(docs).collect()
+    assert len(kept) == 1 and kept[0].doc_id == 1 and kept[0]._row in "xy"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -13,7 +13,7 @@ from postflow.schemas import COMMENT_LOG_COLUMNS, VIDEO_LOG_COLUMNS
 from postflow.session import read_table, stored, use_utc
 from postflow.sources import landing
 from postflow.sources.files import append_csv, write_csv_snapshot
-from postflow.sources.snapshots import IngestState
+from postflow.sources.snapshots import IngestState, SnapshotStore
 from postflow.sql_text import strip_sql
 
 
@@ -171,6 +171,13 @@ def _quarantine(pages: DataFrame, platform: str, run: str) -> None:
     landing.quarantine(pages.where(F.col("platform") == platform)).write.mode("errorifexists").parquet(run + "/quarantine")
 
 
+def _added(archive: DataFrame, posts: DataFrame, by_run: Column) -> DataFrame:
+    """Archive and new posts with one row per id: the run that ``by_run`` puts first, and of
+    one run what is stored already. Numbers of different ingests aren't compared."""
+    both = archive.withColumn("_new", F.lit(0)).unionByName(posts.withColumn("_new", F.lit(1)))
+    return first_by(both, ["platform_id"], [by_run, F.col("_new"), F.col("seq")]).drop("_new")
+
+
 def ingest_bluesky(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Bluesky archive snapshot (newest sighting wins) and the digest log of new posts. With a
     ``state_dir`` both continue from the run before."""
@@ -178,9 +185,14 @@ def ingest_bluesky(spark: SparkSession, tables_dir: str, state_dir: str | None =
     state = IngestState(spark, "ingest_bluesky", state_dir)
     _quarantine(pages, "bluesky", state.run)
     posts = pipelines.bluesky_archive(pages)
-    before = state.archive.read(posts.schema)
     if state.archive.latest_version():
-        posts = first_by(before.unionByName(posts), ["platform_id"], [-F.col("batch_id"), F.col("seq")])
+        posts = _added(state.archive.read(posts.schema), posts, -F.col("batch_id"))
+    # The log names the archive version it covers. After a stop between archive and log, new
+    # posts are those that the covered version lacks, less what the log got before the stop.
+    covered = SnapshotStore(spark, state.kept + "/digest_covers")
+    version = covered.read("version long").agg(F.max("version")).first()[0]
+    complete = version == state.archive.latest_version()
+    before = state.archive.read(posts.schema, version) if version else posts.limit(0)
     out = state.archive.commit_next(posts)
     seen = _archive(spark, tables_dir, "bluesky").select("platform_id").union(before.select("platform_id"))
     new = out.join(seen, "platform_id", "left_anti")
@@ -188,7 +200,11 @@ def ingest_bluesky(spark: SparkSession, tables_dir: str, state_dir: str | None =
         "created_at", "author", "text", F.col("metrics")["likes"].alias("likes"),
         F.col("metrics")["replies"].alias("replies"), nested.render_comments("comments").alias("comments"),
     )
+    if not complete:
+        logged = state.logged("digest_log", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in digest.schema))
+        digest = stored(digest.exceptAll(logged), "ingest_bluesky")
     append_csv(digest, state.kept + "/digest_log", digest.columns)
+    covered.commit_next(spark.createDataFrame([(state.archive.latest_version(),)], "version long"))
     return out
 
 
@@ -210,7 +226,7 @@ def ingest_youtube(spark: SparkSession, tables_dir: str, state_dir: str | None =
         # Stored first: the log can't be appended to while it is read.
         append_csv(stored(fresh.select(*columns), "ingest_youtube"), f"{state.kept}/{log}", columns)
     if state.archive.latest_version():
-        posts = first_by(state.archive.read(posts.schema).unionByName(posts), ["platform_id"], [F.col("batch_id"), F.col("seq")])
+        posts = _added(state.archive.read(posts.schema), posts, F.col("batch_id"))
     return state.archive.commit_next(posts)
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postflow.functions.text import fold_spaced
 
@@ -68,3 +69,29 @@ def mentions(posts: DataFrame, streets: DataFrame, keys: Sequence[str] = ("batch
     cand = g.join(sk.drop("k1"), ["n", "key"]).select(*keys, "street", "area", "pattern").distinct()
     confirmed = cand.join(folded, keys).where(F.expr("ft RLIKE pattern"))
     return confirmed.select(*keys, "street", "area")
+
+
+def tags(posts: DataFrame, streets: DataFrame, key: str) -> DataFrame:
+    """``(key, street, area)`` for each post that names a street for its own sake.
+
+    An occurrence inside a longer street's occurrence doesn't count: 'Travessa da Rua Direita'
+    names 'Rua Direita' only if that also stands elsewhere in the text. ``key`` tells the rows of
+    ``posts`` apart. Streets of several areas, and spellings with one folded form, all count.
+    """
+    named = mentions(posts, streets, [key]).withColumn("fs", fold_spaced("street"))
+    # A text is cut before each occurrence, so the lengths of the pieces add up to its places.
+    # The blank in front keeps the first place from being the text's beginning.
+    cut = F.expr(rf"split(concat(' ', ft), concat('(?<!{_W})(?=\\Q', fs, '\\E(?!{_W}))'), -1)")
+    pieces = (
+        named.select(key, "fs").distinct()
+        .join(posts.select(key, fold_spaced("text").alias("ft")), key)
+        .select(key, "fs", F.posexplode(cut).alias("n", "piece"))
+        .select(key, "fs", "n", F.char_length("piece").alias("size"))
+    )
+    earlier = Window.partitionBy(key, "fs").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    places = pieces.withColumn("start", F.sum("size").over(earlier)).where("n > 0").withColumn("end", F.col("start") + F.char_length("fs"))
+    # Going from left to right, longer first, an occurrence lies inside another one exactly if
+    # one before it reaches as far.
+    before = Window.partitionBy(key).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    own = places.withColumn("reached", F.max("end").over(before)).where("reached IS NULL OR reached < end")
+    return named.join(own.select(key, "fs").distinct(), [key, "fs"], "left_semi").select(key, "street", "area").distinct()

@@ -316,19 +316,45 @@ def normalize_threads(pages: DataFrame) -> DataFrame:
 
 # Snapshot form ----------------------------------------------------------------------
 
-# Items per page stay far below this, so page_id * SEQ_STRIDE + item_no orders arrival.
-SEQ_STRIDE = 1_000_000
-
-
 def to_ingest(posts: DataFrame, winner_order: list[Column], extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per platform id (the ``winner_order`` minimum) in the ingest columns.
 
-    ``seq`` orders the item's arrival within its run (page, then position in the page),
-    computed per row, so no window or extra shuffle is needed."""
-    ranked = posts.withColumn("seq", (F.col("page_id") * SEQ_STRIDE + F.col("item_no")).cast("bigint"))
-    won = first_by(ranked, ["platform_id"], winner_order)
+    ``seq`` grows with arrival: rows are range-partitioned and sorted by run, page and position in
+    the page, then numbered in that order with gaps, so page ids may be of any size. Store the
+    result before reading it twice."""
+    won = first_by(posts, ["platform_id"], winner_order)
     for col in INGEST_COLUMNS:
-        if col not in won.columns and col != "created_ts":
+        if col not in won.columns and col not in ("created_ts", "seq"):
             won = won.withColumn(col, F.lit(None).cast("string"))
     won = won.withColumn("created_ts", parse_timestamp("created_at"))
-    return won.select(*INGEST_COLUMNS, *extra)
+    ordered = won.repartitionByRange(*ARRIVAL).sortWithinPartitions(*ARRIVAL).withColumn("seq", F.monotonically_increasing_id())
+    return ordered.select(*INGEST_COLUMNS, *extra)
+
+
+# All platforms ----------------------------------------------------------------------
+
+def landing_posts(pages: DataFrame) -> DataFrame:
+    """Canonical columns of every usable post item in ``pages`` with its winner order:
+    newest run first for refreshed platforms, earliest arrival for YouTube videos."""
+    newest = F.struct((-F.col("batch_id")).alias("o1"), F.col("page_id").alias("o2"), F.col("item_no").alias("o3"))
+    oldest = F.struct(F.col("batch_id").alias("o1"), F.col("page_id").alias("o2"), F.col("item_no").alias("o3"))
+    cols = ["source", "platform_id", "author", "text", "created_at", "batch_id"]
+    b = usable_items(pages, "bluesky", "search").select(
+        F.lit("bluesky").alias("source"), F.col("item_id").alias("platform_id"),
+        vget("item", "$.author.handle").alias("author"), vget("item", "$.record.text").alias("text"),
+        vget("item", "$.record.created_at").alias("created_at"), "batch_id", newest.alias("_ord"))
+    fb = normalize_facebook(pages).select(*cols, newest.alias("_ord"))
+    ig = usable_items(pages, "instagram", "media").select(
+        F.lit("instagram").alias("source"), F.col("item_id").alias("platform_id"), F.lit(None).cast("string").alias("author"),
+        F.coalesce(vget("item", "$.caption"), F.lit("")).alias("text"),
+        vget("item", "$.timestamp").alias("created_at"), "batch_id", newest.alias("_ord"))
+    th = usable_items(pages, "threads", "posts").select(
+        F.lit("threads").alias("source"), F.col("item_id").alias("platform_id"),
+        vget("item", "$.username").alias("author"),
+        F.coalesce(vget("item", "$.text"), F.lit("")).alias("text"),
+        vget("item", "$.timestamp").alias("created_at"), "batch_id", newest.alias("_ord"))
+    yt = normalize_youtube_videos(pages).select(
+        F.lit("youtube").alias("source"), F.col("video_id").alias("platform_id"), F.col("channel").alias("author"),
+        F.coalesce(F.col("description"), F.lit("")).alias("text"), F.col("published_date").alias("created_at"),
+        "batch_id", oldest.alias("_ord"))
+    return b.unionByName(fb).unionByName(ig).unionByName(th).unionByName(yt)

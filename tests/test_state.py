@@ -99,3 +99,33 @@ def test_waits_for_replies(spark, land):
     rows = analysis.reply_latency(spark, land([facebook(1, body)])).collect()
     assert {(r.source, str(r.month), *tuple(r)[2:]) for r in rows} == {
         ("facebook", "2025-01-01", 3, 2, 20.0, 25.0), ("facebook", "2025-02-01", 1, 0, None, None)}
+
+
+def test_a_stop_between_archive_and_digest_log_loses_nothing(spark, land, tmp_path, monkeypatch):
+    state, append = f"{tmp_path}/state", social.append_csv
+    social.ingest_bluesky(spark, land([bluesky(1, a="a")]), state)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def write_and_stop(*args):
+        append(*args)
+        stop()
+
+    for batch, broken in ((2, stop), (3, write_and_stop)):
+        monkeypatch.setattr(social, "append_csv", broken)
+        with pytest.raises(RuntimeError, match="stopped"):
+            social.ingest_bluesky(spark, land([bluesky(batch, **{f"b{batch}": f"b{batch}"})]), state)
+        monkeypatch.setattr(social, "append_csv", append)
+        social.ingest_bluesky(spark, land([bluesky(batch + 10, **{f"c{batch}": f"c{batch}"})]), state)
+    log = spark.read.option("header", True).csv(f"{state}/ingest_bluesky/digest_log")
+    assert sorted(r.text for r in log.collect()) == ["a", "b2", "b3", "c2", "c3"]
+
+
+@pytest.mark.parametrize("first_page", [0, 10**13, 2**63 - 3])
+def test_arrival_order_holds_for_page_ids_of_any_size(spark, land, first_page):
+    pages = land([facebook(7, {"data": [{"id": "1", "message": "first"}, {"id": "2"}]}), facebook(7, {"data": [{"id": "3"}, {"id": "1", "message": "again"}]})])
+    moved = spark.read.parquet(f"{pages}/api_pages.parquet").selectExpr(f"page_id + {first_page}L AS page_id", "* EXCEPT (page_id)")
+    moved.write.parquet(f"{pages}/moved/api_pages.parquet")
+    rows = sorted(social.ingest_facebook(spark, f"{pages}/moved").collect(), key=lambda r: r.seq)
+    assert [(r.platform_id, r.text) for r in rows] == [("1", "first"), ("2", ""), ("3", "")]

@@ -4,7 +4,8 @@ Documents are cut into pieces no longer than a sequence. Packing looks only at h
 there are of each length, at most one number per token of sequence length: lengths are placed
 longest first, each into the emptiest packs begun so far, and packs that hold the same lengths
 are kept as one pattern with a count. The patterns are then dealt out to the pieces: the k-th
-piece of a length takes the k-th place that the patterns have for that length.
+piece of a length takes the k-th place that the patterns have for that length. Token ids never
+move between tasks for this.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from postflow.llm import words
@@ -26,8 +28,6 @@ from postflow.llm.batches import slices, utf8
 from postflow.llm.token_count import byte_letters
 from postflow.session import stored
 
-#: Pieces of one length that one task numbers.
-RANKED = 100_000
 #: Words and parts of words whose ids a task remembers; when full, it starts afresh.
 REMEMBERED = 1 << 18
 
@@ -99,13 +99,17 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, end_id: int = 1, max
     ``vocabulary`` is the content of the vocabulary file. Returns ``doc_id``, ``start`` (ids of
     the document before the piece), ``length``, ``ids`` (little-endian unsigned 32-bit numbers)
     and ``doc_tokens`` (ids of the whole document). A null or empty text is one piece that
-    holds ``end_id`` alone. Other columns are ignored.
+    holds ``end_id`` alone. Repeated rows stay repeated. Other columns are ignored.
+
+    ``task`` and ``nth`` say which task made the piece and how many of its length that task had
+    made before. Store the pieces to keep these numbers; ``pack`` needs them.
     """
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordIds(sent.value)
         end = _packed([end_id])
+        task, made = TaskContext.get().partitionId(), [0] * (max_length + 1)
         for piece in slices(rows):
             ids, offsets = coder.encode(*utf8(piece.column("text")))
             raw, cut = ids.tobytes(), []
@@ -113,13 +117,17 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, end_id: int = 1, max
                 own, total = raw[4 * a : 4 * b] + end, b - a + 1
                 cut += [(doc, at, min(max_length, total - at), own[4 * at : 4 * (at + max_length)], total) for at in range(0, total, max_length)]
             doc, start, length, ids, total = zip(*cut)
+            nth = []
+            for n in length:
+                nth.append(made[n])
+                made[n] += 1
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x, pa.int64()) for x in (doc, start, length)), pa.array(ids, pa.binary()), pa.array(total, pa.int64())],
-                ["doc_id", "start", "length", "ids", "doc_tokens"],
+                [*(pa.array(x, pa.int64()) for x in (doc, start, length)), pa.array(ids, pa.binary()), *(pa.array(x, pa.int64()) for x in (total, [task] * len(doc), nth))],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long"
+        run, "doc_id long, start long, length long, ids binary, doc_tokens long, task long, nth long"
     )
 
 
@@ -165,46 +173,37 @@ def _places(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, ..
 
 def pack(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (the place of the piece's first token there) to every
-    piece. Needs ``doc_id``, ``start`` and ``length`` from 1 to ``max_length``; pieces of one
-    length differ in nothing else that matters here. Pieces of a sequence lie side by side
-    from offset 0; only the end of a sequence needs padding.
-
-    ``pieces`` is read twice, so pass a stored table or one that is cheap to compute. Only the
-    histogram, with one count for each length up to ``max_length``, comes to the driver.
+    piece, and drop ``task`` and ``nth``. Pieces of a sequence lie side by side from offset 0;
+    only the end of a sequence needs padding.
+
+    ``pieces`` are stored rows of ``tokenized_pieces``, perhaps with other columns in place of
+    ``ids``. A piece's rank among those of its length is its number in its task, after all
+    pieces of earlier tasks; so pieces stay where they are as long as the numbers of pieces by
+    task and length are few enough to be sent to them. Only the histogram, with one count for
+    each length up to ``max_length``, comes to the driver.
     """
-    spark, columns = pieces.sparkSession, pieces.columns
-    histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
+    spark, columns = pieces.sparkSession, [c for c in pieces.columns if c not in ("task", "nth")]
+    made = stored(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("made")), "packing")
+    histogram = dict(made.groupBy("length").agg(F.sum("made")).collect())
     if not histogram:
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+        return pieces.select(*columns, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     places = spark.sparkContext.broadcast(_places(pack_patterns(histogram, max_length)))
 
-    # Pieces of one length are numbered in buckets, so that no task sorts a common length.
-    buckets = 1 + max(histogram.values()) // RANKED
-    bucketed = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
-    before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    first = bucketed.groupBy("length", "_bucket").count().select(
-        "length", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")
-    )
-    within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("doc_id", "start"))
-    ranked = bucketed.withColumn("_rank", within).join(first, ["length", "_bucket"]).withColumn("_rank", F.col("_rank") - 1 + F.col("_first"))
-
-    def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        """The place of each piece, by its length and its rank there."""
         lengths, ranks, sequences, offsets = places.value
-        begins = np.searchsorted(lengths, np.arange(max_length + 2))
-        for batch in rows:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "_rank"))
-            at = np.empty(len(batch), np.int64)
-            for value in np.unique(length):
-                a, b = begins[value], begins[value + 1]
-                mine = length == value
-                at[mine] = a + np.searchsorted(ranks[a:b], rank[mine], "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])],
-                [*columns, "sequence_id", "offset"],
-            )
-
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.select(*columns, "_rank").mapInArrow(place, schema)
+        length, rank, at = length.to_numpy(), rank.to_numpy(), np.empty(len(length), np.int64)
+        for value in np.unique(length):
+            a, b = np.searchsorted(lengths, [value, value + 1])
+            mine = length == value
+            at[mine] = a + np.searchsorted(ranks[a:b], rank[mine], "right") - 1
+        return pd.DataFrame({"sequence_id": sequences[at] + rank - ranks[at], "offset": offsets[at]})
+
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    first = stored(made.select("length", "task", F.coalesce(F.sum("made").over(earlier), F.lit(0)).alias("first")), "packing")
+    placed = pieces.join(first, ["length", "task"]).withColumn("place", place("length", F.col("nth") + F.col("first")))
+    return placed.select(*columns, "place.sequence_id", "place.offset")
 
 
 def packed_sequences(documents: DataFrame, vocabulary: str, end_id: int = 1, max_length: int = 2048) -> DataFrame:

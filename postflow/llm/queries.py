@@ -59,7 +59,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.tokenized_pieces(read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json").decode())
-    return packing.pack(stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "packing"))
+    return packing.pack(stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "task", "nth"), "packing"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

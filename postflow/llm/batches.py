@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 
+def give_back() -> None:
+    """Return freed memory to the machine, as Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of whole rows with at most ``max_bytes`` of text each
     (a single longer text makes a slice of its own), so that memory stays bounded."""
@@ -25,8 +33,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int
             total += int(size)
         if first < len(sizes):
             yield batch.slice(first)
-    # Python workers live on between tasks; what Arrow has freed goes back to the machine.
-    pa.default_memory_pool().release_unused()
+    give_back()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm import words
-from postflow.llm.batches import slices, utf8
+from postflow.llm.batches import give_back, slices, utf8
 from postflow.llm.bloom import bits_of, block_of, bloom_filter, may_hold
 from postflow.llm.names import unused
 from postflow.operators.graph import components
@@ -215,6 +215,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 overlap = int((both[1:] == both[:-1]).sum())
                 linked[k] = 100 * overlap >= percent * (len(both) - overlap)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
+        give_back()
 
     one, other = (sets.select(F.col("doc_id").alias(k), F.col("grams").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")

@@ -23,7 +23,7 @@ _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes for which powers of the hash base are kept.
-_TABLE = 2 << 20
+_TABLE = 1 << 20
 
 
 @cache

@@ -15,7 +15,7 @@ from postflow.jobs import news as news_jobs
 from postflow.jobs import reddit as reddit_jobs
 from postflow.jobs import social as social_jobs
 from postflow.jobs.gazetteer import gazetteer_rows
-from postflow.operators import graph, mentions, merge, news, platforms, reddit, similarity
+from postflow.operators import graph, mentions, merge, news, platforms, reddit, search, similarity
 from postflow.operators.core import first_by, nonempty
 from postflow.session import read_table, stored, use_utc
 from postflow.sources import rss
@@ -262,6 +262,17 @@ def parish_mentions_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
         "area", counts["source"], counts["week"], "posts", (F.col("posts") / F.col("all_posts")).alias("share"))
 
 
+def search_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stored posts of all platforms that fit each search term of the news feeds best."""
+    return search.ranked(_canonical(spark, tables_dir), read_table(spark, tables_dir, "rss_feeds"))
+
+
+def emerging_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that each month's posts use more than the half year before: new local topics."""
+    created = F.to_date(parse_timestamp("created_at")).alias("created")
+    return search.emerging(_canonical(spark, tables_dir).select(created, "text"))
+
+
 INGESTS = {
     "bluesky": social_jobs.ingest_bluesky,
     "news": news_jobs.ingest_news,

@@ -49,6 +49,12 @@ def daily_volume_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.daily_volume(_archive(spark, tables_dir))
 
 
+def feed_profile_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's months, quarters and years, from one stored summary per day: posts, valid
+    rows, estimated distinct ids, and median and 90 % text length."""
+    return quality.period_profile(stored(quality.daily_summaries(_archive(spark, tables_dir)), "daily_summaries"))
+
+
 def posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored posts per feed and UTC hour of day of their parsed creation time, with
     distinct ids: the daily rhythm of each platform. Unparseable dates are left out."""

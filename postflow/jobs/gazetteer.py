@@ -156,6 +156,12 @@ def write_gazetteer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_snapshot(spark, path, GAZ_SCHEMA, sep=";")
 
 
+def street_spelling_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map streets left apart by the enrichment although a register street differs by one
+    letter, for correction by hand."""
+    return gz.spelling_matches(osm_pairs(spark, tables_dir), gazetteer_rows(spark, tables_dir))
+
+
 # Reference statements (DuckDB, tables as views) stating what the jobs above return.
 
 SELECT_MUNICIPALITY_SQL = """

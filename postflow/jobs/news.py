@@ -123,3 +123,15 @@ def article_fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         "link", F.when(F.col("attempts").isNull(), "not_fetched").otherwise("failed").alias("reason"),
         F.coalesce("attempts", F.lit(0)).alias("attempts"), F.col("latest.http_status").alias("last_status"),
         "feeds", "first_batch")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of fetched pages without a usable article element, free of the menus and
+    link lists around it."""
+    return news.main_texts(_pages(spark, tables_dir))
+
+
+def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates per search term that no news fetch has covered, for a backfill to close."""
+    use_utc(spark)
+    return news.collection_gaps(read_table(spark, tables_dir, "rss_feeds"))

@@ -101,3 +101,35 @@ def area_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     before_n = F.coalesce(F.col("_b"), F.lit(0)).cast("bigint")
     return j.select("area", before_n.alias("before"), F.col("_a").cast("bigint").alias("after"),
                     (F.col("_a") - before_n).cast("bigint").alias("added"))
+
+
+def _one_letter_keys(names: DataFrame, whole: str, cut: str) -> DataFrame:
+    """``names`` once for each key under which a name with one letter more, less or replaced is
+    found: the name itself, and the name without each of its letters, alone and with its place."""
+    name = F.col("folded")
+    places = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+
+    def without(i):
+        rest = F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))
+        return F.array(F.concat(F.lit(cut), rest), F.concat(i.cast("string"), F.lit(":"), rest))
+
+    keys = F.concat(F.array(F.concat(F.lit(whole), name)), F.flatten(F.transform(places, without)))
+    return names.withColumn("key", F.explode(F.array_distinct(keys)))
+
+
+def spelling_matches(map_streets: DataFrame, register: DataFrame) -> DataFrame:
+    """Map streets that no register street of their area matches, with each register street
+    whose folded name differs by exactly one letter: ``map_street, map_area, street, area,
+    same_area``. Both inputs hold ``street, area``.
+
+    Names that differ by one letter are equal once that letter is left out, so an equi-join
+    finds them all, and names are never compared with each other.
+    """
+    known = register.select("street", "area", fold("street").alias("folded")).distinct()
+    drawn = map_streets.select("street", "area", fold("street").alias("folded")).distinct()
+    open_ = drawn.join(known, ["folded", "area"], "left_anti").select(
+        F.col("street").alias("map_street"), F.col("area").alias("map_area"), "folded")
+    # One side's whole name meets the other side's shortened one.
+    left = _one_letter_keys(open_, "a:", "b:").withColumnRenamed("folded", "map_folded")
+    pairs = left.join(_one_letter_keys(known, "b:", "a:"), "key").where("map_folded <> folded")
+    return pairs.select("map_street", "map_area", "street", "area", F.col("map_area").eqNullSafe(F.col("area")).alias("same_area")).distinct()

@@ -158,3 +158,29 @@ def text_length_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
         .select("feed", "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
     )
+
+
+def daily_summaries(posts: DataFrame) -> DataFrame:
+    """One mergeable summary per feed and creation day: exact counts, a sketch of the distinct
+    ids (error about 2 %) and one of the stripped text lengths (rank error below 1 %)."""
+    day = F.to_date(parse_timestamp("created_at"))
+    size = F.length(strip("text"))
+    valid = F.coalesce(size > 0, F.lit(False)) & nonempty("source")
+    return posts.select(
+        "feed", day.alias("day"), valid.alias("valid"), F.when(nonempty("platform_id"), F.col("platform_id")).alias("id"),
+        F.when(size > 0, size.cast("bigint")).alias("size"),
+    ).where("day IS NOT NULL").groupBy("feed", "day").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("valid").alias("valid_rows"), F.hll_sketch_agg("id", 12).alias("ids"),
+        F.count("size").alias("texts"), F.kll_sketch_agg_bigint("size", 400).alias("sizes"))
+
+
+def period_profile(summaries: DataFrame) -> DataFrame:
+    """Months, quarters and years of each feed from :func:`daily_summaries` alone: ``feed,
+    period, start, posts, valid_rows, ids, text_p50, text_p90``."""
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("start")) for p in ("month", "quarter", "year")])
+    merged = summaries.select("*", F.explode(periods).alias("p")).groupBy("feed", "p.period", "p.start").agg(
+        F.sum("posts").alias("posts"), F.sum("valid_rows").alias("valid_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("ids"), F.sum("texts").alias("texts"),
+        F.kll_merge_agg_bigint(F.when(F.col("texts") > 0, F.col("sizes")), 400).alias("sizes"))
+    quantiles = [F.when(F.col("texts") > 0, F.kll_sketch_get_quantile_bigint("sizes", F.lit(q))).alias(n) for n, q in (("text_p50", 0.5), ("text_p90", 0.9))]
+    return merged.select("feed", "period", "start", "posts", "valid_rows", "ids", *quantiles)

@@ -11,7 +11,7 @@ blocks of columns, and bounds that follow from the set sizes keep it small:
 * Sets whose sizes differ too much, or whose overlap summed over 256 classes of n-grams
   can't reach the bound, are dropped before their n-grams are compared.
 
-Documents with equal sets count as one. Large groups of near copies are linked to a hub
+Documents with equal sets count as one. Large groups of near copies are linked to a few hubs
 first; the remaining pairs are examined only across the components found that way. All links
 between components are thus found, without listing the pairs inside a group.
 """
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm import words
@@ -42,6 +42,9 @@ SHARED_PERCENT = 10
 #: Documents of one n-gram that are compared in one go.
 TILE = 2000
 CLASSES = 256
+#: Rounds in which documents are compared with hubs, and different hubs for a document in each.
+HUB_ROUNDS = 2
+HUBS = 8
 
 
 def _profile(width: int):
@@ -249,8 +252,19 @@ def _across(percent: int):
     return run
 
 
-def _size_class(n: Column, percent: int) -> Column:
-    return F.floor(F.log(n) / float(np.log(100 / percent)))
+def _hub_pairs(labelled: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents and hubs that no links connect yet. A hub is one of the
+    documents that share an n-gram and have about the same size.
+
+    The first round takes the least document of each n-gram. A near copy of most of its group
+    may still differ too much from that one, so later rounds draw several hubs. Every other round
+    moves the size classes by half a class, so that groups on their bounds grow together."""
+    size_class = F.floor(F.log("n") / float(np.log(100 / percent)) + turn % 2 / 2)
+    rank = F.xxhash64("doc_id", F.pmod(F.xxhash64("gram"), F.lit(HUBS)), F.lit(turn)) if turn else F.col("doc_id")
+    sized = labelled.withColumn("size_class", size_class)
+    hubs = sized.groupBy("gram", "size_class").agg(F.min_by(F.struct("doc_id", "component"), rank).alias("hub"))
+    met = sized.join(hubs, ["gram", "size_class"]).where("component <> hub.component")
+    return met.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
 
 
 def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -286,7 +300,7 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
         .withColumn("leading", F.count(F.lit(1)).over(Window.partitionBy("doc_id")))
         .where(F.col("leading") >= enough)
         .join(copies, "doc_id", "left")
-        .select("gram", F.coalesce("first", "doc_id").alias("doc_id"), "n", _size_class(F.col("n"), percent).alias("size_class"))
+        .select("gram", F.coalesce("first", "doc_id").alias("doc_id"), "n")
         .distinct()
     )
     shared = stored(shared, "near_copies")
@@ -296,14 +310,12 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     sets = stored(keyed.mapInArrow(_sets(width, wanted), "doc_id long, grams binary, classes binary"), "near_copies")
     wanted.destroy()
 
-    hubs = shared.groupBy("gram", "size_class").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    stars = shared.join(hubs, ["gram", "size_class"]).where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(stars, sets, percent), "near_copies")
-
-    labelled = (
-        shared.join(components(links), F.col("doc_id") == F.col("node"), "left")
-        .select("gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    )
+    labelled, links = shared.withColumn("component", F.col("doc_id")), None
+    for turn in range(HUB_ROUNDS):
+        new = stored(_verified(_hub_pairs(labelled, percent, turn), sets, percent), "near_copies")
+        links = new if links is None else links.union(new)
+        labelled = shared.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
+            "gram", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     mixed = (
         labelled.groupBy("gram")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))

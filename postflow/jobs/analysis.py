@@ -15,7 +15,7 @@ from postflow.jobs import news as news_jobs
 from postflow.jobs import reddit as reddit_jobs
 from postflow.jobs import social as social_jobs
 from postflow.jobs.gazetteer import gazetteer_rows
-from postflow.operators import graph, mentions, merge, news, platforms, reddit, search, similarity
+from postflow.operators import graph, history, mentions, merge, news, platforms, reddit, search, similarity
 from postflow.operators.core import first_by, nonempty
 from postflow.session import read_table, stored, use_utc
 from postflow.sources import rss
@@ -125,6 +125,22 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
                       parse_timestamp("created_at").alias("created_ts"), F.col("n_comments").cast("int"))
 
 
+def post_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wording that the landed posts of all sources have had, with the runs between which
+    each was current, so that edits stay traceable."""
+    use_utc(spark)
+    columns = ["source", "platform_id", "title", "text", "batch_id", "page_id", "item_no"]
+    items = rss.read_rss_items(read_table(spark, tables_dir, "rss_feeds"))
+    articles = news.news_posts(items.where(nonempty("link")), read_table(spark, tables_dir, "article_html"))
+    listing = read_table(spark, tables_dir, "reddit_listing").where(nonempty("id")).select(
+        F.lit("reddit").alias("source"), F.col("id").alias("platform_id"), "title", clean_text("selftext").alias("text"),
+        "batch_id", F.col("seq").alias("page_id"), F.lit(0).alias("item_no"))
+    sightings = (
+        articles.withColumnRenamed("feed_id", "page_id").select(*columns).unionByName(listing)
+        .unionByName(platforms.post_sightings(read_table(spark, tables_dir, "api_pages")).select(*columns)))
+    return history.versions(sightings, ["page_id", "item_no"])
+
+
 def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long posts wait for their first and their median comment, per platform and month of
     the post: posts, those with a comment, and the medians of both waits in seconds. Comments

@@ -7,13 +7,16 @@ item is ``(batch_id, page_id, item_no)``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.dates import parse_timestamp
 from postflow.operators.core import first_by
 from postflow.schemas import COMMENTS, INGEST_COLUMNS, comment, empty_comments, empty_metrics, metrics
-from postflow.sources.landing import usable_items, vget
+from postflow.sources.landing import usable, usable_items, vget
 
 ARRIVAL = ("batch_id", "page_id", "item_no")
 
@@ -161,6 +164,11 @@ def gate_children(videos: DataFrame, comments: DataFrame) -> DataFrame:
     return top.unionByName(replies)
 
 
+def _youtube_comment() -> Column:
+    return comment(F.col("comment_id"), F.col("parent_id"), F.col("author"), F.col("comment_text"), None,
+                   F.col("published_date"), F.col("likes"))
+
+
 def assemble_youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """One post per video id (earliest video row), its comments nested: each top-level
     comment by arrival, followed by its replies by arrival; unknown videos' comments dropped."""
@@ -178,8 +186,7 @@ def assemble_youtube_posts(videos: DataFrame, comments: DataFrame) -> DataFrame:
         "video_id",
         F.struct(
             F.col("_g").alias("g"), F.col("parent_id").isNotNull().alias("r"), own.alias("o"),
-            comment(F.col("comment_id"), F.col("parent_id"), F.col("author"), F.col("comment_text"), None,
-                    F.col("published_date"), F.col("likes")).alias("c"),
+            _youtube_comment().alias("c"),
         ).alias("_e"),
     )
     nested = packed.groupBy("video_id").agg(F.array_sort(F.collect_list("_e")).alias("_l")).select(
@@ -227,9 +234,9 @@ def normalize_facebook(pages: DataFrame) -> DataFrame:
     )
 
 
-def _child_comments(pages: DataFrame, platform: str, kind: str, url_path: str | None) -> DataFrame:
-    """``(parent, comments)``: usable child items per parent id (the page's request_key),
-    one per child id with its earliest arrival, in arrival order."""
+def _children(pages: DataFrame, platform: str, kind: str, url_path: str | None) -> DataFrame:
+    """``(parent, child_id, c)`` and arrival of the usable child items of each parent id (the
+    page's request_key), one per child id with its earliest arrival."""
     items = usable_items(pages, platform, kind)
     rows = items.select(
         F.col("request_key").alias("parent"), F.col("item_id").alias("child_id"), *ARRIVAL,
@@ -242,8 +249,12 @@ def _child_comments(pages: DataFrame, platform: str, kind: str, url_path: str |
             likes=vget("item", "$.like_count", "bigint"),
         ).alias("c"),
     )
-    first = first_by(rows, ["parent", "child_id"], arrival())
-    packed = first.select("parent", F.struct(F.struct(*arrival()).alias("o"), F.col("c")).alias("e"))
+    return first_by(rows, ["parent", "child_id"], arrival())
+
+
+def _child_comments(pages: DataFrame, platform: str, kind: str, url_path: str | None) -> DataFrame:
+    """``(parent, comments)``: the children of each parent id in arrival order."""
+    packed = _children(pages, platform, kind, url_path).select("parent", F.struct(F.struct(*arrival()).alias("o"), F.col("c")).alias("e"))
     return packed.groupBy("parent").agg(F.array_sort(F.collect_list("e")).alias("l")).select(
         "parent", F.transform("l", lambda e: e["c"]).alias("comments")
     )
@@ -333,28 +344,57 @@ def to_ingest(posts: DataFrame, winner_order: list[Column], extra: tuple[str, ..
 
 # All platforms ----------------------------------------------------------------------
 
+# Where posts are landed: platform and kind of page, then where an item holds the post's author,
+# title, text and creation time (None: the platform has none).
+POST_PATHS = {
+    ("bluesky", "search"): ("$.author.handle", None, "$.record.text", "$.record.created_at"),
+    ("facebook", "posts"): (None, None, "$.message", "$.created_time"),
+    ("instagram", "media"): (None, None, "$.caption", "$.timestamp"),
+    ("threads", "posts"): ("$.username", None, "$.text", "$.timestamp"),
+    ("youtube", "videos"): ("$.snippet.channelTitle", "$.snippet.title", "$.snippet.description", "$.snippet.publishedAt"),
+}
+
+
+def post_sightings(pages: DataFrame) -> DataFrame:
+    """``source, platform_id, author, title, text, created_at`` of every usable post item of all
+    platforms, with its arrival columns, from one reading of ``pages``. A missing text is ''
+    where the platform's posts may lack one, and null for Bluesky posts and YouTube videos."""
+    kinds = [(F.col("platform") == platform) & (F.col("kind") == kind) for platform, kind in POST_PATHS]
+    items = usable(pages.where(reduce(or_, kinds)))
+
+    def field(n: int) -> Column:
+        known = [F.when(F.col("platform") == platform, vget("item", paths[n]))
+                 for (platform, _), paths in POST_PATHS.items() if paths[n]]
+        return F.coalesce(*known)
+
+    may_lack_text = F.col("platform").isin("facebook", "instagram", "threads")
+    return items.select(
+        F.col("platform").alias("source"), F.col("item_id").alias("platform_id"), field(0).alias("author"),
+        field(1).alias("title"), F.coalesce(field(2), F.when(may_lack_text, "")).alias("text"),
+        field(3).alias("created_at"), *ARRIVAL)
+
+
 def landing_posts(pages: DataFrame) -> DataFrame:
     """Canonical columns of every usable post item in ``pages`` with its winner order:
     newest run first for refreshed platforms, earliest arrival for YouTube videos."""
-    newest = F.struct((-F.col("batch_id")).alias("o1"), F.col("page_id").alias("o2"), F.col("item_no").alias("o3"))
-    oldest = F.struct(F.col("batch_id").alias("o1"), F.col("page_id").alias("o2"), F.col("item_no").alias("o3"))
-    cols = ["source", "platform_id", "author", "text", "created_at", "batch_id"]
-    b = usable_items(pages, "bluesky", "search").select(
-        F.lit("bluesky").alias("source"), F.col("item_id").alias("platform_id"),
-        vget("item", "$.author.handle").alias("author"), vget("item", "$.record.text").alias("text"),
-        vget("item", "$.record.created_at").alias("created_at"), "batch_id", newest.alias("_ord"))
-    fb = normalize_facebook(pages).select(*cols, newest.alias("_ord"))
-    ig = usable_items(pages, "instagram", "media").select(
-        F.lit("instagram").alias("source"), F.col("item_id").alias("platform_id"), F.lit(None).cast("string").alias("author"),
-        F.coalesce(vget("item", "$.caption"), F.lit("")).alias("text"),
-        vget("item", "$.timestamp").alias("created_at"), "batch_id", newest.alias("_ord"))
-    th = usable_items(pages, "threads", "posts").select(
-        F.lit("threads").alias("source"), F.col("item_id").alias("platform_id"),
-        vget("item", "$.username").alias("author"),
-        F.coalesce(vget("item", "$.text"), F.lit("")).alias("text"),
-        vget("item", "$.timestamp").alias("created_at"), "batch_id", newest.alias("_ord"))
-    yt = normalize_youtube_videos(pages).select(
-        F.lit("youtube").alias("source"), F.col("video_id").alias("platform_id"), F.col("channel").alias("author"),
-        F.coalesce(F.col("description"), F.lit("")).alias("text"), F.col("published_date").alias("created_at"),
-        "batch_id", oldest.alias("_ord"))
-    return b.unionByName(fb).unionByName(ig).unionByName(th).unionByName(yt)
+    video = F.col("source") == "youtube"
+    order = F.struct(F.when(video, F.col("batch_id")).otherwise(-F.col("batch_id")).alias("o1"),
+                     F.col("page_id").alias("o2"), F.col("item_no").alias("o3"))
+    text = F.when(video, F.coalesce("text", F.lit(""))).otherwise(F.col("text"))
+    return post_sightings(pages).select(
+        "source", "platform_id", "author", text.alias("text"), "created_at", "batch_id", order.alias("_ord"))
+
+
+def post_comments(pages: DataFrame) -> DataFrame:
+    """``source, platform_id, c`` for every comment under a post of the five platforms, as the
+    platform's normaliser nests it, one row each: a post with very many never becomes one row."""
+    facebook = first_by(normalize_facebook(pages).select("platform_id", "comments", *ARRIVAL), ["platform_id"], newest_then_arrival())
+    embedded = facebook.select(F.lit("facebook").alias("source"), "platform_id", "comments").unionByName(
+        bluesky_thread_comments(pages).select(F.lit("bluesky").alias("source"), F.col("uri").alias("platform_id"), "comments"))
+    rows = embedded.select("source", "platform_id", F.explode("comments").alias("c"))
+    for platform, kind, url in (("instagram", "comments", None), ("threads", "replies", "$.permalink")):
+        children = _children(pages, platform, kind, url)
+        rows = rows.unionByName(children.select(F.lit(platform).alias("source"), F.col("parent").alias("platform_id"), "c"))
+    youtube = normalize_youtube_comments(pages).select(
+        F.lit("youtube").alias("source"), F.col("video_id").alias("platform_id"), _youtube_comment().alias("c"))
+    return rows.unionByName(youtube)

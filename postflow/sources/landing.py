@@ -99,11 +99,15 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def usable(pages: DataFrame) -> DataFrame:
+    """Usable items of ``pages``: page status 200, parseable payload, object item with a
+    non-blank id."""
+    return page_items(pages.where(F.col("http_status") == 200)).where(F.col("is_object") & ~is_blank("item_id"))
+
+
 def usable_items(pages: DataFrame, platform: str, kind: str) -> DataFrame:
-    """Usable items of one platform and kind: page status 200, parseable payload,
-    object item with a non-blank id. Filters reach the parquet scan before parsing."""
-    scoped = pages.where((F.col("platform") == platform) & (F.col("kind") == kind) & (F.col("http_status") == 200))
-    return page_items(scoped).where(F.col("is_object") & ~is_blank("item_id"))
+    """Usable items of one platform and kind. Filters reach the parquet scan before parsing."""
+    return usable(pages.where((F.col("platform") == platform) & (F.col("kind") == kind)))
 
 
 def unnest_pages(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ never read, and a retried attempt simply commits another folder.
 * :class:`SnapshotStore` keeps numbered versions of one table (an archive, a clean view);
   a run reads the latest committed version as its base and commits the next one.
 * :class:`IngestState` names the folders of an ingest job and lets its data last between runs.
+* :class:`Releases` keeps sets of tables that readers get together or not at all.
 * :class:`BatchOutputs` keeps one output per micro-batch of a stream; a replayed
   micro-batch commits a new folder and readers take one committed folder per micro-batch.
 """
@@ -102,6 +103,31 @@ class SnapshotStore(_CommitLog):
         return written
 
 
+class Releases(_CommitLog):
+    """Numbered releases, each a folder with one table per dataset. The root folder is the name
+    that readers use: it always gives the newest complete release."""
+
+    def begin(self) -> str:
+        """The folder of a new release, which no reader sees before :meth:`publish`."""
+        return f"{self.root}/{uuid.uuid4().hex}"
+
+    def add(self, release: str, dataset: str, rows: DataFrame) -> DataFrame:
+        """Write one dataset of a release and return it as stored."""
+        rows.write.mode("errorifexists").parquet(f"{release}/{dataset}")
+        return self.spark.read.schema(rows.schema).parquet(f"{release}/{dataset}")
+
+    def publish(self, release: str) -> None:
+        """Make a finished release the newest."""
+        self._record(max(self._paths(), default=0) + 1, release)
+
+    def read(self, dataset: str) -> DataFrame:
+        """One dataset of the newest complete release."""
+        paths = self._paths()
+        if not paths:
+            raise FileNotFoundError(f"no release is complete under {self.root}")
+        return self.spark.read.parquet(f"{paths[max(paths)]}/{dataset}")
+
+
 class IngestState:
     """Where one ingest job keeps its data.
 

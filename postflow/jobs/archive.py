@@ -16,7 +16,7 @@ from postflow.schemas import ARCHIVE
 from postflow.session import new_run_dir, read_table, stored, use_utc
 from postflow.sql_text import DATE_SHAPES_RE2, fold_sql, parse_ts_sql, strip_sql
 from postflow.sources.files import read_json_archive, write_json_snapshot
-from postflow.sources.snapshots import SnapshotStore
+from postflow.sources.snapshots import Exports, SnapshotStore
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,11 +198,12 @@ def import_relational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record", *key, "item", "title", "author", "text", "url", "comment_id", "parent_id", "created_ts", "value")
 
 
-def json_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the archive as JSON (nulls and non-ASCII kept) and read it back typed."""
+def json_archive_roundtrip(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Write the archive as JSON (nulls and non-ASCII kept) and read it back typed. With a
+    ``state_dir`` it replaces the export before: ``Exports`` over its ``archive_json`` names the newest."""
     a = _archive(spark, tables_dir)
-    path = new_run_dir(spark, "json_archive") + "/archive"
-    write_json_snapshot(a, path)
+    exports = Exports(spark, f"{state_dir or new_run_dir(spark, 'json_archive')}/archive_json")
+    path = exports.replace(lambda new: write_json_snapshot(a, new))
     schema = a.schema if set(a.columns) == set(ARCHIVE.fieldNames()) else ARCHIVE
     return read_json_archive(spark, path, schema)
 

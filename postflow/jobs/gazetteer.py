@@ -11,7 +11,7 @@ from postflow.operators.core import with_position
 from postflow.plans import pipelines
 from postflow.session import new_run_dir, read_table, use_utc
 from postflow.sources.files import read_csv_snapshot, read_first_available, write_csv_snapshot
-from postflow.sources.snapshots import IngestState, SnapshotStore
+from postflow.sources.snapshots import Exports, IngestState, SnapshotStore
 from postflow.sql_text import fold_sql, strip_sql
 
 MUNICIPALITY = "Serravale"
@@ -148,11 +148,12 @@ def accumulate_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ordered(final)
 
 
-def write_gazetteer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the gazetteer as ``;`` CSV with a byte-order mark and read it back."""
+def write_gazetteer_csv(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Export the gazetteer as ``;`` CSV with a byte-order mark and read it back. With a ``state_dir``
+    it replaces the export before: ``Exports`` over its ``gazetteer_csv`` names the newest."""
     rows = gazetteer_rows(spark, tables_dir).select("street", "area")
-    path = new_run_dir(spark, "gazetteer_csv") + "/gazetteer"
-    write_csv_snapshot(rows, path, CSV_HEADER, sep=";", bom=True)
+    exports = Exports(spark, f"{state_dir or new_run_dir(spark, 'write_gazetteer_csv')}/gazetteer_csv")
+    path = exports.replace(lambda new: write_csv_snapshot(rows, new, CSV_HEADER, sep=";", bom=True))
     return read_csv_snapshot(spark, path, GAZ_SCHEMA, sep=";")
 
 

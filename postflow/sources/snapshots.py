@@ -9,6 +9,7 @@ never read, and a retried attempt simply commits another folder.
   a run reads the latest committed version as its base and commits the next one.
 * :class:`IngestState` names the folders of an ingest job and lets its data last between runs.
 * :class:`Releases` keeps sets of tables that readers get together or not at all.
+* :class:`Exports` keeps one dataset in a file format of its own, such as CSV, and names the newest.
 * :class:`BatchOutputs` keeps one output per micro-batch of a stream; a replayed
   micro-batch commits a new folder and readers take one committed folder per micro-batch.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,9 @@ class _CommitLog:
         self._record(key, path)
         return path
 
+    def _record_next(self, path: str) -> None:
+        self._record(max(self._paths(), default=0) + 1, path)
+
     def _paths(self) -> dict[int, str]:
         """The latest committed folder of every key (a small table: one row per commit)."""
         try:
@@ -118,7 +123,7 @@ class Releases(_CommitLog):
 
     def publish(self, release: str) -> None:
         """Make a finished release the newest."""
-        self._record(max(self._paths(), default=0) + 1, release)
+        self._record_next(release)
 
     def read(self, dataset: str) -> DataFrame:
         """One dataset of the newest complete release."""
@@ -128,6 +133,22 @@ class Releases(_CommitLog):
         return self.spark.read.parquet(f"{paths[max(paths)]}/{dataset}")
 
 
+class Exports(_CommitLog):
+    """One dataset exported again and again, each export replacing the one before."""
+
+    def replace(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new folder, then make it the newest export; returns the folder."""
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        write(path)
+        self._record_next(path)
+        return path
+
+    def newest(self) -> str | None:
+        """The folder of the newest complete export, or None before the first."""
+        paths = self._paths()
+        return paths[max(paths)] if paths else None
+
+
 class IngestState:
     """Where one ingest job keeps its data.
 

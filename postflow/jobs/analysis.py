@@ -93,34 +93,10 @@ def canonical_posts_all_platforms(spark: SparkSession, tables_dir: str) -> DataF
         F.lit("reddit").alias("source"), F.col("id").alias("platform_id"),
         reddit.author_or_deleted().alias("author"), clean_text("selftext").alias("text"),
         format_epoch("created_utc").alias("created_at"), F.coalesce(F.col("_n"), F.lit(0)).alias("n_comments"))
-    newest = platforms.newest_then_arrival()
-
-    def refreshed(df: DataFrame) -> DataFrame:
-        n = F.col("n_comments") if "n_comments" in df.columns else F.size("comments")
-        df = df.where(nonempty("platform_id")).select(
-            "source", "platform_id", "author", "text", "created_at", n.alias("n_comments"),
-            "batch_id", "page_id", "item_no")
-        return first_by(df, ["source", "platform_id"], newest).select(*cols)
-
-    def counted(posts: DataFrame, platform: str, kind: str) -> DataFrame:
-        c = platforms.child_counts(pages, platform, kind)
-        j = posts.join(c, posts["platform_id"] == c["parent"], "left")
-        return j.withColumn("n_comments", F.coalesce(F.col("n_children"), F.lit(0)).cast("int"))
-
-    videos = first_by(platforms.normalize_youtube_videos(pages), ["video_id"], platforms.arrival())
-    per_video = platforms.normalize_youtube_comments(pages).groupBy("video_id").agg(F.count(F.lit(1)).alias("_n"))
-    yt = videos.join(per_video, "video_id", "left").select(
-        F.lit("youtube").alias("source"), F.col("video_id").alias("platform_id"), F.col("channel").alias("author"),
-        F.coalesce(F.col("description"), F.lit("")).alias("text"), F.col("published_date").alias("created_at"),
-        F.coalesce(F.col("_n"), F.lit(0)).alias("n_comments"))
-    out = (
-        news_rows.unionByName(rd)
-        .unionByName(refreshed(platforms.normalize_bluesky(pages)))
-        .unionByName(yt.where(nonempty("platform_id")))
-        .unionByName(refreshed(platforms.normalize_facebook(pages)))
-        .unionByName(refreshed(counted(platforms.instagram_media(pages), "instagram", "comments")))
-        .unionByName(refreshed(counted(platforms.threads_posts(pages), "threads", "replies")))
-    )
+    landed = first_by(platforms.landing_posts(pages), ["source", "platform_id"], [F.col("_ord")])
+    per_post = platforms.post_comments(pages).groupBy("source", "platform_id").agg(F.count(F.lit(1)).alias("_n"))
+    social = landed.join(per_post, ["source", "platform_id"], "left").withColumn("n_comments", F.coalesce(F.col("_n"), F.lit(0)))
+    out = news_rows.unionByName(rd).unionByName(social.select(*cols))
     return out.select("source", "platform_id", "author", "text", "created_at",
                       parse_timestamp("created_at").alias("created_ts"), F.col("n_comments").cast("int"))
 

@@ -260,13 +260,6 @@ def _child_comments(pages: DataFrame, platform: str, kind: str, url_path: str |
     )
 
 
-def child_counts(pages: DataFrame, platform: str, kind: str) -> DataFrame:
-    """``(parent, n_children)``: distinct usable child ids per parent id, counted with a
-    partial aggregate (no arrays are built)."""
-    items = usable_items(pages, platform, kind).select(F.col("request_key").alias("parent"), F.col("item_id"))
-    return items.groupBy("parent").agg(F.count_distinct("item_id").alias("n_children"))
-
-
 def instagram_media(pages: DataFrame) -> DataFrame:
     """Canonical columns of usable Instagram media items, without their comments."""
     items = usable_items(pages, "instagram", "media")

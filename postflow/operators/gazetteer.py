@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postflow.functions.text import compose_street, fold, normalize_area, postal_key
 from postflow.operators.merge import drop_missing
@@ -57,12 +58,13 @@ def add_curated_rows(streets: DataFrame, additions: DataFrame) -> DataFrame:
     return streets.unionByName(additions.select("street", "area")).distinct()
 
 
-def osm_street_names(pages: DataFrame) -> DataFrame:
-    """Distinct ``(osm_area, street)``: named elements of usable OSM way pages."""
+def osm_street_names(pages: DataFrame, *beside: str) -> DataFrame:
+    """Distinct ``(osm_area, street)``: named elements of usable OSM way pages. Page columns named
+    in ``beside`` are kept, such as the run that landed the page."""
     osm = pages.where((F.col("platform") == "osm") & (F.col("kind") == "ways") & (F.col("http_status") == 200))
     p = parse_pages(osm).where(F.col("doc").isNotNull() & F.col("items").isNotNull())
-    names = p.select(F.col("request_key").alias("osm_area"), F.explode_outer("items").alias("e")).select(
-        "osm_area", vget("e", "$.tags.name").alias("street")
+    names = p.select(*beside, F.col("request_key").alias("osm_area"), F.explode_outer("items").alias("e")).select(
+        *beside, "osm_area", vget("e", "$.tags.name").alias("street")
     )
     return names.where(F.col("street").isNotNull()).distinct()
 
@@ -71,7 +73,7 @@ def map_area_aliases(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """OSM names mapped to parishes through the alias list (exact, many to one); areas
     without an alias never appear. The alias list is a curated lookup."""
     a = aliases.select(F.col("osm_name").alias("osm_area"), "area")
-    return names.join(a, "osm_area").select("osm_area", "street", "area")
+    return names.join(a, "osm_area").select(*names.columns, "area")
 
 
 def merge_by_folded_name(pairs: DataFrame) -> DataFrame:
@@ -85,6 +87,22 @@ def enrich(base: DataFrame, osm_pairs: DataFrame) -> DataFrame:
     return merge_by_folded_name(base.select("street", "area").unionByName(osm_pairs.select("street", "area")))
 
 
+def enrich_by_run(base: DataFrame, run_pairs: DataFrame) -> DataFrame:
+    """What each run changes when the runs of ``run_pairs`` (``batch_id, street, area``) enrich
+    ``base`` one after another, by ascending ``batch_id``: ``batch_id, street, area`` of the
+    streets that a run adds and of those to which it brings a lower spelling.
+
+    The result of a run is :func:`enrich` of ``base`` with the changes up to that run.
+    """
+    rows = base.select(F.lit(None).cast("bigint").alias("batch_id"), "street", "area").unionByName(
+        run_pairs.select("batch_id", "street", "area"))
+    lowest = rows.groupBy("batch_id", fold("street").alias("_f"), "area").agg(F.min("street").alias("street"))
+    earlier = Window.partitionBy("_f", "area").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = lowest.withColumn("_known", F.min("street").over(earlier))
+    changed = F.col("_known").isNull() | (F.col("street") < F.col("_known"))
+    return known.where(F.col("batch_id").isNotNull() & changed).select("batch_id", "street", "area")
+
+
 def blank_area_as_null(gazetteer: DataFrame) -> DataFrame:
     """A gazetteer read back from CSV has null where the writer had ''; use that form."""
     return gazetteer.withColumn("area", F.when(F.col("area") != "", F.col("area")))

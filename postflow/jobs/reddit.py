@@ -10,7 +10,7 @@ from postflow.functions.text import clean_text as clean
 from postflow.operators import reddit
 from postflow.operators.core import first_by
 from postflow.plans import pipelines
-from postflow.schemas import INGEST_COLUMNS
+from postflow.schemas import COMMENTS
 from postflow.session import expect_long_rows, new_run_dir, read_table, use_utc
 from postflow.sources.files import append_csv, read_csv_log
 from postflow.sql_text import WHITE_SPACE
@@ -153,7 +153,11 @@ MARKS_SCHEMA = "source string, high_water double"
 def ingest_reddit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """New posts after the stored mark appended to the raw log, the clean view written,
     then the advanced mark stored (data first, so a crash never skips posts). With a
-    ``state_dir`` the log and the mark of the run before are continued."""
+    ``state_dir`` the log and the mark of the run before are continued.
+
+    The raw log keeps posts and comments in two tables, tied by the ingest that added them: a
+    post seen in many runs has one log row for each, but its thread is logged once an ingest."""
+    expect_long_rows(spark)
     listing = _listing(spark, tables_dir)
     state = IngestState(spark, "ingest_reddit", state_dir)
     mark_store = SnapshotStore(spark, state.kept + "/sync_marks")
@@ -163,12 +167,18 @@ def ingest_reddit(spark: SparkSession, tables_dir: str, state_dir: str | None =
     m = F.lit(marks.where(F.col("source") == SOURCE).agg(F.max("high_water")).scalar()).cast("double")
     bad = reddit.after_mark(listing, m).where(F.col("id").isNull() | F.col("created_utc").isNull())
     bad.write.mode("errorifexists").parquet(state.run + "/quarantine")
-    raw_log = state.kept + "/raw_log"
-    pipelines.reddit_posts(listing, _replies(spark, tables_dir), m).write.mode("append").parquet(raw_log)
-    view = pipelines.reddit_clean_view(spark.read.parquet(raw_log))
+    ingest = F.lit(state.run.rsplit("/", 1)[-1]).alias("ingest")
+    posts = pipelines.reddit_posts(listing, m).select(ingest, "*")
+    entries = reddit.comment_entries(_replies(spark, tables_dir)).withColumnRenamed("post_id", "platform_id")
+    comments = entries.join(posts.select("platform_id"), "platform_id", "left_semi").select(ingest, "*")
+    raw_log, raw_comments = state.kept + "/raw_log", state.kept + "/raw_comments"
+    comments.write.mode("append").parquet(raw_comments)
+    posts.write.mode("append").parquet(raw_log)
+    view = pipelines.reddit_clean_view(spark.read.schema(posts.schema.add("comments", COMMENTS)).parquet(raw_log),
+                                       spark.read.schema(comments.schema).parquet(raw_comments))
     seen_max = listing.agg(F.max("created_utc")).scalar()
     new_mark = F.greatest(m, F.lit(seen_max).cast("double"))
-    out = state.archive.commit_next(view.select(*INGEST_COLUMNS).withColumn("new_mark", new_mark))
+    out = state.archive.commit_next(view.withColumn("new_mark", new_mark))
     moved = spark.range(1).select(F.lit(SOURCE).alias("source"), new_mark.alias("high_water"))
     mark_store.commit_next(marks.where(F.col("source") != SOURCE).unionByName(moved))
     return out

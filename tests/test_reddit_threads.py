@@ -2,8 +2,10 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.jobs import reddit
+from postflow.schemas import INGEST_COLUMNS
 
 LISTING = ("batch_id long, seq long, listing string, id string, title string, author struct<name:string>, selftext string, "
            "created_utc double, url string, score long, num_comments long, subreddit string")
@@ -39,3 +41,22 @@ def test_every_sighting_has_its_thread_and_is_written_in_small_groups(spark, thr
     # A thread takes about 100 kB here, so that a group of 1 MB has room for few of them.
     parts = [pq.ParquetFile(f).metadata for f in tmp_path.glob("out/*.parquet")]
     assert max(m.row_group(i).num_rows for m in parts for i in range(m.num_row_groups)) <= 30
+
+
+def test_the_ingest_logs_a_thread_once(spark, threads, tmp_path):
+    state = f"{tmp_path}/state"
+    view = {r.platform_id: r for r in reddit.ingest_reddit(spark, threads, state).collect()}
+    assert {i: (len(r.comments), r.batch_id) for i, r in view.items()} == {"long": (COMMENTS, SIGHTINGS), "alone": (0, 1)}
+    assert [c.comment_id for c in view["long"].comments] == [f"c{n:03}" for n in range(COMMENTS)]
+    assert spark.read.parquet(f"{state}/ingest_reddit/raw_log").count() == SIGHTINGS + 1
+    assert spark.read.parquet(f"{state}/ingest_reddit/raw_comments").distinct().count() == COMMENTS
+    # A later ingest that finds nothing new keeps the posts and the comments that they had.
+    assert {r.platform_id: r.comments for r in reddit.ingest_reddit(spark, threads, state).collect()} == {i: r.comments for i, r in view.items()}
+
+
+def test_a_log_with_comments_in_its_posts_is_continued(spark, threads, tmp_path):
+    state = f"{tmp_path}/state"
+    old = reddit.ingest_reddit(spark, threads).where("platform_id = 'long'").withColumn("title", F.lit("old"))
+    old.select(*INGEST_COLUMNS).write.parquet(f"{state}/ingest_reddit/raw_log")
+    view = {r.title: len(r.comments) for r in reddit.ingest_reddit(spark, threads, state).collect()}
+    assert view == {"old": COMMENTS, "t": COMMENTS, "a": 0}

@@ -11,7 +11,7 @@ three) words:
    streets' first words (a small table, which the planner broadcasts);
 3. the 1-, 2- and 3-word keys of the remaining windows are joined to the street keys;
 4. each candidate (post, street) is confirmed on the full text with the exact
-   boundary pattern.
+   boundary pattern; only texts with candidates are folded a second time for this.
 
 No post is compared with every street, and exploded rows carry only the post key.
 """
@@ -52,6 +52,11 @@ def street_keys(streets: DataFrame) -> DataFrame:
 def mentions(posts: DataFrame, streets: DataFrame, keys: Sequence[str] = ("batch_id", "seq")) -> DataFrame:
     """``(keys..., street, area)`` for each post naming a street; ``keys`` identify a
     post row and ``posts`` holds its ``text``."""
+    return _mentions_in_text(posts, streets, keys).select(*keys, "street", "area")
+
+
+def _mentions_in_text(posts: DataFrame, streets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`mentions` with the post's folded text ``ft``."""
     keys = list(keys)
     folded = posts.select(*keys, fold_spaced("text").alias("ft"))
     sk = street_keys(streets)
@@ -67,8 +72,10 @@ def mentions(posts: DataFrame, streets: DataFrame, keys: Sequence[str] = ("batch
     )
     g = windows.select(*keys, F.explode_outer(grams).alias("g")).select(*keys, "g.n", "g.key").distinct()
     cand = g.join(sk.drop("k1"), ["n", "key"]).select(*keys, "street", "area", "pattern").distinct()
-    confirmed = cand.join(folded, keys).where(F.expr("ft RLIKE pattern"))
-    return confirmed.select(*keys, "street", "area")
+    # One row a post, so that its text is folded once and after the join.
+    per_post = cand.groupBy(*keys).agg(F.collect_list(F.struct("street", "area", "pattern")).alias("_c"))
+    texts = posts.select(*keys, "text").join(per_post, keys).select(*keys, fold_spaced("text").alias("ft"), "_c")
+    return texts.select(*keys, "ft", F.inline("_c")).where(F.expr("ft RLIKE pattern")).drop("pattern")
 
 
 def tags(posts: DataFrame, streets: DataFrame, key: str) -> DataFrame:
@@ -78,20 +85,17 @@ def tags(posts: DataFrame, streets: DataFrame, key: str) -> DataFrame:
     names 'Rua Direita' only if that also stands elsewhere in the text. ``key`` tells the rows of
     ``posts`` apart. Streets of several areas, and spellings with one folded form, all count.
     """
-    named = mentions(posts, streets, [key]).withColumn("fs", fold_spaced("street"))
+    named = _mentions_in_text(posts, streets, [key]).groupBy(key, fold_spaced("street").alias("fs")).agg(
+        F.first("ft").alias("ft"), F.collect_set(F.struct("street", "area")).alias("streets"))
     # A text is cut before each occurrence, so the lengths of the pieces add up to its places.
     # The blank in front keeps the first place from being the text's beginning.
     cut = F.expr(rf"split(concat(' ', ft), concat('(?<!{_W})(?=\\Q', fs, '\\E(?!{_W}))'), -1)")
-    pieces = (
-        named.select(key, "fs").distinct()
-        .join(posts.select(key, fold_spaced("text").alias("ft")), key)
-        .select(key, "fs", F.posexplode(cut).alias("n", "piece"))
-        .select(key, "fs", "n", F.char_length("piece").alias("size"))
-    )
+    pieces = named.select(key, "fs", "streets", F.posexplode(cut).alias("n", "piece")).select(
+        key, "fs", "streets", "n", F.char_length("piece").alias("size"))
     earlier = Window.partitionBy(key, "fs").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     places = pieces.withColumn("start", F.sum("size").over(earlier)).where("n > 0").withColumn("end", F.col("start") + F.char_length("fs"))
     # Going from left to right, longer first, an occurrence lies inside another one exactly if
     # one before it reaches as far.
     before = Window.partitionBy(key).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     own = places.withColumn("reached", F.max("end").over(before)).where("reached IS NULL OR reached < end")
-    return named.join(own.select(key, "fs").distinct(), [key, "fs"], "left_semi").select(key, "street", "area").distinct()
+    return own.select(key, F.inline("streets")).distinct()

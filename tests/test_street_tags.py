@@ -44,3 +44,14 @@ def test_tags_survive_a_restart(spark, medium, tmp_path):
     parts = sorted(map(tuple, streams.stream_geotag_posts(spark, str(tables), run_dir=run, max_files=1).collect()), key=str)
     whole = sorted(map(tuple, streams.stream_geotag_posts(spark, medium).collect()), key=str)
     assert parts == whole and len(whole) > 10 and len({x[:3] for x in whole}) == len(whole)
+
+
+def test_texts_are_searched_once(spark, capsys):
+    posts = spark.createDataFrame([(1, "Obras na Rua Direita")], "id long, text string")
+    streets = spark.createDataFrame([("Rua Direita", "A"), ("Rua Direita", "B")], "street string, area string")
+    found = tags(posts, streets, "id")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "Rua Direita", "A"), (1, "Rua Direita", "B")]
+    capsys.readouterr()
+    found.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("Generate explode(regexp_extract_all(") == 1

@@ -13,7 +13,7 @@ from postflow.functions.text import is_blank, publisher_from_title as publisher
 from postflow.operators import news
 from postflow.operators.core import with_position
 from postflow.plans import pipelines
-from postflow.session import new_run_dir, read_table, use_utc
+from postflow.session import new_run_dir, read_table, stored, use_utc
 from postflow.sources import rss
 from postflow.sources.files import write_csv_snapshot
 from postflow.sources.snapshots import IngestState
@@ -76,30 +76,32 @@ def ingest_news(spark: SparkSession, tables_dir: str, state_dir: str | None = No
     new snapshot with a flat CSV copy; malformed feeds and items without link are
     quarantined. With a ``state_dir`` the archive of the run before takes the place of the
     stored one."""
-    feeds = read_table(spark, tables_dir, "rss_feeds")
-    items = _items(spark, tables_dir)
+    use_utc(spark)
+    # Stored, so that feeds and dates are parsed once for the quarantine and the archive.
+    found = stored(news.dated(rss.feed_rows(read_table(spark, tables_dir, "rss_feeds"))), "ingest_news")
+    items = rss.items_of(found)
     state = IngestState(spark, "ingest_news", state_dir)
     run = state.run
     bad_items = items.where(is_blank("link")).select("feed_id", "batch_id", F.lit("no_link").alias("reason"), "item_no")
-    rss.malformed_feeds(feeds).withColumn("item_no", F.lit(None).cast("int")).unionByName(bad_items).write.mode(
+    rss.malformed_of(found).withColumn("item_no", F.lit(None).cast("int")).unionByName(bad_items).write.mode(
         "errorifexists").parquet(run + "/quarantine")
     archive = read_table(spark, tables_dir, "post_archive").where(F.col("feed") == "news")
     pages = _pages(spark, tables_dir)
-    merged = pipelines.news_archive(feeds, pages, archive)
+    merged = pipelines.news_archive(items, pages, archive)
     if state.archive.latest_version():
         archive = state.archive.read(merged.schema)
-        merged = pipelines.news_archive(feeds, pages, archive)
-    stored = state.archive.commit_next(merged)
-    flat = stored.select("source", "platform_id", "title", "author", "text", "url", "created_at", "batch_id", "seq")
+        merged = pipelines.news_archive(items, pages, archive)
+    posts = state.archive.commit_next(merged)
+    flat = posts.select("source", "platform_id", "title", "author", "text", "url", "created_at", "batch_id", "seq")
     write_csv_snapshot(flat, run + "/archive_csv", flat.columns)
     known = archive.select("platform_id").distinct().withColumn("known", F.lit(True))
-    counted = stored.select("source", "platform_id").join(known, "platform_id", "left")
+    counted = posts.select("source", "platform_id").join(known, "platform_id", "left")
     counted.groupBy("source").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col("known").isNull() & F.col("platform_id").isNotNull()).alias("new_records"),
     ).write.mode("errorifexists").parquet(run + "/counts")
     order = [F.col("created_ts").desc_nulls_last(), F.col("platform_id").asc_nulls_last()]
-    return with_position(stored, order)
+    return with_position(posts, order)
 
 
 def backfill_news(spark: SparkSession, tables_dir: str, start: str = "2025-01-01", as_of: str | None = None) -> DataFrame:

@@ -66,6 +66,13 @@ def test_new_records_come_from_the_feeds_only(spark, landed):
     assert (4, archive.count()) in {(r.new_records, r.total_records) for r in counts}
 
 
+def test_an_ingest_parses_each_feed_once(spark, landed, monkeypatch):
+    parse, parsed = rss.parse_feeds, []
+    monkeypatch.setattr(rss, "parse_feeds", lambda feeds: parsed.append(1) or parse(feeds))
+    assert news.ingest_news(spark, landed).count() == 7
+    assert len(parsed) == 1
+
+
 def test_backfill_dates_do_not_depend_on_the_session_zone(spark, landed):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     first = {tuple(r) for r in news.backfill_news(spark, landed).collect()}

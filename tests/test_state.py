@@ -5,6 +5,7 @@ import json
 import pytest
 
 from postflow.jobs import analysis, reddit, social
+from postflow.plans import pipelines
 from postflow.schemas import ARCHIVE
 from postflow.sources.files import read_csv_log
 
@@ -129,3 +130,18 @@ def test_arrival_order_holds_for_page_ids_of_any_size(spark, land, first_page):
     moved.write.parquet(f"{pages}/moved/api_pages.parquet")
     rows = sorted(social.ingest_facebook(spark, f"{pages}/moved").collect(), key=lambda r: r.seq)
     assert [(r.platform_id, r.text) for r in rows] == [("1", "first"), ("2", ""), ("3", "")]
+
+
+def nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from nodes(plan.children().apply(i))
+
+
+def test_threads_are_not_moved_to_number_the_posts(spark, land):
+    pages = spark.read.parquet(f"{land([bluesky(1, a='x')])}/api_pages.parquet")
+    for posts in (pipelines.bluesky_archive(pages), pipelines.youtube_tables(pages)[2],
+                  pipelines.snapshot_posts(pages, "instagram"), pipelines.snapshot_posts(pages, "threads")):
+        dealt = [n for n in nodes(posts._jdf.queryExecution().analyzed()) if n.nodeName() == "RepartitionByExpression"]
+        assert dealt and "comments" in posts.columns
+        assert not any("comments#" in n.output().mkString(" ") for n in dealt)
